@@ -30,19 +30,28 @@ RECEIVED = ("received", "undelivered_not_attended", "error")
 RECEIVED_EXACT = ("Received", "Undelivered_Not_Attended", "Error")
 
 
-class J:
+_PROJECTED = {
+    "key": "_key",
+    "envelope": "_envelope",  # updatedat: when the version was recorded
+    "payload": "_payload",  # data.updated_at: the payload's own clock
+    "payload_s": "_payload_s",  # payload clock truncated to seconds
+    "status": "_status",
+    "folded": "_folded",  # lower-cased status
+    "hub": "_hub",
+    "shipment_type": "_stype",
+    "vendor": "_vendor",
+    "src_type": "_src_type",
+}
+
+
+class _Projected:
     """Columns of the narrow journal projection that milestone conditions read."""
 
-    key = F.col("_key")
-    envelope = F.col("_envelope")  # updatedat: when the version was recorded
-    payload = F.col("_payload")  # data.updated_at: the payload's own clock
-    payload_s = F.col("_payload_s")  # payload clock truncated to seconds
-    status = F.col("_status")
-    folded = F.col("_folded")  # lower-cased status
-    hub = F.col("_hub")
-    shipment_type = F.col("_stype")
-    vendor = F.col("_vendor")
-    src_type = F.col("_src_type")
+    def __getattr__(self, name: str) -> Column:
+        return F.col(_PROJECTED[name])
+
+
+J = _Projected()
 
 
 def journal_projection(journal: DataFrame, key: str = "entityid") -> DataFrame:

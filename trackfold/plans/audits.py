@@ -155,8 +155,7 @@ def stale_snapshot_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot rows older than the newest journal version of the same shipment."""
     t = Tables(spark, folder)
     last = t.shipment_journal.groupBy(F.col("entityid").alias("_key")).agg(
-        F.max_by(F.struct(F.col("updatedat").alias("ts"), F.col("data.status").alias("st")),
-                 F.col("updatedat")).alias("_last")
+        F.max(F.struct(F.col("updatedat").alias("ts"), F.col("data.status").alias("st"))).alias("_last")
     )
     s = t.shipment_snapshot.select("entityid", "updatedat", F.col("data.status").alias("snapshot_status"))
     return (
@@ -314,3 +313,169 @@ def fact_multiplicity_audit(spark: SparkSession, folder: str) -> DataFrame:
     for c in counts:
         product = product * F.col(c)
     return out.withColumn("fact_rows", product)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+EVENT_COVERAGE_AUDIT_SQL = """
+SELECT CAST(count(day) AS BIGINT) AS rows, min(day) AS first_day, max(day) AS last_day
+FROM event_major WHERE day BETWEEN 20260101 AND 20260319
+"""
+
+BAD_EVENT_ID_AUDIT_SQL = """
+SELECT CAST(count(day) AS BIGINT) AS rows, min(day) AS first_day, max(day) AS last_day
+FROM event_minor WHERE day BETWEEN 20260101 AND 20260319 AND eventid LIKE 'S%'
+"""
+
+EVENT_VERSION_GAP_AUDIT_SQL = """
+SELECT day, CAST(count(*) AS BIGINT) AS minor_rows FROM event_minor
+WHERE day BETWEEN 20260101 AND 20260319
+  AND day NOT IN (SELECT day FROM event_major WHERE day IS NOT NULL)
+GROUP BY day
+"""
+
+VOLUMETRIC_DUPLICATE_AUDIT_SQL = """
+SELECT shipment_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT volumetric_weight) AS BIGINT) AS distinct_weights
+FROM volumetric GROUP BY shipment_id HAVING count(*) >= 2
+"""
+
+EVENT_DAILY_COUNTS_SQL = """
+SELECT table_version, day, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE eventid LIKE 'S%') AS BIGINT) AS bad_id_rows,
+  CAST(count(DISTINCT eventid) AS BIGINT) AS distinct_events
+FROM (SELECT 'minor' AS table_version, day, eventid FROM event_minor
+      UNION ALL SELECT 'major', day, eventid FROM event_major)
+WHERE day IS NOT NULL GROUP BY table_version, day
+"""
+
+EVENT_LATE_ARRIVAL_AUDIT_SQL = """
+SELECT day, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE event_ts IS NOT NULL AND CAST(event_ts AT TIME ZONE 'UTC' AS DATE)
+        < make_date(day // 10000, (day // 100) % 100, day % 100)) AS BIGINT) AS late_rows,
+  max((epoch_us(ingested_at) - epoch_us(event_ts)) / 3600000000.0) AS max_lag_hours
+FROM event_minor WHERE day IS NOT NULL GROUP BY day
+"""
+
+LOOKUP_DUPLICATE_AUDIT_SQL = """
+SELECT 'geo' AS lookup, data.pincode AS lookup_key, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(DISTINCT data.local_territory) AS BIGINT) AS distinct_values
+FROM geo WHERE data.pincode IS NOT NULL GROUP BY data.pincode HAVING count(*) >= 2
+UNION ALL
+SELECT 'facility_hub', CAST(facility_id AS VARCHAR), CAST(count(*) AS BIGINT),
+  CAST(count(DISTINCT mh_facility_id) AS BIGINT)
+FROM facility_hub WHERE facility_id IS NOT NULL GROUP BY facility_id HAVING count(*) >= 2
+"""
+
+NOTES_DUPLICATE_AUDIT_SQL = """
+SELECT vendor_tracking_id, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(DISTINCT note_id) AS BIGINT) AS distinct_note_ids,
+  CAST(count(DISTINCT cs_notes) AS BIGINT) AS distinct_cs_notes
+FROM shipment_notes WHERE vendor_tracking_id IS NOT NULL GROUP BY vendor_tracking_id HAVING count(*) >= 2
+"""
+
+REQUEST_DUPLICATE_AUDIT_SQL = """
+SELECT shipment_id, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT ref) AS BIGINT) AS distinct_references,
+  CAST(count(DISTINCT merchant) AS BIGINT) AS distinct_merchants
+FROM (SELECT unnest(data.reference_ids) AS shipment_id, data.merchant_reference_id AS ref,
+             data.merchant_id AS merchant FROM logistics_request)
+WHERE shipment_id IS NOT NULL GROUP BY shipment_id HAVING count(*) >= 2
+"""
+
+TRACKING_ID_AUDIT_SQL = """
+WITH c AS (SELECT data.vendor_tracking_id AS tid, count(*) OVER (PARTITION BY data.vendor_tracking_id) AS n
+           FROM shipment_snapshot)
+SELECT CASE WHEN tid IS NULL THEN 'null' WHEN tid = 'not_assigned' THEN 'not_assigned'
+            WHEN n >= 2 THEN 'shared' ELSE 'unique' END AS id_class, CAST(count(*) AS BIGINT) AS shipments
+FROM c GROUP BY 1
+"""
+
+UNKNOWN_PINCODE_AUDIT_SQL = """
+WITH e AS (
+  SELECT 'source' AS role, data.source_address.pincode AS pincode FROM shipment_snapshot
+  UNION ALL SELECT 'destination', data.destination_address.pincode FROM shipment_snapshot)
+SELECT role, pincode, CAST(count(*) AS BIGINT) AS shipments FROM e
+WHERE pincode IS NULL OR pincode NOT IN (SELECT data.pincode FROM geo WHERE data.pincode IS NOT NULL)
+GROUP BY role, pincode
+"""
+
+STALE_SNAPSHOT_AUDIT_SQL = """
+WITH l AS (SELECT entityid, max(updatedat) AS last_ts FROM shipment_journal GROUP BY entityid)
+SELECT s.entityid AS shipment_id, s.updatedat AS snapshot_updatedat, l.last_ts AS journal_last_updatedat,
+  s.data.status AS snapshot_status,
+  (SELECT max(j.data.status) FROM shipment_journal j WHERE j.entityid = s.entityid AND j.updatedat = l.last_ts)
+    AS journal_last_status
+FROM shipment_snapshot s JOIN l ON l.entityid = s.entityid WHERE s.updatedat < l.last_ts
+"""
+
+JOURNAL_REPLAY_AUDIT_SQL = """
+SELECT entityid, updatedat, data.status AS status, CAST(count(*) AS BIGINT) AS copies
+FROM shipment_journal GROUP BY entityid, updatedat, data HAVING count(*) >= 2
+"""
+
+JOURNAL_WITHOUT_SNAPSHOT_SQL = """
+SELECT entityid AS shipment_id, CAST(count(*) AS BIGINT) AS journal_rows, min(updatedat) AS first_updatedat,
+  max(updatedat) AS last_updatedat
+FROM shipment_journal WHERE entityid NOT IN (SELECT entityid FROM shipment_snapshot) GROUP BY entityid
+"""
+
+SHIPMENTS_WITHOUT_HISTORY_SQL = """
+SELECT entityid AS shipment_id, data.status AS shipment_current_status,
+  data.created_at AS shipment_created_at_datetime, updatedat
+FROM shipment_snapshot WHERE entityid NOT IN (SELECT entityid FROM shipment_journal)
+"""
+
+STATUS_CASE_VARIANTS_SQL = """
+WITH r AS (SELECT data.status AS raw_status, lower(data.status) AS folded_status, count(*) AS rows
+           FROM shipment_journal GROUP BY data.status)
+SELECT folded_status, raw_status, CAST(rows AS BIGINT) AS rows,
+  CAST(CASE WHEN raw_status IS NULL THEN 0
+       ELSE count(*) FILTER (WHERE raw_status IS NOT NULL) OVER (PARTITION BY folded_status) END AS BIGINT) AS spellings
+FROM r
+"""
+
+JOURNAL_ENTITY_SKEW_SQL = """
+WITH c AS (SELECT entityid, count(*) AS rows FROM shipment_journal GROUP BY entityid)
+SELECT CAST(row_number() OVER (ORDER BY rows DESC, entityid ASC) AS INTEGER) AS rank, entityid AS shipment_id,
+  CAST(rows AS BIGINT) AS rows, rows / (SELECT count(*) FROM shipment_journal) AS share
+FROM c ORDER BY rows DESC, entityid ASC LIMIT 20
+"""
+
+FACT_MULTIPLICITY_AUDIT_SQL = """
+WITH h AS (SELECT DISTINCT entityid FROM shipment_journal),
+v AS (SELECT shipment_id, count(*) AS n FROM (SELECT DISTINCT shipment_id, volumetric_weight FROM volumetric)
+      GROUP BY shipment_id),
+e AS (SELECT unnest(data.reference_ids) AS shipment_id, data.merchant_id AS m, data.vas_ids AS vas,
+             data.cost_of_breach.value AS c, data.logistics_service_offering AS o FROM logistics_request),
+g AS (SELECT shipment_id, count(*) AS n FROM (SELECT DISTINCT shipment_id, m, vas, c, o FROM e) GROUP BY shipment_id),
+nt AS (SELECT vendor_tracking_id, count(*) AS n FROM shipment_notes
+       WHERE vendor_tracking_id IS NOT NULL AND vendor_tracking_id <> 'not_assigned' GROUP BY vendor_tracking_id),
+lk AS (SELECT id, count(*) AS n FROM (
+         SELECT unnest(data.associated_shipment_ids) AS id FROM shipment_snapshot
+         WHERE data.shipment_type IN ('approved_rto', 'unapproved_rto', 'rvp')
+           AND lower(data.status) IS NOT NULL AND lower(data.status) <> 'reshipped')
+       WHERE id IS NOT NULL GROUP BY id),
+gc AS (SELECT data.pincode AS pin, count(*) AS n FROM geo GROUP BY data.pincode),
+fc AS (SELECT facility_id, count(*) AS n FROM facility_hub GROUP BY facility_id),
+s AS (SELECT entityid, data.vendor_tracking_id AS tid,
+        CASE WHEN data.shipment_type = 'rvp' THEN data.destination_address.pincode ELSE data.source_address.pincode END AS sp,
+        CASE WHEN data.shipment_type = 'rvp' THEN data.source_address.pincode ELSE data.destination_address.pincode END AS dp,
+        data.source_address.id AS sid, data.destination_address.id AS did
+      FROM shipment_snapshot WHERE entityid IN (SELECT entityid FROM h)),
+x AS (
+  SELECT s.entityid AS shipment_id,
+    CAST(greatest(coalesce(v.n, 0), 1) AS BIGINT) AS volumetric_pairs,
+    CAST(greatest(coalesce(g.n, 0), 1) AS BIGINT) AS request_groups,
+    CAST(greatest(coalesce(nt.n, 0), 1) AS BIGINT) AS note_rows,
+    CAST(greatest(coalesce(lk.n, 0), 1) AS BIGINT) AS link_rows,
+    CAST(greatest(coalesce(g1.n, 0), 1) AS BIGINT) AS src_geo_rows,
+    CAST(greatest(coalesce(g2.n, 0), 1) AS BIGINT) AS dest_geo_rows,
+    CAST(greatest(coalesce(f1.n, 0), 1) AS BIGINT) AS src_hub_rows,
+    CAST(greatest(coalesce(f2.n, 0), 1) AS BIGINT) AS dest_hub_rows
+  FROM s LEFT JOIN v ON v.shipment_id = s.entityid LEFT JOIN g ON g.shipment_id = s.entityid
+  LEFT JOIN nt ON nt.vendor_tracking_id = s.tid LEFT JOIN lk ON lk.id = s.entityid
+  LEFT JOIN gc g1 ON g1.pin = s.sp LEFT JOIN gc g2 ON g2.pin = s.dp
+  LEFT JOIN fc f1 ON f1.facility_id = s.sid LEFT JOIN fc f2 ON f2.facility_id = s.did)
+SELECT *, volumetric_pairs * request_groups * note_rows * link_rows * src_geo_rows * dest_geo_rows
+          * src_hub_rows * dest_hub_rows AS fact_rows
+FROM x
+"""

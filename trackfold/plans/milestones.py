@@ -132,3 +132,126 @@ def shipment_status_timeline(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.sort_array(F.collect_list(event)).alias("events"))
         .withColumn("events_count", F.size("events").cast("bigint"))
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+# Each states what the job above returns, written independently of the Spark plan.
+
+DELIVERY_PROGRESS_SQL = """
+WITH m AS (
+  SELECT entityid,
+         min(updatedat) FILTER (WHERE lower(data.status) = 'out_for_delivery') AS fsd_first_ofd_datetime,
+         min(date_trunc('second', data.updated_at))
+           FILTER (WHERE lower(data.status) IN ('delivered', 'delivery_update')) AS shipment_delivered_at_datetime,
+         count(*) FILTER (WHERE data.status IN ('Out_For_Delivery', 'out_for_delivery')) AS fsd_number_of_ofd_attempts
+  FROM shipment_journal GROUP BY entityid)
+SELECT s.entityid AS shipment_id, m.fsd_first_ofd_datetime, m.shipment_delivered_at_datetime,
+       CAST(m.fsd_number_of_ofd_attempts AS BIGINT) AS fsd_number_of_ofd_attempts,
+       CASE WHEN lower(s.data.status) IN ('lost', 'reshipped', 'not_received', 'delivered', 'delivery_update',
+            'received_by_merchant', 'returned_to_seller', 'damaged', 'pickup_leg_completed',
+            'pickup_leg_complete') THEN 0 ELSE 1 END AS shipment_pending_flag
+FROM shipment_snapshot s JOIN m ON s.entityid = m.entityid
+"""
+
+DELIVERY_MILESTONES_SQL = """
+SELECT entityid AS shipment_id,
+  min(date_trunc('second', data.updated_at)) FILTER (WHERE lower(data.status) IN ('delivered', 'delivery_update')) AS delivered_time,
+  max(date_trunc('second', data.updated_at)) FILTER (WHERE lower(data.status) IN ('delivered', 'delivery_update')) AS last_delivered_time,
+  min(date_trunc('second', data.updated_at)) FILTER (WHERE lower(data.status) = 'delivery_update') AS first_delivery_update_time,
+  max(date_trunc('second', data.updated_at)) FILTER (WHERE lower(data.status) = 'delivery_update') AS last_delivery_update_time,
+  min(date_trunc('second', data.updated_at)) FILTER (WHERE lower(data.status) = 'dispatched_to_merchant') AS first_dispatched_to_merchant_time
+FROM shipment_journal GROUP BY entityid
+"""
+
+OFD_MILESTONES_SQL = """
+SELECT entityid AS shipment_id,
+  min(updatedat) FILTER (WHERE lower(data.status) = 'out_for_delivery') AS first_ofd_time,
+  max(updatedat) FILTER (WHERE lower(data.status) = 'out_for_delivery') AS last_ofd_time,
+  CAST(count(*) FILTER (WHERE data.status IN ('Out_For_Delivery', 'out_for_delivery')) AS BIGINT) AS fsd_number_of_ofd_attempts,
+  min(data.updated_at) FILTER (WHERE lower(data.status) = 'undelivered_attempted' AND data.vendor_id IS NOT NULL
+                                 AND data.vendor_id NOT IN (200, 207)) AS tpl_first_ofd_time,
+  max(data.updated_at) FILTER (WHERE lower(data.status) = 'undelivered_attempted' AND data.vendor_id IS NOT NULL
+                                 AND data.vendor_id NOT IN (200, 207)) AS tpl_last_ofd_time
+FROM shipment_journal GROUP BY entityid
+"""
+
+RECEIPT_MILESTONES_SQL = """
+SELECT entityid AS shipment_id,
+  min(updatedat) FILTER (WHERE r) AS received_time,
+  max(updatedat) FILTER (WHERE r) AS received_last_time,
+  min(updatedat) FILTER (WHERE r AND hub IN ('DELIVERY_HUB', 'BULK_HUB')) AS dh_receive_time,
+  max(updatedat) FILTER (WHERE r AND hub IN ('DELIVERY_HUB', 'BULK_HUB')) AS last_dh_receive_time,
+  min(updatedat) FILTER (WHERE r AND hub = 'PICKUP_CENTER') AS first_received_pc_time,
+  max(updatedat) FILTER (WHERE r AND hub = 'PICKUP_CENTER') AS last_received_pc_time,
+  min(updatedat) FILTER (WHERE hub = 'MOTHER_HUB' AND st IN ('Received', 'Undelivered_Not_Attended', 'Error')) AS first_mh_tc_receive_time,
+  max(updatedat) FILTER (WHERE r AND hub = 'MOTHER_HUB') AS last_mh_tc_receive_time
+FROM (SELECT entityid, updatedat, data.status AS st, data.current_address.type AS hub,
+             lower(data.status) IN ('received', 'undelivered_not_attended', 'error') AS r
+      FROM shipment_journal)
+GROUP BY entityid
+"""
+
+PICKUP_MILESTONES_SQL = """
+SELECT entityid AS shipment_id,
+  min(updatedat) FILTER (WHERE lower(data.status) = 'ready_for_pickup') AS first_rfp_time,
+  max(updatedat) FILTER (WHERE lower(data.status) = 'ready_for_pickup') AS last_rfp_time,
+  min(updatedat) FILTER (WHERE lower(data.status) = 'pickup_addedtopickupsheet') AS first_picksheet_creation_time,
+  max(updatedat) FILTER (WHERE lower(data.status) = 'pickup_addedtopickupsheet') AS last_picksheet_creation_time,
+  min(updatedat) FILTER (WHERE lower(data.status) = 'pickup_out_for_pickup') AS first_rvp_pickup_time,
+  max(updatedat) FILTER (WHERE lower(data.status) = 'pickup_out_for_pickup') AS last_rvp_pickup_time,
+  CAST(count(*) FILTER (WHERE data.status = 'pickup_out_for_pickup'
+                          AND data.source_address.type LIKE '%NON_FBF%') AS BIGINT) AS out_for_pickup_attempts,
+  CAST(count(*) FILTER (WHERE data.status = 'PICKUP_Out_For_Pickup') AS BIGINT) AS shipment_rvp_pk_number_of_attempts
+FROM shipment_journal GROUP BY entityid
+"""
+
+RETURN_MILESTONES_SQL = """
+SELECT entityid AS shipment_id,
+  min(updatedat) FILTER (WHERE lower(data.status) = 'dispatched_to_vendor') AS dispatched_to_vendor_time,
+  min(updatedat) FILTER (WHERE lower(data.status) = 'received'
+                           AND data.shipment_type IN ('approved_rto', 'unapproved_rto')) AS rto_first_received_time,
+  min(updatedat) FILTER (WHERE data.shipment_type LIKE '%rto') AS rto_create_time,
+  min(updatedat) FILTER (WHERE lower(data.status) IN ('returned_to_seller', 'received_by_merchant', 'delivered',
+                                                       'delivery_update')) AS rto_complete_time,
+  min(updatedat) FILTER (WHERE data.status = 'expected') AS received_at_source_facility,
+  min(updatedat) FILTER (WHERE data.status = 'Expected' AND data.current_address.type = 'DELIVERY_HUB') AS reverse_pickup_hub_time,
+  min(updatedat) FILTER (WHERE data.status = 'pickup_complete') AS received_at_origin_facility
+FROM shipment_journal GROUP BY entityid
+"""
+
+DISPATCH_TIME_SQL = """
+WITH e AS (SELECT entityid, min(updatedat) FILTER (WHERE data.status = 'expected') AS expected_at
+           FROM shipment_journal GROUP BY entityid)
+SELECT s.entityid AS shipment_id,
+       CASE WHEN s.data.source_address.type LIKE '%NON_FBF%' THEN e.expected_at ELSE s.data.created_at END
+         AS shipment_dispatch_datetime
+FROM shipment_snapshot s JOIN e ON s.entityid = e.entityid
+"""
+
+OUTSCAN_MILESTONES_SQL = """
+SELECT entityid AS shipment_id,
+  min(updatedat) FILTER (WHERE lower(data.status) = 'sent' AND data.current_address.type = 'MOTHER_HUB') AS first_mh_tc_outscan_time,
+  max(updatedat) FILTER (WHERE lower(data.status) = 'sent' AND data.current_address.type = 'MOTHER_HUB') AS last_mh_tc_outscan_time,
+  min(updatedat) FILTER (WHERE lower(data.status) = 'sent'
+                           AND data.current_address.type IN ('DELIVERY_HUB', 'BULK_HUB')) AS first_dh_outscan_time,
+  max(updatedat) FILTER (WHERE lower(data.status) = 'sent'
+                           AND data.current_address.type IN ('DELIVERY_HUB', 'BULK_HUB')) AS last_dh_outscan_time
+FROM shipment_journal GROUP BY entityid
+"""
+
+FIRST_HUB_RECEIPT_ANY_CASE_SQL = """
+SELECT entityid AS shipment_id,
+  min(updatedat) FILTER (WHERE lower(data.status) IN ('received', 'undelivered_not_attended', 'error')
+                           AND data.current_address.type = 'MOTHER_HUB') AS first_mh_tc_receive_time
+FROM shipment_journal GROUP BY entityid
+"""
+
+STATUS_TIMELINE_SQL = """
+SELECT entityid AS shipment_id,
+  list({'updatedat': updatedat, 'status': data.status, 'hub_type': data.current_address.type,
+        'hub_id': data.current_address.id}
+       ORDER BY updatedat ASC NULLS FIRST, data.status ASC NULLS FIRST, data.current_address.type ASC NULLS FIRST,
+                data.current_address.id ASC NULLS FIRST) AS events,
+  CAST(count(*) AS BIGINT) AS events_count
+FROM shipment_journal GROUP BY entityid
+"""

@@ -384,3 +384,243 @@ def daily_pending_backlog(spark: SparkSession, folder: str) -> DataFrame:
             F.sum(F.coalesce("d_pending", F.lit(0))).over(running).cast("bigint").alias("pending_shipments"),
         )
     )
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+
+_LINKED_IDS = """
+  SELECT DISTINCT unnest(data.associated_shipment_ids) AS id FROM shipment_snapshot
+  WHERE data.shipment_type IN ('approved_rto', 'unapproved_rto', 'rvp')
+    AND lower(data.status) IS NOT NULL AND lower(data.status) <> 'reshipped'"""
+
+_SELLER_TYPE = """
+  CASE WHEN lower(data.source_address.type) = 'mp_non_fbf_seller' THEN 'Non-FA'
+       WHEN lower(data.source_address.type) = 'warehouse' THEN coalesce(
+         CASE WHEN lower(data.shipment_items[1].seller_id) = 'wsr' THEN 'WSR'
+              WHEN lower(data.shipment_items[1].seller_id) = 'myn' THEN 'MYN'
+              WHEN upper(data.shipment_items[1].seller_id) = 'JBN_209' THEN 'JBN' END, 'FA')
+       WHEN lower(data.source_address.type) = 'customer' THEN coalesce(
+         CASE WHEN lower(data.shipment_items[1].seller_id) = 'wsr' THEN 'WSR'
+              WHEN lower(data.shipment_items[1].seller_id) = 'myn' THEN 'MYN'
+              WHEN upper(data.shipment_items[1].seller_id) = 'JBN_209' THEN 'JBN' END,
+         CASE WHEN lower(data.destination_address.type) = 'warehouse' THEN 'FA' ELSE 'Non-FA' END)
+  END"""
+
+_DELIVERED = """
+  SELECT entityid, min(date_trunc('second', data.updated_at))
+    FILTER (WHERE lower(data.status) IN ('delivered', 'delivery_update')) AS delivered_time,
+    min(updatedat) FILTER (WHERE lower(data.status) = 'dispatched_to_vendor') AS dispatched_to_vendor_time,
+    count(*) FILTER (WHERE data.status IN ('Out_For_Delivery', 'out_for_delivery')) AS attempts
+  FROM shipment_journal GROUP BY entityid"""
+
+_CARRIER = """
+  CASE WHEN data.vendor_tracking_id IS NULL OR data.vendor_tracking_id = 'not_assigned' THEN 'VNF'
+       WHEN data.vendor_id IN (200, 207) THEN 'FSD' ELSE '3PL' END"""
+
+_LANES = """
+  SELECT DISTINCT s.entityid AS shipment_id,
+    CASE WHEN upper(a.data.local_territory) = upper(b.data.local_territory) OR upper(a.data.city) = upper(b.data.city) THEN 'LOCAL'
+         WHEN upper(a.data.zone) = upper(b.data.zone) THEN 'ZONAL'
+         WHEN upper(a.data.city) IN ('CHENNAI', 'MUMBAI', 'NEW DELHI', 'KOLKATA', 'BANGALORE', 'HYDERABAD', 'AHMEDABAD', 'PUNE')
+          AND upper(b.data.city) IN ('CHENNAI', 'MUMBAI', 'NEW DELHI', 'KOLKATA', 'BANGALORE', 'HYDERABAD', 'AHMEDABAD', 'PUNE')
+          AND a.data.city <> b.data.city THEN 'METRO'
+         WHEN upper(b.data.state) IN ('SIKKIM', 'ASSAM', 'MANIPUR', 'MEGHALAYA', 'MIZORAM', 'ARUNACHAL PRADESH',
+                                      'NAGALAND', 'TRIPURA', 'JAMMU AND KASHMIR') THEN 'JK_NE'
+         ELSE 'ROI' END AS lane_class
+  FROM shipment_snapshot s
+  LEFT JOIN geo a ON a.data.pincode = CASE WHEN s.data.shipment_type = 'rvp' THEN s.data.destination_address.pincode
+                                           ELSE s.data.source_address.pincode END
+  LEFT JOIN geo b ON b.data.pincode = CASE WHEN s.data.shipment_type = 'rvp' THEN s.data.source_address.pincode
+                                           ELSE s.data.destination_address.pincode END"""
+
+RTO_RATE_BY_SELLER_TYPE_SQL = """
+WITH f AS (SELECT entityid, """ + _SELLER_TYPE + """ AS seller_type FROM shipment_snapshot
+           WHERE data.shipment_type = 'forward')
+SELECT seller_type, CAST(count(*) AS BIGINT) AS shipments,
+  CAST(count(*) FILTER (WHERE entityid IN (SELECT id FROM (""" + _LINKED_IDS + """) WHERE id IS NOT NULL)) AS BIGINT) AS returned,
+  count(*) FILTER (WHERE entityid IN (SELECT id FROM (""" + _LINKED_IDS + """) WHERE id IS NOT NULL)) / count(*) AS rate
+FROM f GROUP BY seller_type
+"""
+
+COD_COLLECTION_RECONCILIATION_SQL = """
+SELECT entityid AS shipment_id, data.amount_to_collect.value AS amount_to_collect,
+  data.payment.amount_collected.value AS amount_collected, data.payment.payment_details[1].mode AS payment_mode,
+  data.amount_to_collect.value - data.payment.amount_collected.value AS gap
+FROM shipment_snapshot
+WHERE data.payment_type = 'COD' AND lower(data.status) IN ('delivered', 'delivery_update')
+  AND (data.payment.amount_collected.value IS NULL OR data.amount_to_collect.value IS NULL
+       OR data.payment.amount_collected.value <> data.amount_to_collect.value)
+"""
+
+MERCHANT_PRIORITY_MIX_SQL = """
+WITH e AS (SELECT unnest(data.reference_ids) AS shipment_id, data.merchant_id AS m, data.vas_ids AS vas,
+                  data.cost_of_breach.value AS c, data.logistics_service_offering AS o FROM logistics_request),
+g AS (SELECT DISTINCT shipment_id, m, vas, c, o FROM e)
+SELECT m AS merchant_id,
+  CASE WHEN c >= 20000 THEN 'SDD' WHEN c >= 15000 THEN 'SDD_Pilot' WHEN c >= 1000 THEN 'NDD'
+       WHEN c >= 100 THEN 'NDD_Pilot' ELSE 'Normal' END AS shipment_priority_flag,
+  CAST(count(*) AS BIGINT) AS groups, CAST(count(DISTINCT shipment_id) AS BIGINT) AS shipments
+FROM g GROUP BY 1, 2
+"""
+
+TOP_SELLERS_BY_VOLUME_SQL = """
+WITH c AS (SELECT data.shipment_items[1].seller_id AS seller_id, count(*) AS shipments FROM shipment_snapshot
+           WHERE data.shipment_items[1].seller_id IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY shipments DESC, seller_id ASC) AS INTEGER) AS rank, seller_id,
+  CAST(shipments AS BIGINT) AS shipments
+FROM c ORDER BY shipments DESC, seller_id ASC LIMIT 20
+"""
+
+PENDING_BY_CARRIER_SQL = """
+SELECT """ + _CARRIER + """ AS shipment_carrier,
+  CASE WHEN lower(data.status) IN ('lost', 'reshipped', 'not_received', 'delivered', 'delivery_update',
+       'received_by_merchant', 'returned_to_seller', 'damaged', 'pickup_leg_completed', 'pickup_leg_complete')
+       THEN 0 ELSE 1 END AS shipment_pending_flag,
+  CAST(count(*) AS BIGINT) AS shipments
+FROM shipment_snapshot GROUP BY 1, 2
+"""
+
+LANE_MIX_SUMMARY_SQL = """
+WITH q AS (
+  SELECT s.entityid FROM shipment_snapshot s
+  LEFT JOIN facility_hub o ON o.facility_id = s.data.source_address.id
+  LEFT JOIN facility_hub d ON d.facility_id = s.data.destination_address.id
+  WHERE (o.serviceability IS NULL OR o.serviceability <> 'Large')
+    AND (d.serviceability IS NULL OR d.serviceability <> 'Large')
+    AND s.data.current_address.type IS NOT NULL AND s.data.current_address.type <> 'BULK_HUB'
+    AND s.entityid IN (SELECT entityid FROM shipment_journal))
+SELECT lane_class, CAST(count(DISTINCT shipment_id) AS BIGINT) AS shipments
+FROM (""" + _LANES + """) WHERE shipment_id IN (SELECT entityid FROM q) GROUP BY lane_class
+"""
+
+DELIVERY_SLA_BREACH_SQL = """
+WITH m AS (""" + _DELIVERED + """)
+SELECT s.entityid AS shipment_id, m.delivered_time, s.data.customer_sla AS customer_promise_datetime,
+  m.delivered_time > s.data.customer_sla AS breached,
+  (epoch_us(m.delivered_time) - epoch_us(s.data.customer_sla)) / 3600000000.0 AS delay_hours
+FROM shipment_snapshot s JOIN m ON m.entityid = s.entityid
+WHERE m.delivered_time IS NOT NULL AND s.data.customer_sla IS NOT NULL
+"""
+
+SLA_BREACH_BY_CARRIER_SQL = """
+WITH m AS (""" + _DELIVERED + """),
+b AS (SELECT """ + _CARRIER + """ AS shipment_carrier, m.delivered_time > s.data.customer_sla AS breached
+      FROM shipment_snapshot s JOIN m ON m.entityid = s.entityid
+      WHERE m.delivered_time IS NOT NULL AND s.data.customer_sla IS NOT NULL)
+SELECT shipment_carrier, CAST(count(*) AS BIGINT) AS delivered,
+  CAST(count(*) FILTER (WHERE breached) AS BIGINT) AS breached, count(*) FILTER (WHERE breached) / count(*) AS breach_rate
+FROM b GROUP BY shipment_carrier
+"""
+
+SLA_BREACH_BY_PRIORITY_SQL = """
+WITH m AS (""" + _DELIVERED + """),
+e AS (SELECT unnest(data.reference_ids) AS shipment_id, data.cost_of_breach.value AS c, data.merchant_id AS mid,
+             data.vas_ids AS vas, data.logistics_service_offering AS o FROM logistics_request),
+t AS (SELECT DISTINCT s.entityid,
+        coalesce(CASE WHEN e.c >= 20000 THEN 'SDD' WHEN e.c >= 15000 THEN 'SDD_Pilot' WHEN e.c >= 1000 THEN 'NDD'
+                      WHEN e.c >= 100 THEN 'NDD_Pilot' WHEN e.shipment_id IS NOT NULL THEN 'Normal' END, 'Normal')
+          AS shipment_priority_flag
+      FROM shipment_snapshot s LEFT JOIN e ON e.shipment_id = s.entityid),
+b AS (SELECT t.shipment_priority_flag, m.delivered_time > s.data.customer_sla AS breached
+      FROM shipment_snapshot s JOIN m ON m.entityid = s.entityid JOIN t ON t.entityid = s.entityid
+      WHERE m.delivered_time IS NOT NULL AND s.data.customer_sla IS NOT NULL)
+SELECT shipment_priority_flag, CAST(count(*) AS BIGINT) AS delivered,
+  CAST(count(*) FILTER (WHERE breached) AS BIGINT) AS breached, count(*) FILTER (WHERE breached) / count(*) AS breach_rate
+FROM b GROUP BY shipment_priority_flag
+"""
+
+TRANSIT_TIME_BY_LANE_SQL = """
+WITH m AS (""" + _DELIVERED + """),
+h AS (SELECT s.entityid, (epoch_us(m.delivered_time) - epoch_us(s.data.created_at)) / 3600000000.0 AS hours
+      FROM shipment_snapshot s JOIN m ON m.entityid = s.entityid
+      WHERE m.delivered_time IS NOT NULL AND s.data.created_at IS NOT NULL)
+SELECT l.lane_class, CAST(count(*) AS BIGINT) AS shipments, avg(h.hours) AS avg_hours, max(h.hours) AS max_hours
+FROM (""" + _LANES + """) l JOIN h ON h.entityid = l.shipment_id GROUP BY l.lane_class
+"""
+
+VENDOR_HANDOVER_DELAY_SQL = """
+WITH m AS (""" + _DELIVERED + """)
+SELECT s.data.vendor_id AS vendor_id, CAST(count(*) AS BIGINT) AS shipments,
+  avg((epoch_us(m.delivered_time) - epoch_us(m.dispatched_to_vendor_time)) / 3600000000.0) AS avg_hours
+FROM shipment_snapshot s JOIN m ON m.entityid = s.entityid
+WHERE m.delivered_time IS NOT NULL AND m.dispatched_to_vendor_time IS NOT NULL
+GROUP BY s.data.vendor_id
+"""
+
+OFD_ATTEMPT_DISTRIBUTION_SQL = """
+WITH m AS (""" + _DELIVERED + """)
+SELECT CAST(m.attempts AS BIGINT) AS attempts, m.delivered_time IS NOT NULL AS delivered,
+  CAST(count(*) AS BIGINT) AS shipments
+FROM shipment_snapshot s JOIN m ON m.entityid = s.entityid
+WHERE s.data.vendor_id IN (200, 207) GROUP BY 1, 2
+"""
+
+FIRST_ATTEMPT_DELIVERY_RATE_SQL = """
+WITH m AS (""" + _DELIVERED + """)
+SELECT s.data.assigned_address.id AS hub_id, CAST(count(*) AS BIGINT) AS delivered,
+  CAST(count(*) FILTER (WHERE m.attempts = 1) AS BIGINT) AS first_attempt,
+  count(*) FILTER (WHERE m.attempts = 1) / count(*) AS rate
+FROM shipment_snapshot s JOIN m ON m.entityid = s.entityid
+WHERE s.data.vendor_id IN (200, 207) AND m.delivered_time IS NOT NULL
+GROUP BY 1
+"""
+
+_RECEIPTS = """
+  SELECT data.current_address.id AS hub_id, entityid, updatedat FROM shipment_journal
+  WHERE lower(data.status) IN ('received', 'undelivered_not_attended', 'error')
+    AND data.current_address.id IS NOT NULL"""
+
+HUB_DAILY_RECEIPTS_SQL = """
+SELECT hub_id, CAST(updatedat AT TIME ZONE 'UTC' AS DATE) AS day, CAST(count(*) AS BIGINT) AS receipts,
+  CAST(count(DISTINCT entityid) AS BIGINT) AS shipments
+FROM (""" + _RECEIPTS + """) GROUP BY 1, 2
+"""
+
+TOP_HUBS_BY_RECEIPTS_SQL = """
+WITH c AS (SELECT hub_id, count(DISTINCT entityid) AS shipments FROM (""" + _RECEIPTS + """) GROUP BY hub_id)
+SELECT CAST(row_number() OVER (ORDER BY shipments DESC, hub_id ASC) AS INTEGER) AS rank, hub_id,
+  CAST(shipments AS BIGINT) AS shipments
+FROM c ORDER BY shipments DESC, hub_id ASC LIMIT 10
+"""
+
+HUB_DWELL_TIMES_SQL = """
+WITH a AS (SELECT entityid, hub_id, min(updatedat) AS arrival FROM (""" + _RECEIPTS + """) GROUP BY 1, 2),
+v AS (SELECT a.entityid, a.hub_id, a.arrival,
+        (SELECT min(j.updatedat) FROM shipment_journal j
+         WHERE j.entityid = a.entityid AND j.data.current_address.id = a.hub_id
+           AND lower(j.data.status) = 'sent' AND j.updatedat >= a.arrival) AS departure
+      FROM a)
+SELECT hub_id, CAST(count(*) AS BIGINT) AS visits,
+  avg((epoch_us(departure) - epoch_us(arrival)) / 3600000000.0) AS avg_dwell_hours,
+  max((epoch_us(departure) - epoch_us(arrival)) / 3600000000.0) AS max_dwell_hours
+FROM v WHERE departure IS NOT NULL GROUP BY hub_id
+"""
+
+DAILY_PENDING_BACKLOG_SQL = """
+WITH j AS (SELECT entityid, updatedat,
+             CASE WHEN lower(data.status) IN ('lost', 'reshipped', 'not_received', 'delivered', 'delivery_update',
+               'received_by_merchant', 'returned_to_seller', 'damaged', 'pickup_leg_completed',
+               'pickup_leg_complete') THEN 0 ELSE 1 END AS pending
+           FROM shipment_journal),
+days AS (SELECT CAST(d AS DATE) AS day FROM (
+           SELECT unnest(generate_series(min(CAST(updatedat AT TIME ZONE 'UTC' AS DATE)),
+                                         max(CAST(updatedat AT TIME ZONE 'UTC' AS DATE)), INTERVAL 1 DAY)) AS d
+           FROM shipment_journal)),
+as_of_day AS (
+  SELECT days.day, j.entityid, max(j.updatedat) AS last_ts
+  FROM days JOIN j ON CAST(j.updatedat AT TIME ZONE 'UTC' AS DATE) <= days.day
+  GROUP BY days.day, j.entityid),
+st AS (
+  SELECT a.day, a.entityid, max(j.pending) AS pending
+  FROM as_of_day a JOIN j ON j.entityid = a.entityid AND j.updatedat = a.last_ts
+  GROUP BY a.day, a.entityid)
+SELECT days.day, CAST(count(st.entityid) AS BIGINT) AS active_shipments,
+  CAST(coalesce(sum(st.pending), 0) AS BIGINT) AS pending_shipments
+FROM days LEFT JOIN st ON st.day = days.day GROUP BY days.day
+"""
+
+APPROX_DISTINCT_EXACT_SQL = """
+SELECT data.current_address.id AS hub_id, CAST(updatedat AT TIME ZONE 'UTC' AS DATE) AS day,
+  CAST(count(DISTINCT entityid) AS DOUBLE) AS approx_shipments
+FROM shipment_journal WHERE data.current_address.id IS NOT NULL GROUP BY 1, 2
+"""

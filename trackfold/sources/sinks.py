@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def overwrite_table(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
@@ -43,3 +44,57 @@ def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+BUCKET_COLUMN = "_bucket"
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf).exists(p)
+
+
+def upsert_by_key(batch: DataFrame, target: str, staging: str, key: str, buckets: int = 64) -> None:
+    """Replace the rows of ``target`` whose ``key`` appears in ``batch`` by the batch's rows.
+
+    The target is partitioned by a hash bucket of the key.  Only the buckets
+    the batch touches are rewritten: their merged contents are first written
+    to ``staging`` and then swapped in with a dynamic partition overwrite, so
+    the target is never read and overwritten by the same job.  Replacing a key
+    with its latest value is idempotent, so replaying a batch after a failure,
+    even one that stopped half-way through the swap, ends in the same table.
+    """
+    replace_keys(batch, batch.select(key), target, staging, key, buckets)
+
+
+def bucket_of(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def replace_keys(rows: DataFrame, keys: DataFrame, target: str, staging: str, key: str,
+                 buckets: int = 64) -> None:
+    """Replace every target row whose key is in ``keys`` by the ``rows`` with that key.
+
+    A key may own several rows, or none after the replacement (a deletion).
+    """
+    spark = rows.sparkSession
+    keys = keys.select(key).distinct().withColumn(BUCKET_COLUMN, bucket_of(key, buckets)).persist()
+    try:
+        keyed = rows.withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
+        if _path_exists(spark, target):
+            touched = keys.select(BUCKET_COLUMN).distinct()
+            current = spark.read.parquet(target).join(touched, BUCKET_COLUMN, "left_semi")
+            merged = current.join(keys.select(key), key, "left_anti").unionByName(keyed)
+        else:
+            merged = keyed
+        merged.write.mode("overwrite").parquet(staging)
+    finally:
+        keys.unpersist()
+    overwrite_partitions(spark.read.parquet(staging), target, [BUCKET_COLUMN])
+
+
+def read_keyed(spark: SparkSession, target: str) -> DataFrame:
+    """Read a table written by ``upsert_by_key`` without its bucket column."""
+    return spark.read.parquet(target).drop(BUCKET_COLUMN)
