@@ -78,36 +78,70 @@ def _pipeline(spec: FeatureSpec, estimator) -> Pipeline:
     return Pipeline(stages=stages)
 
 
-def _with_missing_flags(df: DataFrame, spec: FeatureSpec) -> DataFrame:
+# Categorical features keep at most this many levels; rarer levels share one bucket.
+MAX_LEVELS = 48
+
+
+def frequent_levels(df: DataFrame, spec: FeatureSpec, max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
+    """The most frequent levels of each categorical feature (a bounded top-k per column)."""
+    levels = {}
+    for c in spec.categorical:
+        top = (
+            df.where(F.col(c).isNotNull()).groupBy(c).count()
+            .orderBy(F.col("count").desc(), F.col(c).asc()).limit(max_levels)
+        )
+        levels[c] = [r[0] for r in top.collect()]
+    return levels
+
+
+def _with_missing_flags(df: DataFrame, spec: FeatureSpec, levels: dict[str, list[str]]) -> DataFrame:
     out = df
     for c in spec.categorical:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.lit("<null>")))
+        keep = levels.get(c, [])
+        out = out.withColumn(
+            c,
+            F.when(F.col(c).isNull(), F.lit("<null>"))
+            .when(F.col(c).isin(keep), F.col(c))
+            .otherwise(F.lit("<other>")),
+        )
     for c in spec.numeric:
         out = out.withColumn(c, F.col(c).cast("double"))
         out = out.withColumn(f"{c}_missing", F.when(F.col(c).isNull(), 1.0).otherwise(0.0))
     return out
 
 
-def fit_regressor(train: DataFrame, spec: FeatureSpec, label: str, seed: int = 7) -> PipelineModel:
+@dataclass
+class FittedModel:
+    pipeline: PipelineModel
+    spec: FeatureSpec
+    levels: dict[str, list[str]]
+
+
+def fit_regressor(train: DataFrame, spec: FeatureSpec, label: str, seed: int = 7,
+                  iterations: int = 40) -> FittedModel:
     """Gradient-boosted trees on log(label); predictions are exp(...) and so always positive."""
-    data = _with_missing_flags(train, spec).withColumn("_log_label", F.log(F.col(label)))
+    levels = frequent_levels(train, spec)
+    data = _with_missing_flags(train, spec, levels).withColumn("_log_label", F.log(F.col(label)))
     gbt = GBTRegressor(featuresCol="features", labelCol="_log_label", predictionCol="_log_pred",
-                       maxIter=60, maxDepth=5, stepSize=0.1, seed=seed, maxBins=64)
-    return _pipeline(spec, gbt).fit(data)
+                       maxIter=iterations, maxDepth=5, stepSize=0.1, seed=seed, maxBins=MAX_LEVELS + 16)
+    return FittedModel(_pipeline(spec, gbt).fit(data), spec, levels)
 
 
-def predict_regressor(model: PipelineModel, df: DataFrame, spec: FeatureSpec) -> DataFrame:
-    return model.transform(_with_missing_flags(df, spec)).withColumn("prediction", F.exp(F.col("_log_pred")))
+def predict_regressor(model: FittedModel, df: DataFrame) -> DataFrame:
+    scored = model.pipeline.transform(_with_missing_flags(df, model.spec, model.levels))
+    return scored.withColumn("prediction", F.exp(F.col("_log_pred")))
 
 
-def fit_classifier(train: DataFrame, spec: FeatureSpec, label: str, seed: int = 7) -> PipelineModel:
-    gbt = GBTClassifier(featuresCol="features", labelCol=label, maxIter=60, maxDepth=4, stepSize=0.1,
-                        seed=seed, maxBins=64)
-    return _pipeline(spec, gbt).fit(_with_missing_flags(train, spec))
+def fit_classifier(train: DataFrame, spec: FeatureSpec, label: str, seed: int = 7,
+                   iterations: int = 40) -> FittedModel:
+    levels = frequent_levels(train, spec)
+    gbt = GBTClassifier(featuresCol="features", labelCol=label, maxIter=iterations, maxDepth=4, stepSize=0.1,
+                        seed=seed, maxBins=MAX_LEVELS + 16)
+    return FittedModel(_pipeline(spec, gbt).fit(_with_missing_flags(train, spec, levels)), spec, levels)
 
 
-def predict_probability(model: PipelineModel, df: DataFrame, spec: FeatureSpec) -> DataFrame:
+def predict_probability(model: FittedModel, df: DataFrame) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
-    scored = model.transform(_with_missing_flags(df, spec))
+    scored = model.pipeline.transform(_with_missing_flags(df, model.spec, model.levels))
     return scored.withColumn("probability_1", vector_to_array(F.col("probability"))[1])

@@ -45,7 +45,7 @@ def volumetric_weight_model(spark: SparkSession, folder: str) -> DataFrame:
     labelled = attrs.join(volumetric_labels(t.volumetric), F.col("shipment_id") == F.col("_l"), "inner")
     train = labelled.where(~M.held_out(F.col("shipment_id")))
     model = M.fit_regressor(train, WEIGHT_FEATURES, "label")
-    return M.predict_regressor(model, attrs, WEIGHT_FEATURES).select(
+    return M.predict_regressor(model, attrs).select(
         "shipment_id", F.col("prediction").alias("predicted_volumetric_weight")
     )
 
@@ -80,6 +80,6 @@ def rto_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     population = attrs.join(rto_population(t), F.col("shipment_id") == F.col("_p"), "inner")
     train = population.where(~M.held_out(F.col("shipment_id"))).withColumn("label", F.col("label").cast("double"))
     model = M.fit_classifier(train, RTO_FEATURES, "label")
-    return M.predict_probability(model, population, RTO_FEATURES).select(
+    return M.predict_probability(model, population).select(
         "shipment_id", F.col("probability_1").alias("rto_probability")
     )

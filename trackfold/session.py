@@ -16,21 +16,29 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+_LOCAL_FOLDERS: dict[int, str] = {}
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up on the SparkContext.
+    """The session's shared checkpoint folder, also registered with the SparkContext.
 
     Raises on a cluster session that names no folder: a machine-local
     temporary folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_CONF, None)
+    if not folder:
+        folder = _LOCAL_FOLDERS.get(id(sc))
     if not folder:
-        if not sc.master.startswith("local"):
+        if sc.getCheckpointDir():
+            folder = os.path.dirname(sc.getCheckpointDir().rstrip("/"))
+        elif sc.master.startswith("local"):
+            folder = tempfile.mkdtemp(prefix="trackfold-")
+        else:
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a folder every executor can reach before running this job"
             )
-        folder = tempfile.mkdtemp(prefix="trackfold-")
-        spark.conf.set(CHECKPOINT_CONF, folder)
+        _LOCAL_FOLDERS[id(sc)] = folder
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(folder)
     return folder
