@@ -82,3 +82,34 @@ def test_latest_state_never_lets_a_late_row_win(spark, sf001):
         "left_semi",
     )
     assert joined.count() == streamed.count()
+
+
+def test_incremental_refresh_ends_in_the_full_rebuild_state(spark, sf001):
+    from trackfold.plans.fact import build_fact
+    from trackfold.plans.incremental import refresh_fact
+
+    root = tempfile.mkdtemp(prefix="trackfold-incremental-")
+    first = refresh_fact(spark, sf001, root)
+    full = build_fact(Tables(spark, sf001))
+    assert first.exceptAll(full).isEmpty() and full.exceptAll(first).isEmpty()
+
+    # a later copy of the inputs: journal rows lost and added, a note edited, a facility re-rated
+    t = Tables(spark, sf001)
+    changed = tempfile.mkdtemp(prefix="trackfold-changed-")
+    journal = t.shipment_journal
+    late = journal.where(F.col("data.status") == "received").limit(40).withColumn(
+        "updatedat", F.col("updatedat") + F.expr("INTERVAL 2 DAYS"))
+    tables = {
+        "shipment_journal": journal.where(~F.col("entityid").endswith("7")).unionByName(late),
+        "shipment_notes": t.shipment_notes.withColumn(
+            "cs_notes", F.when(F.col("note_id").endswith("1"), F.lit("edited")).otherwise(F.col("cs_notes"))),
+        "facility_hub": t.facility_hub.withColumn(
+            "serviceability", F.when(F.col("facility_id") % 5 == 0, F.lit("Large")).otherwise(F.col("serviceability"))),
+    }
+    for name in ["shipment_snapshot", "shipment_journal", "geo", "facility_hub", "volumetric",
+                 "logistics_request", "shipment_notes", "event_minor", "event_major"]:
+        df = tables.get(name, t.get(name))
+        df.write.parquet(table_path(changed, name))
+    refreshed = refresh_fact(spark, changed, root)
+    rebuilt = build_fact(Tables(spark, changed))
+    assert refreshed.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(refreshed).isEmpty()

@@ -185,8 +185,14 @@ def d(path: str) -> Column:
 
 def shipment_fact(snapshot: DataFrame, journal: DataFrame, geo: DataFrame, facility_hub: DataFrame,
                   volumetric: DataFrame, requests: DataFrame, notes: DataFrame,
-                  rules: RuleSet = DEFAULT_RULES, options: FactOptions = FactOptions()) -> DataFrame:
-    """Build the 100-column shipment fact, in contract order."""
+                  rules: RuleSet = DEFAULT_RULES, options: FactOptions = FactOptions(),
+                  link_source: DataFrame | None = None) -> DataFrame:
+    """Build the 100-column shipment fact, in contract order.
+
+    ``link_source`` is the snapshot that return links are read from; it
+    defaults to ``snapshot`` and differs only when the fact is built for a
+    subset of shipments, whose links may come from any shipment.
+    """
     from trackfold.operators.milestones import outscan_milestones
 
     specs = standard_milestones(rules)
@@ -211,7 +217,7 @@ def shipment_fact(snapshot: DataFrame, journal: DataFrame, geo: DataFrame, facil
         F.col("surface_mandatory_flag").alias("_surface_mandatory_flag"),
         F.col("shipment_priority_flag").alias("_group_priority"),
     )
-    links = enrich.return_link_counts(snapshot, rules)
+    links = enrich.return_link_counts(link_source if link_source is not None else snapshot, rules)
 
     enriched = (
         base.join(weights, F.col("entityid") == F.col("_w_key"), "left")
