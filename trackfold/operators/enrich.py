@@ -10,8 +10,9 @@ Join strategy, chosen for a large cluster:
   only after a bounded row count proves they are small (``bounded_broadcast``);
   beyond the bound the join falls back to a shuffle join.
 * Notes join on the carrier tracking id, where the unassigned placeholder and
-  NULL are hot keys on the shipment side.  Those rows can never match, so they
-  bypass the join instead of piling into one task.
+  NULL are hot keys on the shipment side.  Those rows can never match, so
+  their join key is NULL and a second, spread key scatters them over all
+  partitions instead of piling them into one task.
 * Return links multiply fact rows.  They are counted per shipment first, joined
   on the now-unique key, and the rows are then repeated locally, so a shipment
   listed by very many returns never forms one oversized join group.
@@ -218,19 +219,20 @@ def in_scope(origin_serviceability: Column, destination_serviceability: Column,
 
 
 def left_join_matchable(df: DataFrame, right: DataFrame, left_key: Column, right_key: str,
-                        can_match: Column) -> DataFrame:
-    """Left join where rows failing ``can_match`` skip the shuffle and get NULL right columns.
-
-    Rows that can never match (a NULL key or a placeholder excluded from the
-    right side) would otherwise all hash to one shuffle partition; here they
-    bypass the join and are put back with a union.
+                        can_match: Column, spread: Column) -> DataFrame:
+    """Left join on ``left_key == right_key`` where rows failing ``can_match`` never match.
+
+    Such rows (a NULL key or a placeholder excluded from the right side) would
+    all hash to one shuffle partition.  The join therefore runs on two keys:
+    the real key (NULL for rows that cannot match) and a spread key that is ''
+    for rows that can match and ``spread`` (e.g. the shipment id) for the
+    rest, so unmatched rows scatter over all partitions instead of one.
     """
-    matched = df.where(can_match).join(right, left_key == F.col(right_key), "left").drop(right_key)
-    unmatched = df.where(~F.coalesce(can_match, F.lit(False)))
-    for field in right.schema.fields:
-        if field.name != right_key:
-            unmatched = unmatched.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return matched.unionByName(unmatched)
+    salt = F.when(can_match, F.lit("")).otherwise(spread.cast("string"))
+    left = df.withColumn("_jk", F.when(can_match, left_key)).withColumn("_js", salt)
+    r = right.withColumn("_rs", F.lit(""))
+    joined = left.join(r, (F.col("_jk") == F.col(right_key)) & (F.col("_js") == F.col("_rs")), "left")
+    return joined.drop("_jk", "_js", "_rs", right_key)
 
 
 def matchable_tracking_id(tid: Column, rules: RuleSet = DEFAULT_RULES) -> Column:
@@ -238,7 +240,7 @@ def matchable_tracking_id(tid: Column, rules: RuleSet = DEFAULT_RULES) -> Column
 
 
 def attach_notes(df: DataFrame, notes: DataFrame, tracking_col: str = "vendor_tracking_id",
-                 rules: RuleSet = DEFAULT_RULES) -> DataFrame:
+                 rules: RuleSet = DEFAULT_RULES, spread: Column | None = None) -> DataFrame:
     """Left-join notes on the tracking id; the unassigned placeholder never matches."""
     right = notes.where(matchable_tracking_id(F.col("vendor_tracking_id"), rules)).select(
         F.col("vendor_tracking_id").alias("_note_tid"),
@@ -246,4 +248,5 @@ def attach_notes(df: DataFrame, notes: DataFrame, tracking_col: str = "vendor_tr
         "hub_notes",
     )
     tid = F.col(tracking_col)
-    return left_join_matchable(df, right, tid, "_note_tid", matchable_tracking_id(tid, rules))
+    spread = spread if spread is not None else F.xxhash64(*[F.col(c) for c in df.columns])
+    return left_join_matchable(df, right, tid, "_note_tid", matchable_tracking_id(tid, rules), spread)

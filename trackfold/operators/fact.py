@@ -224,6 +224,10 @@ def shipment_fact(snapshot: DataFrame, journal: DataFrame, geo: DataFrame, facil
         .join(groups, F.col("entityid") == F.col("_r_key"), "left")
         .drop("_w_key", "_r_key")
     )
+    if not options.notes_from_snapshot:
+        enriched = enriched.join(
+            _notes_per_shipment(snapshot, notes, rules), F.col("entityid") == F.col("_note_key"), "left"
+        ).drop("_note_key")
     enriched = enrich.attach_return_links(enriched, links, key="entityid")
 
     src_pin, dst_pin = enrich.customer_oriented_pincodes(enriched)
@@ -244,13 +248,20 @@ def shipment_fact(snapshot: DataFrame, journal: DataFrame, geo: DataFrame, facil
         enriched = enriched.withColumn("cs_notes", R.notes_by_type(d("notes"), "CS Notes")).withColumn(
             "hub_notes", R.notes_by_type(d("notes"), "Hub Notes")
         )
-    else:
-        enriched = enriched.withColumn("_tracking_id", d("vendor_tracking_id"))
-        enriched = enrich.attach_notes(enriched, notes, "_tracking_id", rules).drop("_tracking_id")
-
     return enriched.select(*fact_projection(rules, options))
 
 
+def _notes_per_shipment(snapshot: DataFrame, notes: DataFrame, rules: RuleSet) -> DataFrame:
+    """(shipment, notes) rows: every matching note, or one NULL row.
+
+    Resolving notes on the narrow (shipment id, tracking id) projection keeps
+    the one shuffle by tracking id narrow; the result joins the wide fact rows
+    on the shipment id, reusing their partitioning.
+    """
+    ids = snapshot.select(F.col("entityid").alias("_note_key"), d("vendor_tracking_id").alias("_snap_tid"))
+    return enrich.attach_notes(ids, notes, "_snap_tid", rules, spread=F.col("_note_key")).drop("_snap_tid")
+
+
 def fact_projection(rules: RuleSet = DEFAULT_RULES, options: FactOptions = FactOptions()) -> list[Column]:
     """The final select: every fact column from the enriched row, in contract order."""
     first_item_seller = element_or_null(d("shipment_items"), 0).getField("seller_id")

@@ -298,7 +298,7 @@ def fact_multiplicity_audit(spark: SparkSession, folder: str) -> DataFrame:
         .join(links, k == F.col("_l"), "left")
     )
     joined = enrich.left_join_matchable(joined, notes, F.col("_tid"), "_n",
-                                        enrich.matchable_tracking_id(F.col("_tid")))
+                                        enrich.matchable_tracking_id(F.col("_tid")), F.col("entityid"))
     joined = (
         joined
         .join(src_geo, F.col("_src_pin") == F.col("_sp"), "left")

@@ -215,7 +215,8 @@ def notes_attach(spark: SparkSession, folder: str) -> DataFrame:
     s = t.shipment_snapshot.select(
         F.col("entityid").alias("shipment_id"), d("vendor_tracking_id").alias("vendor_tracking_id")
     )
-    return enrich.attach_notes(s, t.shipment_notes, "vendor_tracking_id").select(
+    return enrich.attach_notes(s, t.shipment_notes, "vendor_tracking_id",
+                               spread=F.col("shipment_id")).select(
         "shipment_id", "vendor_tracking_id", "cs_notes", "hub_notes"
     )
 

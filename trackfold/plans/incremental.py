@@ -78,7 +78,7 @@ def shipment_fingerprints(t: Tables) -> DataFrame:
         .join(links, k == F.col("_links_key"), "left")
     )
     joined = enrich.left_join_matchable(joined, notes, F.col("_tid"), "_notes_key",
-                                        enrich.matchable_tracking_id(F.col("_tid")))
+                                        enrich.matchable_tracking_id(F.col("_tid")), F.col("shipment_id"))
     joined = (
         joined.join(geo, F.col("_sp") == F.col("_geo_key"), "left")
         .join(g2, F.col("_dp") == F.col("_geo_key2"), "left")
