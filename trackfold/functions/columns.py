@@ -5,11 +5,29 @@ They stay inside whole-stage code generation: no Python runs per row.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Hashable, Iterable
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MEMO: dict[tuple, object] = {}
+
+
+def memoized(key: Hashable, build: Callable[[], object]):
+    """Build Column expressions once per application and key.
+
+    Declaring an expression tree costs one JVM call per node.  Unresolved
+    Column expressions are immutable and can be reused by any DataFrame of the
+    same application, so a plan that is declared repeatedly (every run of a
+    job) declares its large projections only once.
+    """
+    sc = SparkContext._active_spark_context
+    k = (sc.applicationId if sc is not None else None, key)
+    if k not in _MEMO:
+        _MEMO[k] = build()
+    return _MEMO[k]
+
 
 def first_time_when(cond: Column, ts: Column) -> Column:
     """Earliest ``ts`` among rows where ``cond`` holds; NULL when none (a NULL cond never holds)."""

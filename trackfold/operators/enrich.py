@@ -30,13 +30,18 @@ from trackfold.functions.rules import DEFAULT_RULES, RuleSet, priority_tier, ser
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def is_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` provably holds at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bounded: bool | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when it provably holds at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows; a larger table is returned
-    unmarked and Spark plans a shuffle join for it.
+    A larger table is returned unmarked and Spark plans a shuffle join for it.
+    ``bounded`` passes in a check already made on the same rows.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if bounded if bounded is not None else is_bounded(df, max_rows):
         return F.broadcast(df)
     return df
 
@@ -141,8 +146,8 @@ def attach_return_links(df: DataFrame, links: DataFrame, key: str = "shipment_id
     joined = df.join(counts, F.col(key) == F.col("_link_key"), "left")
     repeat = F.greatest(F.coalesce(F.col("_links"), F.lit(0)), F.lit(1)).cast("int")
     return (
-        joined.withColumn("linked", F.col("_links").isNotNull())
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), repeat)))
+        joined.withColumns({"linked": F.col("_links").isNotNull(),
+                            "_copy": F.explode(F.sequence(F.lit(1), repeat))})
         .drop("_link_key", "_links", "_copy")
     )
 
@@ -174,8 +179,9 @@ def geo_lookup(geo: DataFrame, prefix: str, fields=GEO_FIELDS) -> DataFrame:
 
 def attach_geo(df: DataFrame, geo: DataFrame, src_pin: str, dst_pin: str, fields=GEO_FIELDS) -> DataFrame:
     """Left-join both ends of each row to the geography lookup (broadcast when small)."""
-    src_geo = bounded_broadcast(geo_lookup(geo, "src", fields))
-    dst_geo = bounded_broadcast(geo_lookup(geo, "dest", fields))
+    small = is_bounded(geo.select("data.pincode"))
+    src_geo = bounded_broadcast(geo_lookup(geo, "src", fields), bounded=small)
+    dst_geo = bounded_broadcast(geo_lookup(geo, "dest", fields), bounded=small)
     return (
         df.join(src_geo, F.col(src_pin) == F.col("_src_geo_pin"), "left")
         .join(dst_geo, F.col(dst_pin) == F.col("_dest_geo_pin"), "left")
@@ -196,8 +202,9 @@ def facility_lookup(facility_hub: DataFrame, prefix: str) -> DataFrame:
 
 def attach_facilities(df: DataFrame, facility_hub: DataFrame, src_id: Column, dst_id: Column) -> DataFrame:
     """Left-join source and destination address ids to the facility mapping."""
-    src = bounded_broadcast(facility_lookup(facility_hub, "origin"))
-    dst = bounded_broadcast(facility_lookup(facility_hub, "destination"))
+    small = is_bounded(facility_hub.select("facility_id"))
+    src = bounded_broadcast(facility_lookup(facility_hub, "origin"), bounded=small)
+    dst = bounded_broadcast(facility_lookup(facility_hub, "destination"), bounded=small)
     return (
         df.join(src, src_id == F.col("_origin_facility"), "left")
         .join(dst, dst_id == F.col("_destination_facility"), "left")
@@ -229,7 +236,7 @@ def left_join_matchable(df: DataFrame, right: DataFrame, left_key: Column, right
     rest, so unmatched rows scatter over all partitions instead of one.
     """
     salt = F.when(can_match, F.lit("")).otherwise(spread.cast("string"))
-    left = df.withColumn("_jk", F.when(can_match, left_key)).withColumn("_js", salt)
+    left = df.withColumns({"_jk": F.when(can_match, left_key), "_js": salt})
     r = right.withColumn("_rs", F.lit(""))
     joined = left.join(r, (F.col("_jk") == F.col(right_key)) & (F.col("_js") == F.col("_rs")), "left")
     return joined.drop("_jk", "_js", "_rs", right_key)

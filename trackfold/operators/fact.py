@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackfold.functions import rules as R
-from trackfold.functions.columns import array_length, element_or_null, typed_null
+from trackfold.functions.columns import array_length, element_or_null, memoized, typed_null
 from trackfold.functions.rules import DEFAULT_RULES, RuleSet
 from trackfold.operators import enrich
 from trackfold.operators.milestones import milestone_rollup, standard_milestones
@@ -231,7 +231,7 @@ def shipment_fact(snapshot: DataFrame, journal: DataFrame, geo: DataFrame, facil
     enriched = enrich.attach_return_links(enriched, links, key="entityid")
 
     src_pin, dst_pin = enrich.customer_oriented_pincodes(enriched)
-    enriched = enriched.withColumn("_src_pin", src_pin).withColumn("_dst_pin", dst_pin)
+    enriched = enriched.withColumns({"_src_pin": src_pin, "_dst_pin": dst_pin})
     enriched = enrich.attach_geo(enriched, geo, "_src_pin", "_dst_pin")
     enriched = enrich.attach_facilities(
         enriched, facility_hub, d("source_address.id"), d("destination_address.id")
@@ -245,9 +245,8 @@ def shipment_fact(snapshot: DataFrame, journal: DataFrame, geo: DataFrame, facil
     )
 
     if options.notes_from_snapshot:
-        enriched = enriched.withColumn("cs_notes", R.notes_by_type(d("notes"), "CS Notes")).withColumn(
-            "hub_notes", R.notes_by_type(d("notes"), "Hub Notes")
-        )
+        enriched = enriched.withColumns({"cs_notes": R.notes_by_type(d("notes"), "CS Notes"),
+                                         "hub_notes": R.notes_by_type(d("notes"), "Hub Notes")})
     return enriched.select(*fact_projection(rules, options))
 
 
@@ -264,6 +263,10 @@ def _notes_per_shipment(snapshot: DataFrame, notes: DataFrame, rules: RuleSet) -
 
 def fact_projection(rules: RuleSet = DEFAULT_RULES, options: FactOptions = FactOptions()) -> list[Column]:
     """The final select: every fact column from the enriched row, in contract order."""
+    return memoized(("fact_projection", rules, options), lambda: _fact_projection(rules, options))
+
+
+def _fact_projection(rules: RuleSet, options: FactOptions) -> list[Column]:
     first_item_seller = element_or_null(d("shipment_items"), 0).getField("seller_id")
     first_payment = element_or_null(d("payment.payment_details"), 0)
     dg, flash, fragile = R.handling_flags(d("attributes"))

@@ -15,13 +15,12 @@ compare it exactly.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackfold.functions.columns import count_when, first_time_when, last_time_when, truncate_to_second
 from trackfold.functions.rules import DEFAULT_RULES, RuleSet
 
 # Lower-cased statuses that count as a receipt scan at a hub.
@@ -30,93 +29,85 @@ RECEIVED = ("received", "undelivered_not_attended", "error")
 RECEIVED_EXACT = ("Received", "Undelivered_Not_Attended", "Error")
 
 
-_PROJECTED = {
-    "key": "_key",
-    "envelope": "_envelope",  # updatedat: when the version was recorded
-    "payload": "_payload",  # data.updated_at: the payload's own clock
-    "payload_s": "_payload_s",  # payload clock truncated to seconds
-    "status": "_status",
-    "folded": "_folded",  # lower-cased status
-    "hub": "_hub",
-    "shipment_type": "_stype",
-    "vendor": "_vendor",
-    "src_type": "_src_type",
-}
-
-
-class _Projected:
-    """Columns of the narrow journal projection that milestone conditions read."""
-
-    def __getattr__(self, name: str) -> Column:
-        return F.col(_PROJECTED[name])
+def journal_projection(journal: DataFrame, key: str = "entityid") -> DataFrame:
+    """Narrow the journal to the fields milestones read; nested pruning reaches the scan.
+
+    Columns: ``_key``; ``_envelope`` (updatedat, when the version was
+    recorded); ``_payload`` (data.updated_at, the payload's own clock) and
+    ``_payload_s`` (that clock truncated to seconds); ``_status`` and its
+    lower-cased ``_folded``; ``_hub`` (current hub type); ``_stype`` (shipment
+    type); ``_vendor``; ``_src_type`` (source address type).
+    """
+    return journal.selectExpr(
+        f"`{key}` AS _key",
+        "updatedat AS _envelope",
+        "data.updated_at AS _payload",
+        "date_trunc('second', data.updated_at) AS _payload_s",
+        "data.status AS _status",
+        "lower(data.status) AS _folded",
+        "data.current_address.type AS _hub",
+        "data.shipment_type AS _stype",
+        "data.vendor_id AS _vendor",
+        "data.source_address.type AS _src_type",
+    )
 
 
-J = _Projected()
+def sql_literal(value) -> str:
+    """A Spark SQL literal for a string or number."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(value)
 
 
-def journal_projection(journal: DataFrame, key: str = "entityid") -> DataFrame:
-    """Narrow the journal to the fields milestones read; nested pruning reaches the scan."""
-    return journal.select(
-        F.col(key).alias("_key"),
-        F.col("updatedat").alias("_envelope"),
-        F.col("data.updated_at").alias("_payload"),
-        truncate_to_second(F.col("data.updated_at")).alias("_payload_s"),
-        F.col("data.status").alias("_status"),
-        F.lower(F.col("data.status")).alias("_folded"),
-        F.col("data.current_address.type").alias("_hub"),
-        F.col("data.shipment_type").alias("_stype"),
-        F.col("data.vendor_id").alias("_vendor"),
-        F.col("data.source_address.type").alias("_src_type"),
-    )
+def sql_in(column: str, values) -> str:
+    return f"{column} IN ({', '.join(sql_literal(v) for v in values)})"
 
 
 @dataclass(frozen=True)
 class Milestone:
-    """One measure: ``kind`` is 'min', 'max' or 'count'; ``clock`` is ignored for counts."""
+    """One measure over the journal projection.
+
+    ``kind`` is 'min', 'max' or 'count'; ``condition`` is a SQL predicate over
+    the projected columns, and ``clock`` the projected time column (ignored for
+    counts).  A NULL condition never matches.  Each measure is built as one
+    SQL expression, so declaring it costs a single call into the JVM.
+    """
 
     name: str
     kind: str
-    condition: Callable[[], Column]
-    clock: Callable[[], Column] | None = None
+    condition: str
+    clock: str | None = None
 
-    def column(self) -> Column:
-        cond = self.condition()
+    def sql(self) -> str:
         if self.kind == "count":
-            return count_when(cond).alias(self.name)
-        if self.kind == "min":
-            return first_time_when(cond, self.clock()).alias(self.name)
-        if self.kind == "max":
-            return last_time_when(cond, self.clock()).alias(self.name)
+            return f"count_if(coalesce({self.condition}, false))"
+        if self.kind in ("min", "max"):
+            return f"{self.kind}(CASE WHEN {self.condition} THEN {self.clock} END)"
         raise ValueError(f"unknown milestone kind {self.kind!r}")
 
-
-def _is(*values: str) -> Callable[[], Column]:
-    return lambda: J.folded.isin(list(values))
-
-
-def _exact(*values: str) -> Callable[[], Column]:
-    return lambda: J.status.isin(list(values))
+    def column(self) -> Column:
+        return F.expr(self.sql()).alias(self.name)
 
 
-def _at(cond: Callable[[], Column], *hubs: str) -> Callable[[], Column]:
-    return lambda: cond() & J.hub.isin(list(hubs))
+def _is(*values: str) -> str:
+    return sql_in("_folded", values)
 
 
-def E() -> Column:
-    return J.envelope
+def _exact(*values: str) -> str:
+    return sql_in("_status", values)
 
 
-def P() -> Column:
-    return J.payload
+def _at(cond: str, *hubs: str) -> str:
+    return f"({cond}) AND {sql_in('_hub', hubs)}"
 
 
-def Ps() -> Column:
-    return J.payload_s
+E, P, Ps = "_envelope", "_payload", "_payload_s"
 
 
 def standard_milestones(rules: RuleSet = DEFAULT_RULES) -> list[Milestone]:
     """The 33 measures of the shipment fact, in fact order of the journal fold."""
-    own_fleet = list(rules.own_fleet_vendors)
+    third_party_attempt = (f"_folded = 'undelivered_attempted' AND NOT "
+                           f"{sql_in('_vendor', rules.own_fleet_vendors)}")
     delivered = _is("delivered", "delivery_update")
     received = _is(*RECEIVED)
     return [
@@ -126,10 +117,8 @@ def standard_milestones(rules: RuleSet = DEFAULT_RULES) -> list[Milestone]:
         Milestone("first_delivery_update_time", "min", _is("delivery_update"), Ps),
         Milestone("last_delivery_update_time", "max", _is("delivery_update"), Ps),
         Milestone("first_dispatched_to_merchant_time", "min", _is("dispatched_to_merchant"), Ps),
-        Milestone("tpl_first_ofd_time", "min",
-                  lambda: (J.folded == "undelivered_attempted") & ~J.vendor.isin(own_fleet), P),
-        Milestone("tpl_last_ofd_time", "max",
-                  lambda: (J.folded == "undelivered_attempted") & ~J.vendor.isin(own_fleet), P),
+        Milestone("tpl_first_ofd_time", "min", third_party_attempt, P),
+        Milestone("tpl_last_ofd_time", "max", third_party_attempt, P),
         Milestone("first_ofd_time", "min", _is("out_for_delivery"), E),
         Milestone("last_ofd_time", "max", _is("out_for_delivery"), E),
         Milestone("first_rfp_time", "min", _is("ready_for_pickup"), E),
@@ -144,14 +133,14 @@ def standard_milestones(rules: RuleSet = DEFAULT_RULES) -> list[Milestone]:
         Milestone("first_received_pc_time", "min", _at(received, "PICKUP_CENTER"), E),
         Milestone("last_received_pc_time", "max", _at(received, "PICKUP_CENTER"), E),
         Milestone("rto_first_received_time", "min",
-                  lambda: (J.folded == "received") & J.shipment_type.isin("approved_rto", "unapproved_rto"), E),
+                  f"_folded = 'received' AND {sql_in('_stype', ('approved_rto', 'unapproved_rto'))}", E),
         Milestone("first_mh_tc_receive_time", "min", _at(_exact(*RECEIVED_EXACT), "MOTHER_HUB"), E),
         Milestone("last_mh_tc_receive_time", "max", _at(received, "MOTHER_HUB"), E),
         Milestone("received_last_time", "max", received, E),
         Milestone("fsd_number_of_ofd_attempts", "count", _exact("Out_For_Delivery", "out_for_delivery")),
         Milestone("out_for_pickup_attempts", "count",
-                  lambda: (J.status == "pickup_out_for_pickup") & J.src_type.like(rules.non_fulfilled_pattern)),
-        Milestone("rto_create_time", "min", lambda: J.shipment_type.like("%rto"), E),
+                  f"_status = 'pickup_out_for_pickup' AND _src_type LIKE {sql_literal(rules.non_fulfilled_pattern)}"),
+        Milestone("rto_create_time", "min", "_stype LIKE '%rto'", E),
         Milestone("rto_complete_time", "min",
                   _is("returned_to_seller", "received_by_merchant", "delivered", "delivery_update"), E),
         Milestone("shipment_rvp_pk_number_of_attempts", "count", _exact("PICKUP_Out_For_Pickup")),
@@ -187,4 +176,4 @@ def milestone_rollup(journal: DataFrame, milestones: Sequence[Milestone] | None
     """One row per journal entity with every requested milestone, in one pass."""
     specs = list(milestones) if milestones is not None else standard_milestones()
     narrow = journal_projection(journal, key)
-    return narrow.groupBy(J.key.alias(key_alias)).agg(*[m.column() for m in specs])
+    return narrow.groupBy(F.col("_key").alias(key_alias)).agg(*[m.column() for m in specs])

@@ -20,16 +20,30 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+_VALIDATED: set[tuple[str, str, str, int]] = set()
+
+
+def _modification_time(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).getModificationTime()
+
+
 def read_declared(spark: SparkSession, path: str, name: str, validate: bool = True) -> DataFrame:
     """Read Parquet at ``path`` with the declared schema of table ``name``.
 
     With ``validate`` the file's own schema (footer metadata only) is compared
     with the declaration first, so a missing or retyped field fails loudly
-    instead of silently reading as NULL.
+    instead of silently reading as NULL.  A path already validated by this
+    application is not validated again until it is modified.
     """
     declared = SCHEMAS[name]
     if validate:
-        check_schema(declared, spark.read.parquet(path).schema, path)
+        key = (spark.sparkContext.applicationId, path, name, _modification_time(spark, path))
+        if key not in _VALIDATED:
+            check_schema(declared, spark.read.parquet(path).schema, path)
+            _VALIDATED.add(key)
     return spark.read.schema(declared).parquet(path)
 
 

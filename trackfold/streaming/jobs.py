@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackfold.operators.milestones import J, journal_projection, select_milestones
+from trackfold.operators.milestones import journal_projection, select_milestones
 from trackfold.sources.tables import table_path
 from trackfold.streaming.keyed import run_keyed_upsert, stream_source
 
@@ -14,7 +14,7 @@ def delivery_progress_stream(spark: SparkSession, journal_path: str, **kw) -> Da
     """Keep first out-for-delivery, attempt count and delivery time current per shipment."""
     rows = journal_projection(stream_source(spark, journal_path, "shipment_journal"))
     specs = select_milestones(["first_ofd_time", "fsd_number_of_ofd_attempts", "delivered_time"])
-    agg = rows.groupBy(J.key.alias("shipment_id")).agg(*[m.column() for m in specs])
+    agg = rows.groupBy(F.col("_key").alias("shipment_id")).agg(*[m.column() for m in specs])
     return run_keyed_upsert(agg, "shipment_id", "delivery_progress", journal_path, **kw)
 
 
