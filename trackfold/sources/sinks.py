@@ -27,11 +27,13 @@ def overwrite_table(df: DataFrame, path: str, columns: Sequence[str] | None = No
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for.
 
-    Rows are clustered by the partition columns first so that each task writes
-    few partitions, which keeps the number of output files bounded.
+    Rows are rebalanced by the partition columns first: adaptive execution
+    keeps each partition value in few tasks (so few files per partition), yet
+    splits a value holding a large share of the rows across several tasks
+    toward the advisory partition size, so no single task writes a hot day.
     """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
