@@ -299,13 +299,21 @@ def top_hubs_by_receipts(spark: SparkSession, folder: str, top: int = 10) -> Dat
     return _top(counts, "shipments", "hub_id", top)
 
 
-def approx_distinct_shipments_per_hub_day(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct shipments per hub and day (HyperLogLog++, relative standard deviation ``rsd``)."""
+def approx_distinct_shipments_per_hub_day(spark: SparkSession, folder: str, lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct shipments per hub and day from mergeable HyperLogLog sketches.
+
+    Uses the DataSketches HLL sketch (``hll_sketch_agg``): each task builds one
+    sketch per group and sketches merge after the shuffle, so memory per group
+    is bounded (at most 2^lg_config_k registers) whatever the group's size.
+    Small groups stay in the sketch's exact list mode, so their counts are
+    exact; large groups have a relative standard error near 1/sqrt(2^k)
+    (about 0.8% at k = 14).
+    """
     j = Tables(spark, folder).shipment_journal
     return (
         j.where(F.col("data.current_address.id").isNotNull())
         .groupBy(F.col("data.current_address.id").alias("hub_id"), utc_date(F.col("updatedat")).alias("day"))
-        .agg(F.approx_count_distinct("entityid", rsd).cast("double").alias("approx_shipments"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("entityid", lg_config_k)).cast("double").alias("approx_shipments"))
     )
 
 
