@@ -53,6 +53,13 @@ def _normalise(edges: DataFrame) -> DataFrame:
     )
 
 
+def _differs(old: DataFrame, new: DataFrame) -> bool:
+    """True when two distinct edge sets differ, decided by one full outer join."""
+    o = old.select("a", "b", F.lit(True).alias("_old"))
+    n = new.select("a", "b", F.lit(True).alias("_new"))
+    return not o.join(n, ["a", "b"], "full_outer").where(F.col("_old").isNull() | F.col("_new").isNull()).isEmpty()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the smallest node id of its component, and count the component.
 
@@ -64,7 +71,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     current = _normalise(edges).checkpoint()
     for _ in range(max_rounds):
         nxt = _normalise(_small_star(_large_star(current))).checkpoint()
-        changed = not nxt.exceptAll(current).isEmpty() or not current.exceptAll(nxt).isEmpty()
+        changed = _differs(current, nxt)
         current = nxt
         if not changed:
             break
