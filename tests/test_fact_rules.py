@@ -161,3 +161,47 @@ def test_priority_tiers(spark):
     reqs = [B.request(f"Q{k}", [k], cost=c) for k, c in costs.items()]
     got = {r.shipment_id: r.shipment_priority_flag for r in build(spark, snaps, journals, requests=reqs).collect()}
     assert got == want
+
+
+def test_dormant_variants_change_only_their_columns(spark, sf001):
+    from trackfold.plans import enrichment, milestones
+    from trackfold.plans.fact import shipment_fact_all_variants
+
+    f = shipment_fact_all_variants(spark, sf001)
+    assert f.columns == FACT_COLUMN_NAMES
+    rows = f.select("shipment_id", "cs_notes", "hub_notes", "first_mh_tc_outscan_datetime",
+                    "first_mh_tc_receive_datetime", "customer_address_id",
+                    "shipment_destination_facility_id").distinct()
+    notes = {r.shipment_id: (r.cs_notes, r.hub_notes) for r in enrichment.notes_by_type(spark, sf001).collect()}
+    outscan = {r.shipment_id: r.first_mh_tc_outscan_time for r in milestones.outscan_milestones(spark, sf001).collect()}
+    receipt = {r.shipment_id: r.first_mh_tc_receive_time
+               for r in milestones.first_hub_receipt_any_case(spark, sf001).collect()}
+    undirected = {r.shipment_id: (r.customer_address_id, r.shipment_destination_facility_id)
+                  for r in enrichment.undirected_geo(spark, sf001).collect()}
+    n = 0
+    for r in rows.collect():
+        n += 1
+        assert (r.cs_notes, r.hub_notes) == notes[r.shipment_id]
+        assert r.first_mh_tc_outscan_datetime == outscan[r.shipment_id]
+        assert r.first_mh_tc_receive_datetime == receipt[r.shipment_id]
+        assert (r.customer_address_id, r.shipment_destination_facility_id) == undirected[r.shipment_id]
+    assert n > 1000
+
+
+def test_helpers_for_event_times_and_integer_parts(spark):
+    from trackfold.functions.columns import scale_when, to_event_time, truncate_to_int
+
+    df = spark.createDataFrame([(1767225600, "2026-01-01 00:00:00", "not a time", 2.9, -2.9)],
+                               "s long, t string, bad string, w double, n double")
+    r = df.select(
+        to_event_time(F.col("s"), "s").alias("a"),
+        to_event_time(F.col("s") * 1000, "ms").alias("b"),
+        to_event_time(F.col("t")).alias("c"),
+        to_event_time(F.col("bad")).alias("d"),
+        truncate_to_int(F.col("w")).alias("e"),
+        truncate_to_int(F.col("n")).alias("f"),
+        scale_when(F.col("w"), F.lit(True), 6, 5).alias("g"),
+    ).collect()[0]
+    assert r.a == r.b == r.c and r.d is None
+    assert (r.e, r.f) == (2, -2)
+    assert r.g == 2.9 * 6 / 5

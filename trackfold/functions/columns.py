@@ -86,3 +86,27 @@ def typed_null(type_name: str) -> Column:
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp, independent of the session time zone."""
     return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+
+
+def to_event_time(c: Column, unit: str | None = None) -> Column:
+    """A timestamp from a timestamp or string column, or from epoch numbers in ``unit``.
+
+    ``unit`` is 's', 'ms' or 'us' and is required for numbers: a plain cast
+    would read milliseconds as seconds.  Malformed strings give NULL.
+    """
+    if unit is None:
+        return c.try_cast("timestamp")
+    converters = {"s": F.timestamp_seconds, "ms": F.timestamp_millis, "us": F.timestamp_micros}
+    if unit not in converters:
+        raise ValueError(f"unknown epoch unit {unit!r}")
+    return converters[unit](c)
+
+
+def truncate_to_int(c: Column) -> Column:
+    """Integer part toward zero; NULL instead of an error when out of range."""
+    return c.try_cast("int")
+
+
+def scale_when(c: Column, cond: Column, num: int, den: int) -> Column:
+    """``c * num / den`` where ``cond`` holds (multiplied first, then divided), else ``c``."""
+    return F.when(cond, c * F.lit(num) / F.lit(den)).otherwise(c)

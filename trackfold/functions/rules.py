@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trackfold.functions.columns import element_or_null, flag, join_tags
+from trackfold.functions.columns import element_or_null, flag, join_tags, scale_when, truncate_to_int
 
 
 @dataclass(frozen=True)
@@ -195,15 +195,13 @@ def pending_flag(status: Column, rules: RuleSet = DEFAULT_RULES) -> Column:
 
 def adjusted_volumetric_weight(vendor_id: Column, weight: Column, rules: RuleSet = DEFAULT_RULES) -> Column:
     """Volumetric weight multiplied, then divided, by the carrier's scale."""
-    return F.when(
-        vendor_id.isin(list(rules.scaled_volumetric_vendors)),
-        weight * F.lit(rules.volumetric_scale_num) / F.lit(rules.volumetric_scale_den),
-    ).otherwise(weight)
+    return scale_when(weight, vendor_id.isin(list(rules.scaled_volumetric_vendors)),
+                      rules.volumetric_scale_num, rules.volumetric_scale_den)
 
 
 def billable_weight(adjusted: Column, physical: Column) -> tuple[Column, Column]:
     """Billable weight and its type, comparing integer parts (a NULL physical weight counts as 0)."""
-    volumetric_wins = adjusted.try_cast("int") > F.coalesce(physical.try_cast("int"), F.lit(0))
+    volumetric_wins = truncate_to_int(adjusted) > F.coalesce(truncate_to_int(physical), F.lit(0))
     return (
         F.when(volumetric_wins, adjusted).otherwise(physical),
         F.when(volumetric_wins, F.lit("Volumetric")).otherwise(F.lit("Physical")),

@@ -176,6 +176,17 @@ class FactOptions:
     outscan_milestones: bool = False
     # Take notes from the shipment's own first three notes instead of the notes feed.
     notes_from_snapshot: bool = False
+    # Geography, customer address and destination facility from the plain ends, with no
+    # reverse-pickup special case.
+    undirected_endpoints: bool = False
+    # Finance zone from territory and zone only (no same-city test).
+    territory_zone: bool = False
+    # First mother-hub receipt with a case-insensitive status test.
+    any_case_first_receipt: bool = False
+    # How weights attach: 'distinct_pairs' (deduplicated, on shipment id), 'shipment_id'
+    # (every feed row, on shipment id) or 'tracking_id' (every feed row, on tracking id,
+    # missing and placeholder ids excluded).
+    volumetric_join: str = "distinct_pairs"
 
 
 def d(path: str) -> Column:
@@ -193,9 +204,11 @@ def shipment_fact(snapshot: DataFrame, journal: DataFrame, geo: DataFrame, facil
     defaults to ``snapshot`` and differs only when the fact is built for a
     subset of shipments, whose links may come from any shipment.
     """
-    from trackfold.operators.milestones import outscan_milestones
+    from trackfold.operators.milestones import first_hub_receipt_any_case, outscan_milestones
 
     specs = standard_milestones(rules)
+    if options.any_case_first_receipt:
+        specs = [first_hub_receipt_any_case() if m.name == "first_mh_tc_receive_time" else m for m in specs]
     if options.outscan_milestones:
         specs = specs + outscan_milestones()
     rollup = milestone_rollup(journal, specs, key_alias="_rollup_key")
@@ -204,7 +217,13 @@ def shipment_fact(snapshot: DataFrame, journal: DataFrame, geo: DataFrame, facil
     base = snapshot.join(rollup, F.col("entityid") == F.col("_rollup_key"), "inner").drop("_rollup_key")
 
     # Shipment-keyed feeds, all joined on entityid so the shipments shuffle once.
-    weights = enrich.distinct_weights(volumetric).select(
+    if options.volumetric_join == "distinct_pairs":
+        weight_rows = enrich.distinct_weights(volumetric)
+    elif options.volumetric_join in ("shipment_id", "tracking_id"):
+        weight_rows = volumetric
+    else:
+        raise ValueError(f"unknown volumetric_join {options.volumetric_join!r}")
+    weights = weight_rows.select(
         F.col("shipment_id").alias("_w_key"), F.col("volumetric_weight").alias("_raw_volumetric")
     )
     groups = enrich.request_rollup(requests, rules).select(
@@ -219,18 +238,29 @@ def shipment_fact(snapshot: DataFrame, journal: DataFrame, geo: DataFrame, facil
     )
     links = enrich.return_link_counts(link_source if link_source is not None else snapshot, rules)
 
-    enriched = (
-        base.join(weights, F.col("entityid") == F.col("_w_key"), "left")
-        .join(groups, F.col("entityid") == F.col("_r_key"), "left")
-        .drop("_w_key", "_r_key")
-    )
+    if options.volumetric_join == "tracking_id":
+        by_tid = volumetric.where(enrich.matchable_tracking_id(F.col("vendor_tracking_id"), rules)).select(
+            F.col("vendor_tracking_id").alias("_w_tid"), F.col("volumetric_weight").alias("_raw_volumetric"))
+        enriched = enrich.left_join_matchable(
+            base, by_tid, d("vendor_tracking_id"), "_w_tid",
+            enrich.matchable_tracking_id(d("vendor_tracking_id"), rules), F.col("entityid"),
+        ).join(groups, F.col("entityid") == F.col("_r_key"), "left").drop("_r_key")
+    else:
+        enriched = (
+            base.join(weights, F.col("entityid") == F.col("_w_key"), "left")
+            .join(groups, F.col("entityid") == F.col("_r_key"), "left")
+            .drop("_w_key", "_r_key")
+        )
     if not options.notes_from_snapshot:
         enriched = enriched.join(
             _notes_per_shipment(snapshot, notes, rules), F.col("entityid") == F.col("_note_key"), "left"
         ).drop("_note_key")
     enriched = enrich.attach_return_links(enriched, links, key="entityid")
 
-    src_pin, dst_pin = enrich.customer_oriented_pincodes(enriched)
+    if options.undirected_endpoints:
+        src_pin, dst_pin = d("source_address.pincode"), d("destination_address.pincode")
+    else:
+        src_pin, dst_pin = enrich.customer_oriented_pincodes(enriched)
     enriched = enriched.withColumns({"_src_pin": src_pin, "_dst_pin": dst_pin})
     enriched = enrich.attach_geo(enriched, geo, "_src_pin", "_dst_pin")
     enriched = enrich.attach_facilities(
@@ -276,6 +306,9 @@ def _fact_projection(rules: RuleSet, options: FactOptions) -> list[Column]:
     stype = d("shipment_type")
     src_id, dst_id = d("source_address.id"), d("destination_address.id")
     dst_facility, rvp_hub = R.reverse_roles(stype, dst_id)
+    customer_address = R.customer_address_id(stype, src_id, dst_id)
+    if options.undirected_endpoints:
+        dst_facility, customer_address = dst_id, dst_id
     geo_args = (F.col("src_lt"), F.col("dest_lt"), F.col("src_city"), F.col("dest_city"),
                 F.col("src_zone"), F.col("dest_zone"))
 
@@ -307,7 +340,8 @@ def _fact_projection(rules: RuleSet, options: FactOptions) -> list[Column]:
         "effective_shipment_type": R.effective_shipment_type(
             F.col("linked"), d("current_address.type"), stype, rules),
         "reverse_shipment_type": R.reverse_shipment_type(stype, F.col("_vas_type")),
-        "finance_zone": R.finance_zone(*geo_args),
+        "finance_zone": (R.territory_zone(F.col("src_lt"), F.col("dest_lt"), F.col("src_zone"), F.col("dest_zone"))
+                         if options.territory_zone else R.finance_zone(*geo_args)),
         "lane_class": R.lane_class(*geo_args, F.col("dest_state"), rules),
         "shipment_fa_flag": R.fulfilment_flag(d("source_address.type"), d("destination_address.type"), rules),
         "vendor_id": d("vendor_id"),
@@ -326,7 +360,7 @@ def _fact_projection(rules: RuleSet, options: FactOptions) -> list[Column]:
         "shipment_charge": d("shipment_charge.total_charge.value"),
         "source_address_pincode": d("source_address.pincode"),
         "destination_address_pincode": d("destination_address.pincode"),
-        "customer_address_id": R.customer_address_id(stype, src_id, dst_id),
+        "customer_address_id": customer_address,
         "cs_notes": F.col("cs_notes"),
         "hub_notes": F.col("hub_notes"),
         "fsd_assigned_hub_id": d("assigned_address.id"),

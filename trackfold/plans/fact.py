@@ -8,20 +8,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackfold.functions import rules as R
-from trackfold.operators.fact import FACT_COLUMN_NAMES, shipment_fact
+from trackfold.operators.fact import FACT_COLUMN_NAMES, FactOptions, shipment_fact
 from trackfold.session import work_folder
 from trackfold.sources.schemas import EVENT_FEED
 from trackfold.sources.sinks import overwrite_partitions, overwrite_table
 from trackfold.sources.tables import Tables, table_path
 
 
-def build_fact(t: Tables) -> DataFrame:
+def build_fact(t: Tables, options: FactOptions = FactOptions()) -> DataFrame:
     return shipment_fact(
         t.shipment_snapshot, t.shipment_journal, t.geo, t.facility_hub, t.volumetric,
-        t.logistics_request, t.shipment_notes,
+        t.logistics_request, t.shipment_notes, options=options,
     )
 
 
+# Every dormant variant of the fact switched on.
+ALL_VARIANTS = FactOptions(
+    outscan_milestones=True, notes_from_snapshot=True, undirected_endpoints=True, territory_zone=True,
+    any_case_first_receipt=True, volumetric_join="tracking_id",
+)
+
+
+def shipment_fact_all_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact with every dormant variant on: outscan times filled, notes from the shipment's own
+    notes, plain (undirected) endpoints, territory-based finance zone, case-insensitive first
+    mother-hub receipt, and every weight row attached by tracking id.  Comparing it with the
+    standard fact shows what each variant would change."""
+    return build_fact(Tables(spark, folder), ALL_VARIANTS)
+
+
 def rebuild_fact(spark: SparkSession, folder: str, target: str) -> DataFrame:
     """Overwrite the fact table at ``target`` from the tables in ``folder`` and return it."""
     overwrite_table(build_fact(Tables(spark, folder)), target, FACT_COLUMN_NAMES)
