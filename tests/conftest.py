@@ -40,14 +40,37 @@ def sf001():
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck_sf001(sf001):
+TABLES = ["shipment_snapshot", "shipment_journal", "geo", "facility_hub", "volumetric",
+          "logistics_request", "shipment_notes", "event_minor", "event_major"]
+
+
+def duck_views(folder: str):
     import duckdb
 
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ["shipment_snapshot", "shipment_journal", "geo", "facility_hub", "volumetric",
-                 "logistics_request", "shipment_notes", "event_minor", "event_major"]:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(sf001, name)}.parquet')")
+    for name in TABLES:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}.parquet')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck_sf001(sf001):
+    con = duck_views(sf001)
     yield con
     con.close()
+
+
+@pytest.fixture(scope="session")
+def duck_by_folder():
+    """DuckDB connections with the tables of a named test-data folder as views."""
+    cons = {}
+
+    def get(name: str):
+        if name not in cons:
+            cons[name] = duck_views(data_dir(name))
+        return cons[name]
+
+    yield get
+    for con in cons.values():
+        con.close()

@@ -78,11 +78,18 @@ CASES = {
 }
 
 
+# sf0.01 is the regular sample; odd is a small copy with nulls, repeated rows and repeated keys.
+FOLDERS = ["sf0.01", "odd"]
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, duck_sf001, name):
+def test_matches_reference_sql(spark, duck_by_folder, folder, name):
+    from tests.conftest import data_dir
+
     job, sql = CASES[name]
-    result = job(spark, sf001)
-    expected = duck_sf001.execute(sql)
+    result = job(spark, data_dir(folder))
+    expected = duck_by_folder(folder).execute(sql)
     expected_cols = [c[0] for c in expected.description]
     assert result.columns == expected_cols
     assert_same_rows(result, expected.fetchall())
