@@ -54,6 +54,7 @@ CASES = {
     "shipments_without_history": (audits.shipments_without_history, audits.SHIPMENTS_WITHOUT_HISTORY_SQL),
     "status_case_variants": (audits.status_case_variants, audits.STATUS_CASE_VARIANTS_SQL),
     "journal_entity_skew": (audits.journal_entity_skew, audits.JOURNAL_ENTITY_SKEW_SQL),
+    "scope_loss_audit": (audits.scope_loss_audit, audits.SCOPE_LOSS_AUDIT_SQL),
     "fact_multiplicity_audit": (audits.fact_multiplicity_audit, audits.FACT_MULTIPLICITY_AUDIT_SQL),
     "rto_rate_by_seller_type": (reports.rto_rate_by_seller_type, reports.RTO_RATE_BY_SELLER_TYPE_SQL),
     "cod_collection_reconciliation": (reports.cod_collection_reconciliation,

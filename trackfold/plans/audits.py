@@ -315,6 +315,31 @@ def fact_multiplicity_audit(spark: SparkSession, folder: str) -> DataFrame:
     return out.withColumn("fact_rows", product)
 
 
+
+def scope_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Why shipment rows leave the fact's scope: per reason, rows and distinct shipments.
+
+    Each (shipment, source facility match, destination facility match) row of
+    a shipment with history gets the first reason that drops it:
+    'large_origin', 'large_destination', 'no_hub_type', 'bulk_hub', or 'kept'.
+    """
+    from trackfold.plans.enrichment import _facility_rows
+
+    t = Tables(spark, folder)
+    history = t.shipment_journal.select(F.col("entityid").alias("_h"))
+    rows = _facility_rows(t).join(history, F.col("entityid") == F.col("_h"), "left_semi")
+    reason = (
+        F.when(F.col("origin_serviceability") == "Large", "large_origin")
+        .when(F.col("destination_serviceability") == "Large", "large_destination")
+        .when(F.col("current_hub_type").isNull(), "no_hub_type")
+        .when(F.col("current_hub_type") == "BULK_HUB", "bulk_hub")
+        .otherwise("kept")
+    )
+    return rows.groupBy(reason.alias("reason")).agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("entityid").alias("shipments")
+    )
+
+
 # Reference SQL (DuckDB dialect, tables registered as views under their names).
 
 EVENT_COVERAGE_AUDIT_SQL = """
@@ -479,3 +504,16 @@ SELECT *, volumetric_pairs * request_groups * note_rows * link_rows * src_geo_ro
           * src_hub_rows * dest_hub_rows AS fact_rows
 FROM x
 """
+
+SCOPE_LOSS_AUDIT_SQL = """
+SELECT CASE WHEN o.serviceability = 'Large' THEN 'large_origin'
+            WHEN d.serviceability = 'Large' THEN 'large_destination'
+            WHEN s.data.current_address.type IS NULL THEN 'no_hub_type'
+            WHEN s.data.current_address.type = 'BULK_HUB' THEN 'bulk_hub' ELSE 'kept' END AS reason,
+  CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT s.entityid) AS BIGINT) AS shipments
+FROM shipment_snapshot s
+LEFT JOIN facility_hub o ON o.facility_id = s.data.source_address.id
+LEFT JOIN facility_hub d ON d.facility_id = s.data.destination_address.id
+WHERE s.entityid IN (SELECT entityid FROM shipment_journal)
+GROUP BY 1
+"""
