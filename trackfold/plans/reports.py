@@ -369,14 +369,17 @@ def daily_pending_backlog(spark: SparkSession, folder: str) -> DataFrame:
     j = Tables(spark, folder).shipment_journal
     terminal = F.lower(F.col("data.status")).isin(list(DEFAULT_RULES.terminal_statuses))
     pending_row = F.when(terminal, F.lit(0)).otherwise(F.lit(1))
+    # The latest row of each (shipment, day), ties resolved toward pending, as one fixed-width
+    # value (time in microseconds * 2 + pending flag) so the aggregate stays a hash aggregate.
+    encoded = F.unix_micros(F.col("updatedat")) * 2 + pending_row
     per_day = j.groupBy("entityid", utc_date(F.col("updatedat")).alias("day")).agg(
-        F.max(F.struct(F.col("updatedat").alias("ts"), pending_row.alias("pending"))).alias("_last")
+        (F.max(encoded) % 2).alias("_pending")
     )
     w = Window.partitionBy("entityid").orderBy("day")
     deltas = per_day.select(
         "day",
         F.when(F.lag("day").over(w).isNull(), F.lit(1)).otherwise(F.lit(0)).alias("d_active"),
-        (F.col("_last.pending") - F.coalesce(F.lag("_last.pending").over(w), F.lit(0))).alias("d_pending"),
+        (F.col("_pending") - F.coalesce(F.lag("_pending").over(w), F.lit(0))).alias("d_pending"),
     )
     per_day_delta = deltas.groupBy("day").agg(
         F.sum("d_active").alias("d_active"), F.sum("d_pending").alias("d_pending")
