@@ -373,7 +373,7 @@ def daily_pending_backlog(spark: SparkSession, folder: str) -> DataFrame:
     # value (time in microseconds * 2 + pending flag) so the aggregate stays a hash aggregate.
     encoded = F.unix_micros(F.col("updatedat")) * 2 + pending_row
     per_day = j.groupBy("entityid", utc_date(F.col("updatedat")).alias("day")).agg(
-        (F.max(encoded) % 2).alias("_pending")
+        F.pmod(F.max(encoded), F.lit(2)).alias("_pending")
     )
     w = Window.partitionBy("entityid").orderBy("day")
     deltas = per_day.select(
