@@ -45,7 +45,8 @@ def test_streamed_progress_survives_restart_and_matches_batch(spark, sf001):
     feed = os.path.join(landing, "feed")
     os.makedirs(feed)
     work = tempfile.mkdtemp(prefix="trackfold-stream-")
-    kw = {"checkpoint": os.path.join(work, "cp"), "target": os.path.join(work, "table")}
+    # one file per micro-batch, so the result spans several batches and a restart
+    kw = {"checkpoint": os.path.join(work, "cp"), "target": os.path.join(work, "table"), "files_per_batch": 1}
 
     # the first two files arrive, the job runs and stops
     for p in parts[:2]:

@@ -95,6 +95,14 @@ def replace_keys(rows: DataFrame, keys: DataFrame, target: str, staging: str, ke
     finally:
         keys.unpersist()
     overwrite_partitions(spark.read.parquet(staging), target, [BUCKET_COLUMN])
+    _delete(spark, staging)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder this module wrote in the same call."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def read_keyed(spark: SparkSession, target: str) -> DataFrame:

@@ -10,17 +10,17 @@ from trackfold.sources.tables import table_path
 from trackfold.streaming.keyed import run_keyed_upsert, stream_source
 
 
-def delivery_progress_stream(spark: SparkSession, journal_path: str, **kw) -> DataFrame:
+def delivery_progress_stream(spark: SparkSession, journal_path: str, files_per_batch: int = 64, **kw) -> DataFrame:
     """Keep first out-for-delivery, attempt count and delivery time current per shipment."""
-    rows = journal_projection(stream_source(spark, journal_path, "shipment_journal"))
+    rows = journal_projection(stream_source(spark, journal_path, "shipment_journal", files_per_batch))
     specs = select_milestones(["first_ofd_time", "fsd_number_of_ofd_attempts", "delivered_time"])
     agg = rows.groupBy(F.col("_key").alias("shipment_id")).agg(*[m.column() for m in specs])
     return run_keyed_upsert(agg, "shipment_id", "delivery_progress", journal_path, **kw)
 
 
-def event_day_counts_stream(spark: SparkSession, events_path: str, **kw) -> DataFrame:
+def event_day_counts_stream(spark: SparkSession, events_path: str, files_per_batch: int = 64, **kw) -> DataFrame:
     """Keep daily row and malformed-id counts of an event feed current, late rows included."""
-    events = stream_source(spark, events_path, "event_minor")
+    events = stream_source(spark, events_path, "event_minor", files_per_batch)
     agg = (
         events.where(F.col("day").isNotNull())
         .groupBy("day")
@@ -29,9 +29,9 @@ def event_day_counts_stream(spark: SparkSession, events_path: str, **kw) -> Data
     return run_keyed_upsert(agg, "day", "event_day_counts", events_path, **kw)
 
 
-def latest_state_stream(spark: SparkSession, journal_path: str, **kw) -> DataFrame:
+def latest_state_stream(spark: SparkSession, journal_path: str, files_per_batch: int = 64, **kw) -> DataFrame:
     """Upsert each shipment's newest journal version; a late back-dated row never wins."""
-    j = stream_source(spark, journal_path, "shipment_journal")
+    j = stream_source(spark, journal_path, "shipment_journal", files_per_batch)
     newest = F.max(
         F.struct(
             F.col("updatedat").alias("updatedat"),

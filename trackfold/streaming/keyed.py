@@ -23,7 +23,7 @@ from trackfold.sources.sinks import read_keyed, upsert_by_key
 from trackfold.session import work_folder
 
 
-def stream_source(spark: SparkSession, path: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def stream_source(spark: SparkSession, path: str, name: str, files_per_batch: int = 64) -> DataFrame:
     """Stream a table's Parquet files with its declared schema, oldest files first.
 
     ``path`` is a landing directory, or a single Parquet file (then its folder
