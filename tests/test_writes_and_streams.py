@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -114,3 +116,40 @@ def test_incremental_refresh_ends_in_the_full_rebuild_state(spark, sf001):
     refreshed = refresh_fact(spark, changed, root)
     rebuilt = build_fact(Tables(spark, changed))
     assert refreshed.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(refreshed).isEmpty()
+
+
+def test_replayed_batch_after_a_crash_is_not_counted_twice(spark, sf001, monkeypatch):
+    import trackfold.streaming.keyed as keyed
+
+    events = Tables(spark, sf001).event_minor
+    landing = tempfile.mkdtemp(prefix="trackfold-crash-")
+    parts = _split_into_files(spark, events, os.path.join(landing, "staged"), 2)
+    feed = os.path.join(landing, "feed")
+    os.makedirs(feed)
+    for p in parts:
+        for f in os.listdir(p):
+            if f.endswith(".parquet"):
+                os.link(os.path.join(p, f), os.path.join(feed, os.path.basename(p) + "-" + f))
+    work = tempfile.mkdtemp(prefix="trackfold-crash-work-")
+    kw = {"checkpoint": os.path.join(work, "cp"), "target": os.path.join(work, "table"), "files_per_batch": 1}
+
+    real = keyed.upsert_by_key
+    calls = []
+
+    def crash_after_second_write(*args, **kwargs):
+        real(*args, **kwargs)
+        calls.append(1)
+        if len(calls) == 2:
+            raise RuntimeError("simulated executor loss after the table was updated")
+
+    monkeypatch.setattr(keyed, "upsert_by_key", crash_after_second_write)
+    with pytest.raises(Exception):
+        jobs.event_day_counts_stream(spark, feed, **kw)
+    monkeypatch.setattr(keyed, "upsert_by_key", real)
+    result = jobs.event_day_counts_stream(spark, feed, **kw)
+
+    expected = (
+        events.where(F.col("day").isNotNull()).groupBy("day")
+        .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("eventid").like("S%")).alias("bad_id_rows"))
+    )
+    assert_same_rows(result, expected.collect(), ["day", "rows", "bad_id_rows"])
