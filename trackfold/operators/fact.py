@@ -18,7 +18,12 @@ from trackfold.functions import rules as R
 from trackfold.functions.columns import array_length, element_or_null, memoized, typed_null
 from trackfold.functions.rules import DEFAULT_RULES, RuleSet
 from trackfold.operators import enrich
-from trackfold.operators.milestones import milestone_rollup, standard_milestones
+from trackfold.operators.milestones import (
+    first_hub_receipt_any_case,
+    milestone_rollup,
+    outscan_milestones,
+    standard_milestones,
+)
 
 FACT_COLUMNS: list[tuple[str, str]] = [
     ("shipment_id", "string"),
@@ -204,8 +209,6 @@ def shipment_fact(snapshot: DataFrame, journal: DataFrame, geo: DataFrame, facil
     defaults to ``snapshot`` and differs only when the fact is built for a
     subset of shipments, whose links may come from any shipment.
     """
-    from trackfold.operators.milestones import first_hub_receipt_any_case, outscan_milestones
-
     specs = standard_milestones(rules)
     if options.any_case_first_receipt:
         specs = [first_hub_receipt_any_case() if m.name == "first_mh_tc_receive_time" else m for m in specs]

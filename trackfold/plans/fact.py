@@ -1,4 +1,4 @@
-"""Fact rebuild and event-feed write jobs: the two jobs that produce tables."""
+"""Fact jobs (full rebuild, all dormant variants, origin-facility fallback) and the day-partitioned event write."""
 
 from __future__ import annotations
 
