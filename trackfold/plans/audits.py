@@ -197,7 +197,7 @@ def journal_without_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def shipments_without_history(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot shipments with no journal rows, which the fact's inner join drops."""
     t = Tables(spark, folder)
-    ids = t.shipment_journal.select(F.col("entityid").alias("_key"))
+    ids = t.shipment_journal.select(F.col("entityid").alias("_key")).distinct()
     return (
         t.shipment_snapshot.join(ids, F.col("entityid") == F.col("_key"), "left_anti")
         .select(
@@ -326,7 +326,7 @@ def scope_loss_audit(spark: SparkSession, folder: str) -> DataFrame:
     from trackfold.plans.enrichment import _facility_rows
 
     t = Tables(spark, folder)
-    history = t.shipment_journal.select(F.col("entityid").alias("_h"))
+    history = t.shipment_journal.select(F.col("entityid").alias("_h")).distinct()
     rows = _facility_rows(t).join(history, F.col("entityid") == F.col("_h"), "left_semi")
     reason = (
         F.when(F.col("origin_serviceability") == "Large", "large_origin")

@@ -236,9 +236,10 @@ def volumetric_by_tracking_id(spark: SparkSession, folder: str) -> DataFrame:
     s = t.shipment_snapshot.select(
         F.col("entityid").alias("shipment_id"), d("vendor_tracking_id").alias("vendor_tracking_id")
     )
-    return s.join(v, F.col("vendor_tracking_id") == F.col("_v_tid"), "left").select(
-        "shipment_id", "vendor_tracking_id", "volumetric_weight"
-    )
+    tid = F.col("vendor_tracking_id")
+    return enrich.left_join_matchable(
+        s, v, tid, "_v_tid", enrich.matchable_tracking_id(tid), F.col("shipment_id")
+    ).select("shipment_id", "vendor_tracking_id", "volumetric_weight")
 
 
 def seller_type(spark: SparkSession, folder: str) -> DataFrame:
