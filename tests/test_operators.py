@@ -106,3 +106,25 @@ def test_declared_schema_is_enforced(spark):
     spark.createDataFrame([("E1",)], "eventid string").write.parquet(missing)
     with pytest.raises(SchemaMismatch, match="missing"):
         read_declared(spark, missing, "event_minor")
+
+
+def test_dwell_uses_first_outscan_at_or_after_first_receipt(spark, tmp_path):
+    from trackfold.plans.reports import hub_dwell_times
+
+    hub = {"id": 9, "type": "MOTHER_HUB"}
+    rows = [
+        B.journal("S1", "2026-02-01 10:05:00", "sent", current_address=hub),      # before arrival, same hour
+        B.journal("S1", "2026-02-01 10:20:00", "Received", current_address=hub),  # arrival
+        B.journal("S1", "2026-02-01 10:50:00", "sent", current_address=hub),      # departure, same hour
+        B.journal("S1", "2026-02-01 12:00:00", "sent", current_address=hub),
+        B.journal("S2", "2026-02-01 10:30:00", "received", current_address=hub),
+        B.journal("S2", "2026-02-01 09:00:00", "sent", current_address=hub),      # earlier hour: ignored
+        B.journal("S2", "2026-02-01 13:30:00", "SENT", current_address=hub),      # departure, later hour
+        B.journal("S3", "2026-02-01 10:30:00", "received", current_address=hub),  # no departure: no visit
+    ]
+    folder = str(tmp_path)
+    B.table(spark, "shipment_journal", rows).write.parquet(os.path.join(folder, "shipment_journal.parquet"))
+    r = hub_dwell_times(spark, folder).collect()
+    assert len(r) == 1 and r[0].hub_id == 9 and r[0].visits == 2
+    assert abs(r[0].max_dwell_hours - 3.0) < 1e-9
+    assert abs(r[0].avg_dwell_hours - (0.5 + 3.0) / 2) < 1e-9

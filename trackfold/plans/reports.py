@@ -320,9 +320,15 @@ def approx_distinct_shipments_per_hub_day(spark: SparkSession, folder: str, lg_c
 def hub_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
     """Per hub: visits and mean/max hours from first receipt to the next outscan there.
 
-    Arrivals are one row per (shipment, hub); outscans join them on that key.
-    A looping shipment gives one hot key on the outscan side, which adaptive
-    execution splits across tasks (skew join) since the arrival side is unique.
+    The departure of a visit is the first outscan at or after the first
+    receipt.  A shipment looping through one hub would make (shipment, hub) a
+    hot key if raw outscans were joined to arrivals, so the outscans are first
+    collapsed to one row per (shipment, hub, hour) with their earliest time.
+    The departure is the earlier of (a) the first outscan at or after the
+    arrival within the arrival's own hour, from a join on (shipment, hub,
+    hour) that only meets that one hour's rows, and (b) the earliest outscan
+    of any later hour.  No join group grows beyond one hour of one shipment's
+    scans at one hub, and the result is exact.
     """
     j = Tables(spark, folder).shipment_journal
     hub = F.col("data.current_address.id")
@@ -331,22 +337,34 @@ def hub_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
         j.where(hub.isNotNull() & folded.isin(list(RECEIVED)))
         .groupBy(F.col("entityid").alias("_e"), hub.alias("_hub"))
         .agg(F.min("updatedat").alias("arrival"))
+        .withColumn("_arrival_hour", F.date_trunc("hour", F.col("arrival")))
     )
     outscans = j.where(hub.isNotNull() & (folded == "sent")).select(
-        "entityid", hub.alias("hub_id"), F.col("updatedat").alias("ts")
+        "entityid", hub.alias("hub_id"), F.col("updatedat").alias("ts"),
+        F.date_trunc("hour", F.col("updatedat")).alias("_hour"),
     )
+    same_key = (
+        (F.col("entityid") == F.col("_e")) & (F.col("hub_id") == F.col("_hub"))
+        & (F.col("_hour") == F.col("_arrival_hour"))
+    )
+    same_hour = (
+        outscans.join(arrivals, same_key & (F.col("ts") >= F.col("arrival")), "inner")
+        .select("entityid", "hub_id", "ts")
+    )
+    hourly = outscans.groupBy("entityid", "hub_id", "_hour").agg(F.min("ts").alias("ts"))
+    later_key = (
+        (F.col("entityid") == F.col("_e")) & (F.col("hub_id") == F.col("_hub"))
+        & (F.col("_hour") > F.col("_arrival_hour"))
+    )
+    later_hours = hourly.join(arrivals, later_key, "inner").select("entityid", "hub_id", "ts")
     departures = (
-        outscans.join(
-            arrivals,
-            (F.col("entityid") == F.col("_e")) & (F.col("hub_id") == F.col("_hub"))
-            & (F.col("ts") >= F.col("arrival")),
-            "inner",
-        )
-        .groupBy("entityid", "hub_id")
-        .agg(F.min("arrival").alias("arrival"), F.min("ts").alias("departure"))
+        same_hour.unionByName(later_hours)
+        .groupBy(F.col("entityid").alias("_e"), F.col("hub_id").alias("_hub"))
+        .agg(F.min("ts").alias("departure"))
     )
+    visits = arrivals.join(departures, ["_e", "_hub"], "inner")
     dwell = hours_between(F.col("departure"), F.col("arrival"))
-    return departures.groupBy("hub_id").agg(
+    return visits.groupBy(F.col("_hub").alias("hub_id")).agg(
         F.count(F.lit(1)).alias("visits"), F.avg(dwell).alias("avg_dwell_hours"),
         F.max(dwell).alias("max_dwell_hours"),
     )
