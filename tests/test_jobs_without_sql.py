@@ -133,3 +133,24 @@ def test_rto_model_ranks_held_out_returns(spark):
     auc = BinaryClassificationEvaluator(rawPredictionCol="rto_probability", labelCol="label").evaluate(
         held.withColumn("label", F.col("label").cast("double")))
     assert auc >= 0.65
+
+
+def test_day_based_jobs_do_not_depend_on_the_session_time_zone(spark, sf001):
+    import datetime as dt
+
+    def collected(job):
+        def norm(v):
+            if isinstance(v, dt.datetime):
+                return v.timestamp()
+            return round(v, 6) if isinstance(v, float) else v
+        return sorted(tuple(norm(x) for x in r) for r in job(spark, sf001).collect())
+
+    jobs = [reports.hub_daily_receipts, reports.daily_pending_backlog, audits.event_late_arrival_audit,
+            reports.hub_dwell_times]
+    utc = [collected(j) for j in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "America/St_Johns")
+    try:
+        other = [collected(j) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == other
