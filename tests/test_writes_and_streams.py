@@ -153,3 +153,24 @@ def test_replayed_batch_after_a_crash_is_not_counted_twice(spark, sf001, monkeyp
         .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("eventid").like("S%")).alias("bad_id_rows"))
     )
     assert_same_rows(result, expected.collect(), ["day", "rows", "bad_id_rows"])
+
+
+def test_catalog_overwrite_checks_column_order(spark, sf001):
+    from trackfold.plans.fact import build_fact
+    from trackfold.operators.fact import FACT_COLUMN_NAMES
+    from trackfold.sources.sinks import ColumnOrderMismatch, overwrite_catalog_table
+
+    fact_rows = build_fact(Tables(spark, sf001))
+    location = tempfile.mkdtemp(prefix="trackfold-catalog-")
+    spark.sql("DROP TABLE IF EXISTS trackfold_fact_test")
+    fact_rows.limit(0).write.option("path", os.path.join(location, "fact")).saveAsTable("trackfold_fact_test")
+    try:
+        overwrite_catalog_table(fact_rows, "trackfold_fact_test", FACT_COLUMN_NAMES)
+        overwrite_catalog_table(fact_rows, "trackfold_fact_test", FACT_COLUMN_NAMES)
+        stored = spark.table("trackfold_fact_test")
+        assert stored.exceptAll(fact_rows).isEmpty() and fact_rows.exceptAll(stored).isEmpty()
+        swapped = FACT_COLUMN_NAMES[1:2] + FACT_COLUMN_NAMES[:1] + FACT_COLUMN_NAMES[2:]
+        with pytest.raises(ColumnOrderMismatch):
+            overwrite_catalog_table(fact_rows, "trackfold_fact_test", swapped)
+    finally:
+        spark.sql("DROP TABLE IF EXISTS trackfold_fact_test")

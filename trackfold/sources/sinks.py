@@ -108,3 +108,21 @@ def _delete(spark: SparkSession, path: str) -> None:
 def read_keyed(spark: SparkSession, target: str) -> DataFrame:
     """Read a table written by ``upsert_by_key`` without its bucket column."""
     return spark.read.parquet(target).drop(BUCKET_COLUMN)
+
+
+class ColumnOrderMismatch(ValueError):
+    """A catalog table's columns differ from the columns about to be written by position."""
+
+
+def overwrite_catalog_table(df: DataFrame, table: str, columns: Sequence[str]) -> None:
+    """Replace every row of catalog table ``table``, binding ``df``'s columns by position.
+
+    ``insertInto`` ignores column names, so the target's column order is
+    checked against ``columns`` first; a mismatch raises instead of writing
+    values into the wrong columns.
+    """
+    target_columns = df.sparkSession.table(table).columns
+    data_columns = [c for c in target_columns if c in columns]
+    if data_columns != list(columns) or len(target_columns) != len(columns):
+        raise ColumnOrderMismatch(f"{table} has columns {target_columns}, expected {list(columns)}")
+    df.select(*columns).write.insertInto(table, overwrite=True)
