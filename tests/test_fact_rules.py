@@ -24,7 +24,7 @@ def one_row(df):
     return rows[0]
 
 
-def test_fact_has_contract_columns_in_order(spark):
+def test_fact_has_its_published_columns_in_order(spark):
     fact = build(spark, [B.snapshot("S1")], [B.journal("S1", "2026-01-21 00:00:00", "received")])
     assert fact.columns == FACT_COLUMN_NAMES
     assert len(FACT_COLUMN_NAMES) == 100

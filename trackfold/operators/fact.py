@@ -203,7 +203,7 @@ def shipment_fact(snapshot: DataFrame, journal: DataFrame, geo: DataFrame, facil
                   volumetric: DataFrame, requests: DataFrame, notes: DataFrame,
                   rules: RuleSet = DEFAULT_RULES, options: FactOptions = FactOptions(),
                   link_source: DataFrame | None = None) -> DataFrame:
-    """Build the 100-column shipment fact, in contract order.
+    """Build the 100-column shipment fact, columns in their published order.
 
     ``link_source`` is the snapshot that return links are read from; it
     defaults to ``snapshot`` and differs only when the fact is built for a
@@ -295,7 +295,7 @@ def _notes_per_shipment(snapshot: DataFrame, notes: DataFrame, rules: RuleSet) -
 
 
 def fact_projection(rules: RuleSet = DEFAULT_RULES, options: FactOptions = FactOptions()) -> list[Column]:
-    """The final select: every fact column from the enriched row, in contract order."""
+    """The final select: every fact column from the enriched row, in published order."""
     return memoized(("fact_projection", rules, options), lambda: _fact_projection(rules, options))
 
 
