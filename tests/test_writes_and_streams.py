@@ -174,3 +174,17 @@ def test_catalog_overwrite_checks_column_order(spark, sf001):
             overwrite_catalog_table(fact_rows, "trackfold_fact_test", swapped)
     finally:
         spark.sql("DROP TABLE IF EXISTS trackfold_fact_test")
+
+
+def test_command_line_runner_writes_a_job_result(spark, sf001, tmp_path):
+    from trackfold.__main__ import main
+    from trackfold.plans.milestones import delivery_milestones
+
+    out = str(tmp_path / "delivery")
+    main(["plans.milestones.delivery_milestones", sf001, out])
+    written = spark.read.parquet(out)
+    expected = delivery_milestones(spark, sf001)
+    assert written.columns == expected.columns
+    assert written.exceptAll(expected).isEmpty() and expected.exceptAll(written).isEmpty()
+    with pytest.raises(SystemExit):
+        main(["delivery_milestones", sf001, out])
