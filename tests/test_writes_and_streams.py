@@ -96,13 +96,20 @@ def test_incremental_refresh_ends_in_the_full_rebuild_state(spark, sf001):
     full = build_fact(Tables(spark, sf001))
     assert first.exceptAll(full).isEmpty() and full.exceptAll(first).isEmpty()
 
-    # a later copy of the inputs: journal rows lost and added, a note edited, a facility re-rated
+    # a later copy of the inputs: shipments deleted, journal rows lost and added, a note edited,
+    # a facility re-rated and some geography edited
     t = Tables(spark, sf001)
     changed = tempfile.mkdtemp(prefix="trackfold-changed-")
     journal = t.shipment_journal
     late = journal.where(F.col("data.status") == "received").limit(40).withColumn(
         "updatedat", F.col("updatedat") + F.expr("INTERVAL 2 DAYS"))
+    geo = t.geo
+    edited_geo = geo.withColumn("data", F.when(
+        F.col("data.pincode").endswith("1"),
+        F.col("data").withField("zone", F.lit("Z_EDITED"))).otherwise(F.col("data")))
     tables = {
+        "shipment_snapshot": t.shipment_snapshot.where(~F.col("entityid").endswith("3")),
+        "geo": edited_geo,
         "shipment_journal": journal.where(~F.col("entityid").endswith("7")).unionByName(late),
         "shipment_notes": t.shipment_notes.withColumn(
             "cs_notes", F.when(F.col("note_id").endswith("1"), F.lit("edited")).otherwise(F.col("cs_notes"))),
