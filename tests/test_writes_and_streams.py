@@ -195,3 +195,15 @@ def test_command_line_runner_writes_a_job_result(spark, sf001, tmp_path):
     assert written.exceptAll(expected).isEmpty() and expected.exceptAll(written).isEmpty()
     with pytest.raises(SystemExit):
         main(["delivery_milestones", sf001, out])
+
+
+def test_a_changed_fact_definition_recomputes_every_shipment(spark, sf001, monkeypatch):
+    import trackfold.plans.incremental as inc
+    from trackfold.sources.tables import Tables as T
+
+    t = T(spark, sf001)
+    before = {r.shipment_id: r.fingerprint for r in inc.shipment_fingerprints(t).collect()}
+    monkeypatch.setattr(inc, "definition_digest", lambda: "another definition")
+    after = {r.shipment_id: r.fingerprint for r in inc.shipment_fingerprints(t).collect()}
+    assert before.keys() == after.keys()
+    assert all(before[k] != after[k] for k in before)

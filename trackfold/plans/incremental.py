@@ -2,7 +2,8 @@
 
 Each shipment gets a fingerprint of every input row that can change its fact
 rows: its snapshot row and journal rows, its weights, requests and links, the
-notes of its tracking id, and the lookup rows of its pincodes and facilities.
+notes of its tracking id, and the lookup rows of its pincodes and facilities,
+together with a digest of the code that defines the fact.
 A refresh recomputes the fact only for shipments whose fingerprint changed
 (or appeared, or vanished) and replaces exactly their rows in a table
 partitioned by a hash bucket of the shipment id, rewriting only the touched
@@ -17,6 +18,8 @@ always ends in the state a full rebuild gives.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +32,22 @@ from trackfold.sources.sinks import _path_exists, read_keyed, replace_keys
 from trackfold.sources.tables import Tables
 
 
+def definition_digest() -> str:
+    """Digest of the source of every module that defines the fact's rows.
+
+    It is part of each fingerprint, so changing how the fact is computed
+    recomputes every shipment on the next refresh instead of keeping rows
+    built by the old definition.
+    """
+    from trackfold.functions import columns, rules
+    from trackfold.operators import enrich, fact, milestones
+
+    h = hashlib.sha256()
+    for module in (columns, rules, enrich, fact, milestones):
+        h.update(inspect.getsource(module).encode())
+    return h.hexdigest()
+
+
 def _row_hash(*cols: str | Column) -> Column:
     return F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in cols]).cast("decimal(38,0)")
 
@@ -85,7 +104,8 @@ def shipment_fingerprints(t: Tables) -> DataFrame:
         .join(hubs, F.col("_sf") == F.col("_hubs_key"), "left")
         .join(h2, F.col("_df") == F.col("_hubs_key2"), "left")
     )
-    parts = F.struct("_self", "journal", "weights", "requests", "links", "notes", "geo", "geo2", "hubs", "hubs2")
+    parts = F.struct(F.lit(definition_digest()).alias("_definition"), "_self", "journal", "weights", "requests",
+                     "links", "notes", "geo", "geo2", "hubs", "hubs2")
     return joined.select("shipment_id", F.xxhash64(parts).alias("fingerprint"))
 
 
