@@ -26,8 +26,9 @@ from pyspark.sql import functions as F
 from trackfold.functions.columns import element_or_null
 from trackfold.functions.rules import DEFAULT_RULES, RuleSet, priority_tier, service_options
 
-# Lookups below this many rows are broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Lookups with at most this many rows are broadcast to every executor.  A lookup row here is a
+# handful of short strings (about 200 bytes), so the bound keeps a broadcast near 100 MB or less.
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def is_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
