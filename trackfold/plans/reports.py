@@ -11,6 +11,7 @@ from trackfold.functions.rules import DEFAULT_RULES
 from trackfold.operators import enrich
 from trackfold.operators.milestones import RECEIVED, milestone_rollup, select_milestones
 from trackfold.plans.enrichment import _geo_args, _geo_rows, _facility_rows, _snapshot_with_groups
+from trackfold.session import shared_folder
 from trackfold.sources.tables import Tables
 
 
@@ -321,50 +322,66 @@ def hub_dwell_times(spark: SparkSession, folder: str) -> DataFrame:
     """Per hub: visits and mean/max hours from first receipt to the next outscan there.
 
     The departure of a visit is the first outscan at or after the first
-    receipt.  A shipment looping through one hub would make (shipment, hub) a
-    hot key if raw outscans were joined to arrivals, so the outscans are first
-    collapsed to one row per (shipment, hub, hour) with their earliest time.
-    The departure is the earlier of (a) the first outscan at or after the
-    arrival within the arrival's own hour, from a join on (shipment, hub,
-    hour) that only meets that one hour's rows, and (b) the earliest outscan
-    of any later hour.  No join group grows beyond one hour of one shipment's
-    scans at one hub, and the result is exact.
+    receipt.  Joining raw outscans to arrivals would make (shipment, hub) a
+    hot key for a shipment looping through one hub, so the journal is first
+    aggregated per (shipment, hub, hour) into the hour's earliest receipt and
+    earliest outscan.  The arrival is the earliest receipt hour's receipt; the
+    departure is the earliest outscan of a later hour, or of the arrival's own
+    hour when that outscan is not before the arrival.  Only when an earlier
+    outscan in the arrival's own hour hides later ones are that hour's raw
+    outscans read again, joined on (shipment, hub, hour).  No group grows
+    beyond one hour of one shipment's scans at one hub, and the result is exact.
+    The hourly rows are checkpointed once, so the journal is scanned twice.
     """
     j = Tables(spark, folder).shipment_journal
     hub = F.col("data.current_address.id")
     folded = F.lower(F.col("data.status"))
+    receipt, outscan = folded.isin(list(RECEIVED)), folded == "sent"
+    scans = j.where(hub.isNotNull() & (receipt | outscan)).select(
+        F.col("entityid").alias("_e"), hub.alias("_hub"), F.col("updatedat").alias("ts"),
+        F.date_trunc("hour", F.col("updatedat")).alias("_hour"),
+        receipt.alias("_receipt"), outscan.alias("_outscan"),
+    )
+    # One row per (shipment, hub, hour); it feeds several branches, so it is
+    # checkpointed to the shared folder once instead of re-reading the journal.
+    shared_folder(spark)
+    hourly = scans.groupBy("_e", "_hub", "_hour").agg(
+        F.min(F.when(F.col("_receipt"), F.col("ts"))).alias("_first_receipt"),
+        F.min(F.when(F.col("_outscan"), F.col("ts"))).alias("_first_outscan"),
+    ).checkpoint()
     arrivals = (
-        j.where(hub.isNotNull() & folded.isin(list(RECEIVED)))
-        .groupBy(F.col("entityid").alias("_e"), hub.alias("_hub"))
-        .agg(F.min("updatedat").alias("arrival"))
+        hourly.where(F.col("_first_receipt").isNotNull())
+        .groupBy("_e", "_hub")
+        .agg(F.min("_first_receipt").alias("arrival"))
         .withColumn("_arrival_hour", F.date_trunc("hour", F.col("arrival")))
     )
-    outscans = j.where(hub.isNotNull() & (folded == "sent")).select(
-        "entityid", hub.alias("hub_id"), F.col("updatedat").alias("ts"),
-        F.date_trunc("hour", F.col("updatedat")).alias("_hour"),
-    )
-    same_key = (
-        (F.col("entityid") == F.col("_e")) & (F.col("hub_id") == F.col("_hub"))
-        & (F.col("_hour") == F.col("_arrival_hour"))
-    )
-    same_hour = (
-        outscans.join(arrivals, same_key & (F.col("ts") >= F.col("arrival")), "inner")
-        .select("entityid", "hub_id", "ts")
-    )
-    hourly = outscans.groupBy("entityid", "hub_id", "_hour").agg(F.min("ts").alias("ts"))
-    later_key = (
-        (F.col("entityid") == F.col("_e")) & (F.col("hub_id") == F.col("_hub"))
-        & (F.col("_hour") > F.col("_arrival_hour"))
-    )
-    later_hours = hourly.join(arrivals, later_key, "inner").select("entityid", "hub_id", "ts")
-    departures = (
-        same_hour.unionByName(later_hours)
-        .groupBy(F.col("entityid").alias("_e"), F.col("hub_id").alias("_hub"))
-        .agg(F.min("ts").alias("departure"))
-    )
-    visits = arrivals.join(departures, ["_e", "_hub"], "inner")
+    hours = hourly.join(arrivals, ["_e", "_hub"], "inner").where(F.col("_hour") >= F.col("_arrival_hour"))
+    in_arrival_hour = F.col("_hour") == F.col("_arrival_hour")
+    candidate = F.when(
+        ~in_arrival_hour | (F.col("_first_outscan") >= F.col("arrival")), F.col("_first_outscan")
+    )
+    hidden = in_arrival_hour & (F.col("_first_outscan") < F.col("arrival"))
+    summary = hours.groupBy("_e", "_hub").agg(
+        F.min("arrival").alias("arrival"),
+        F.min(candidate).alias("_departure"),
+        F.max(F.when(hidden, F.col("_hour"))).alias("_hidden_hour"),
+    )
+    # outscans of the arrival's own hour that an earlier outscan in that hour hid
+    rescans = (
+        scans.where(F.col("_outscan"))
+        .join(summary.where(F.col("_hidden_hour").isNotNull()).select(
+            "_e", "_hub", F.col("_hidden_hour").alias("_hour"), F.col("arrival").alias("_arr")),
+            ["_e", "_hub", "_hour"], "inner")
+        .where(F.col("ts") >= F.col("_arr"))
+        .groupBy("_e", "_hub")
+        .agg(F.min("ts").alias("_rescan"))
+    )
+    visits = summary.join(rescans, ["_e", "_hub"], "left").select(
+        F.col("_hub").alias("hub_id"), "arrival",
+        F.least(F.col("_departure"), F.col("_rescan")).alias("departure"),
+    ).where(F.col("departure").isNotNull())
     dwell = hours_between(F.col("departure"), F.col("arrival"))
-    return visits.groupBy(F.col("_hub").alias("hub_id")).agg(
+    return visits.groupBy("hub_id").agg(
         F.count(F.lit(1)).alias("visits"), F.avg(dwell).alias("avg_dwell_hours"),
         F.max(dwell).alias("max_dwell_hours"),
     )
