@@ -53,42 +53,33 @@ def _normalise(edges: DataFrame) -> DataFrame:
     )
 
 
-def _differs(old: DataFrame, new: DataFrame) -> bool:
-    """True when two distinct edge sets differ, decided by one full outer join."""
-    o = old.select("a", "b", F.lit(True).alias("_old"))
-    n = new.select("a", "b", F.lit(True).alias("_new"))
-    return not o.join(n, ["a", "b"], "full_outer").where(F.col("_old").isNull() | F.col("_new").isNull()).isEmpty()
+def _is_stars(edges: DataFrame) -> bool:
+    """True when every child has one parent and no parent is itself a child, decided by one ``groupBy``."""
+    roles = edges.select(F.col("a").alias("_n"), F.lit(1).alias("_child"), F.lit(0).alias("_parent")).unionByName(
+        edges.select(F.col("b").alias("_n"), F.lit(0).alias("_child"), F.lit(1).alias("_parent"))
+    )
+    per_node = roles.groupBy("_n").agg(F.sum("_child").alias("_child"), F.max("_parent").alias("_parent"))
+    return per_node.where((F.col("_child") > 1) | ((F.col("_child") > 0) & (F.col("_parent") > 0))).isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame | None, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node id of its component, and count the component.
 
     ``nodes`` has one column ``node``; ``edges`` has columns ``a`` and ``b``
-    (endpoints must also appear in ``nodes`` or are added).  Returns
-    ``node, component_id, component_size``.
+    (endpoints that ``nodes`` lacks are added; without ``nodes`` only endpoints
+    are labelled).  Returns ``node, component_id, component_size``.
     """
-    shared_folder(nodes.sparkSession)
+    shared_folder(edges.sparkSession)
     current = _normalise(edges).checkpoint()
-    for _ in range(max_rounds):
-        nxt = _normalise(_small_star(_large_star(current))).checkpoint()
-        changed = _differs(current, nxt)
-        current = nxt
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-
-    # Converged edges form stars around each component's smallest node.
-    adj = _both_directions(current)
-    label = adj.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("node")).alias("_label"))
-    all_nodes = (
-        nodes.select("node")
-        .unionByName(_both_directions(_normalise(edges)).select(F.col("a").alias("node")))
-        .where(F.col("node").isNotNull())
-        .distinct()
-    )
-    labelled = all_nodes.join(label, "node", "left").select(
-        "node", F.coalesce(F.col("_label"), F.col("node")).alias("component_id")
+    while not _is_stars(current):
+        current = _normalise(_small_star(_large_star(current))).checkpoint()
+
+    # Converged edges are stars around each component's smallest node.
+    labelled = current.select(F.col("a").alias("node"), F.col("b").alias("component_id")).unionByName(
+        current.select(F.col("b").alias("node"), F.col("b").alias("component_id")).distinct()
     )
+    if nodes is not None:
+        alone = nodes.where(F.col("node").isNotNull()).select("node").distinct().join(labelled, "node", "left_anti")
+        labelled = labelled.unionByName(alone.select("node", F.col("node").alias("component_id")))
     sizes = labelled.groupBy(F.col("component_id").alias("_c")).agg(F.count(F.lit(1)).alias("component_size"))
     return labelled.join(sizes, F.col("component_id") == F.col("_c"), "inner").drop("_c")
