@@ -70,6 +70,11 @@ class _Powers:
 _POWERS = _Powers()
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the hash base, and at least as many of its inverse."""
+    return _POWERS.get(n)
+
+
 def text_arrays(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and the offsets of its texts; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
