@@ -27,7 +27,7 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 #: Endings that split off with their apostrophe: 's 't 'm 'd 're 've 'll.
 SHORT_ENDINGS, LONG_ENDINGS = b"stmd", (b"re", b"ve", b"ll")
 #: Encoded words that a task remembers; it starts anew beyond this number.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -284,8 +284,8 @@ def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
                 lists = part.column(1)
                 lengths = np.array(lists.value_lengths().fill_null(0), dtype=np.int64)
                 first = np.concatenate([[0], np.cumsum(lengths)])

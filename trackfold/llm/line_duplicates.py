@@ -13,6 +13,7 @@ earliest line only, because all its lines are within one edit of each other.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -62,7 +63,8 @@ def part_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return np.stack(keys, axis=1).view(np.int64)
 
 
-def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _line_rows(batches: Iterator[pa.RecordBatch], parts: bool = False) -> Iterator[pa.RecordBatch]:
+    """``_id, _line, _hash`` of every long line, or with ``parts`` its ``_hash, _part`` keys."""
     for batch in batches:
         data, offsets = text_arrays(batch.column(1))
         for i, j in pieces(offsets):
@@ -72,17 +74,13 @@ def _line_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             number = np.arange(len(starts)) - first[text - i]
             long = ends - starts >= SHORTEST
             starts, ends, text, number = starts[long], ends[long], text[long], number[long]
-            keys = part_keys(part, starts, ends)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(len(keys) + 1, dtype=np.int32) * 8), pa.array(keys.reshape(-1)))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(text)),
-                    pa.array(number),
-                    pa.array(range_hashes(part, starts, ends, EXACT).view(np.int64)),
-                    lists,
-                ],
-                names=["_id", "_line", "_hash", "_parts"],
-            )
+            own = range_hashes(part, starts, ends, EXACT).view(np.int64)
+            if parts:
+                keys = part_keys(part, starts, ends)
+                columns = {"_hash": np.repeat(own, keys.shape[1]), "_part": keys.reshape(-1)}
+            else:
+                columns = {"_id": batch.column(0).take(pa.array(text)), "_line": number, "_hash": own}
+            yield pa.RecordBatch.from_pydict(columns)
 
 
 def _deletions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,41 +120,61 @@ def _without(part: np.ndarray, bounds: np.ndarray, line: np.ndarray, lead: np.nd
     return mix(head + tail + (end - start - (after - lead)).astype(np.uint64) * GOLDEN)
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Write rows to the shared folder and read them back: the plan is cut, and joins know how large they are."""
+    path = f"{shared_folder(rows.sparkSession)}/trackfold/lines/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _in_company(rows: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` belongs to more than one line."""
+    ends = rows.groupBy(key).agg(F.min("_hash").alias("_a"), F.max("_hash").alias("_b"))
+    return rows.join(_stored(ends.where("_a < _b").select(key)), key, "left_semi")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines of ``doc_id, text`` to drop: ``_id, _line``, lines counted from 0.
 
     A line goes if an earlier one, by id and place, equals it or is one edit away.
     """
-    shared_folder(docs.sparkSession)
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("_id"), F.col("text").alias("_text"))
-    lines = texts.mapInArrow(_line_rows, "_id long, _line long, _hash long, _parts array<long>").checkpoint()
+    lines = _stored(texts.mapInArrow(_line_rows, "_id long, _line long, _hash long"))
     place = F.struct("_id", "_line")
-    distinct = lines.groupBy("_hash").agg(F.min(place).alias("_first"), F.count(F.lit(1)).alias("_copies"), F.min("_parts").alias("_parts")).checkpoint()
+    firsts = lines.groupBy("_hash").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
 
-    parts = distinct.select("_hash", F.explode(F.array_distinct("_parts")).alias("_part"))
-    shared = parts.groupBy("_part").agg(F.min("_hash").alias("_a"), F.max("_hash").alias("_b")).where("_a < _b").select("_part")
-    suspects = distinct.join(parts.join(shared, "_part", "left_semi").select("_hash").distinct(), "_hash", "left_semi")
-    wanted = suspects.select("_hash", F.col("_first._id").alias("_id"), F.col("_first._line").alias("_line"))
-    per_text = wanted.groupBy("_id").agg(F.collect_list(F.struct("_line", "_hash")).alias("_wanted"))
-    split = texts.join(per_text, "_id").select(F.split("_text", "\n").alias("_all"), F.explode("_wanted").alias("_w"))
-    strings = split.select(F.col("_w._hash").alias("_hash"), F.get("_all", F.col("_w._line").cast("int")).alias("_string"))
-    strings = strings.dropDuplicates(["_hash"]).join(wanted.select("_hash", F.struct("_id", "_line").alias("_place")), "_hash").checkpoint()
+    parts = texts.mapInArrow(lambda batches: _line_rows(batches, parts=True), "_hash long, _part long")
+    suspects = _stored(_in_company(parts, "_part").select("_hash").distinct())
+    wanted = _stored(
+        firsts.join(suspects, "_hash").select("_hash", F.col("_first._id").alias("_id"), F.col("_first._line").alias("_line"))
+    )
+    per_text = _stored(wanted.groupBy("_id").agg(F.collect_list(F.struct("_line", "_hash")).alias("_wanted")))
+    split = texts.join(per_text, "_id").select(
+        F.split("_text", "\n").alias("_all"), "_id", F.explode("_wanted").alias("_w")
+    )
+    strings = _stored(
+        split.select("_w._hash", F.get("_all", F.col("_w._line").cast("int")).alias("_string"), F.struct("_id", "_w._line").alias("_place"))
+        .dropDuplicates(["_hash"])
+    )
 
     variants = strings.select("_hash", "_string").mapInArrow(_deletions, "_hash long, _key long, _whole boolean")
-    variants = variants.join(strings.select("_hash", "_place"), "_hash")
+    met = _in_company(variants, "_key").join(strings.select("_hash", "_place"), "_hash")
     # Of each bucket, the earliest line of all and the earliest of those that are the key itself.
-    buckets = variants.groupBy("_key").agg(
-        F.min("_place").alias("_earliest"), F.min(F.when(F.col("_whole"), F.col("_place"))).alias("_exact"), F.max("_place").alias("_latest")
-    ).where("_earliest < _latest")
-    met = variants.join(buckets, "_key").select("_hash", "_place", F.explode(F.array("_earliest", "_exact")).alias("_other"))
-    pairs = met.where("_other < _place").select("_hash", "_other").distinct()
+    buckets = met.groupBy("_key").agg(
+        F.min("_place").alias("_earliest"), F.min(F.when(F.col("_whole"), F.col("_place"))).alias("_exact")
+    )
+    pairs = (
+        met.join(buckets, "_key")
+        .select("_hash", "_place", F.explode(F.array("_earliest", "_exact")).alias("_other"))
+        .where("_other < _place").select("_hash", "_other").distinct()
+    )
     other = strings.select(F.col("_place").alias("_other"), F.col("_string").alias("_before"))
-    close = (
+    close = _stored(
         pairs.join(other, "_other").join(strings.select("_hash", "_string"), "_hash")
         .where(F.levenshtein("_string", "_before", 1) >= 0).select("_hash").distinct()
     )
     near = lines.join(close, "_hash", "left_semi").select("_id", "_line")
-    again = lines.join(distinct.where("_copies > 1").select("_hash", "_first"), "_hash").where(place != F.col("_first"))
+    again = lines.join(firsts.where("_first < _last").select("_hash", "_first"), "_hash").where(place != F.col("_first"))
     return near.unionByName(again.select("_id", "_line")).distinct()
 
 
