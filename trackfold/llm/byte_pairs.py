@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 import sys
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 from trackfold.llm.flat_text import EXACT, pieces, range_hashes, spans, text_arrays
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
+#: Unicode's white space.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Endings that split off with their apostrophe: 's 't 'm 'd 're 've 'll.
 SHORT_ENDINGS, LONG_ENDINGS = b"stmd", (b"re", b"ve", b"ll")
 #: Encoded words that a task remembers; it starts anew beyond this number.
@@ -40,11 +43,10 @@ def _byte_characters() -> dict[str, int]:
 
 def character_classes() -> np.ndarray:
     """The class of every Unicode character: letter, number, white space or other."""
-    classes = np.full(sys.maxunicode + 1, OTHER, dtype=np.uint8)
-    text = "".join(chr(c) if not 0xD800 <= c < 0xE000 else "-" for c in range(sys.maxunicode + 1))
-    for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\s+", SPACE)):
-        for run in regex.finditer(pattern, text):
-            classes[run.start() : run.end()] = kind
+    kinds = {"L": LETTER, "N": NUMBER}
+    characters = map(chr, range(sys.maxunicode + 1))
+    classes = np.fromiter((kinds.get(unicodedata.category(c)[0], OTHER) for c in characters), np.uint8, sys.maxunicode + 1)
+    classes[[ord(c) for c in WHITE_SPACE]] = SPACE
     return classes
 
 

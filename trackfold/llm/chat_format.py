@@ -111,14 +111,14 @@ def format_conversations(turns: DataFrame, template: Template = INSTRUCTIONS) ->
 
 def read_conversations(formatted: DataFrame, template: Template = INSTRUCTIONS) -> DataFrame:
     """Read turns back from ``formatted``: adds ``turns``, an array of ``role, text`` with escapes undone."""
-    real = r"(?<!\\)"
+    # Inside a text a backslash stands before every control string, so a mark's blank and control never match there.
     before, between, after = template.other_role
     shapes = [(re.escape(t.open), re.escape(t.close)) for t in template.turns.values()] + [(re.escape(before), re.escape(after))]
-    whole_turn = "(?s)" + "|".join(f"{real}{a}.*?{real}{b}" for a, b in shapes)
+    whole_turn = "(?s)" + "|".join(f"{a}.*?{b}" for a, b in shapes)
 
     def read(turn: Column) -> Column:
         inner = lambda a, b: turn.substr(F.lit(len(a) + 1), F.length(turn) - len(a) - len(b))
-        split = F.split(inner(before, after), f"{real}{re.escape(between)}", 2)
+        split = F.split(inner(before, after), re.escape(between), 2)
         result = F.struct(unescape(split[0], template).alias("role"), unescape(split[1], template).alias("text"))
         for name, t in template.turns.items():
             own = F.struct(F.lit(name).alias("role"), unescape(inner(t.open, t.close), template).alias("text"))
