@@ -7,7 +7,9 @@ import pytest
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
+DATA_ROOT = os.environ.get("TEST_DATA_DIR")
+if not DATA_ROOT:
+    pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
 
 
 def data_dir(sf: str) -> str:

@@ -17,6 +17,10 @@ CASES = {
     "outscan_milestones": (milestones.outscan_milestones, milestones.OUTSCAN_MILESTONES_SQL),
     "first_hub_receipt_any_case": (milestones.first_hub_receipt_any_case, milestones.FIRST_HUB_RECEIPT_ANY_CASE_SQL),
     "shipment_status_timeline": (milestones.shipment_status_timeline, milestones.STATUS_TIMELINE_SQL),
+    "shipment_status_history": (milestones.shipment_status_history, milestones.STATUS_HISTORY_SQL),
+    "volumetric_by_shipment_id": (enrichment.volumetric_by_shipment_id, enrichment.VOLUMETRIC_BY_SHIPMENT_ID_SQL),
+    "hub_transfer_flows": (reports.hub_transfer_flows, reports.HUB_TRANSFER_FLOWS_SQL),
+    "warehouse_handover_gaps": (reports.warehouse_handover_gaps, reports.WAREHOUSE_HANDOVER_GAPS_SQL),
     "current_state_flatten": (enrichment.current_state_flatten, enrichment.CURRENT_STATE_FLATTEN_SQL),
     "distinct_volumetric_pairs": (enrichment.distinct_volumetric_pairs, enrichment.DISTINCT_VOLUMETRIC_PAIRS_SQL),
     "billable_weight": (enrichment.billable_weight, enrichment.BILLABLE_WEIGHT_SQL),

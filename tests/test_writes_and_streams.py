@@ -203,7 +203,7 @@ def test_a_changed_fact_definition_recomputes_every_shipment(spark, sf001, monke
 
     t = T(spark, sf001)
     before = {r.shipment_id: r.fingerprint for r in inc.shipment_fingerprints(t).collect()}
-    monkeypatch.setattr(inc, "definition_digest", lambda: "another definition")
+    monkeypatch.setattr(inc, "DEFINITION_VERSION", inc.DEFINITION_VERSION + 1)
     after = {r.shipment_id: r.fingerprint for r in inc.shipment_fingerprints(t).collect()}
     assert before.keys() == after.keys()
     assert all(before[k] != after[k] for k in before)

@@ -252,12 +252,11 @@ def notes_by_type(notes: Column, note_type: str, slots: int = 3) -> Column:
         return expr
 
     parts = [slot(i) for i in range(slots)]
-    parts = [F.when(p != "", p) for p in parts]
     return F.when(F.size(notes) > 0, F.concat_ws("-", *parts))
 
 
 def origin_facility_fallback(src_id: Column, fallback_hub_type: Column, fallback_facility_id: Column,
-                             fallback_type: str = "FKL_FACILITY") -> Column:
+                             fallback_type: str) -> Column:
     """Source address id unless missing or 0, else a fallback facility of the given hub type."""
     return (
         F.when(src_id.isNotNull() & (src_id != 0), src_id)

@@ -6,12 +6,12 @@ Join strategy, chosen for a large cluster:
   joined on the shipment id one after another.  The first join hash-partitions
   the shipments by id and every later join on the same key reuses that
   partitioning, so only the (smaller) feed side is shuffled each time.
-* The geography and facility lookups are fixed in size.  They are broadcast
-  only after a bounded row count proves they are small (``bounded_broadcast``);
-  beyond the bound the join falls back to a shuffle join.
+* The geography and facility lookups are small and fixed in size.  Spark
+  broadcasts them by their measured bytes and shuffles them if they outgrow
+  its threshold.
 * Notes join on the carrier tracking id, where the unassigned placeholder and
   NULL are hot keys on the shipment side.  Those rows can never match, so
-  their join key is NULL and a second, spread key scatters them over all
+  their join key is their own shipment id, which scatters them over all
   partitions instead of piling them into one task.
 * Return links multiply fact rows.  They are counted per shipment first, joined
   on the now-unique key, and the rows are then repeated locally, so a shipment
@@ -26,27 +26,6 @@ from pyspark.sql import functions as F
 from trackfold.functions.columns import element_or_null
 from trackfold.functions.rules import DEFAULT_RULES, RuleSet, priority_tier, service_options
 
-# Lookups with at most this many rows are broadcast to every executor.  A lookup row here is a
-# handful of short strings (about 200 bytes), so the bound keeps a broadcast near 100 MB or less.
-BROADCAST_ROW_LIMIT = 500_000
-
-
-def is_bounded(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` provably holds at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bounded: bool | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when it provably holds at most ``max_rows`` rows.
-
-    A larger table is returned unmarked and Spark plans a shuffle join for it.
-    ``bounded`` passes in a check already made on the same rows.
-    """
-    if bounded if bounded is not None else is_bounded(df, max_rows):
-        return F.broadcast(df)
-    return df
-
-
 # ---------------------------------------------------------------- weights
 
 
@@ -179,10 +158,9 @@ def geo_lookup(geo: DataFrame, prefix: str, fields=GEO_FIELDS) -> DataFrame:
 
 
 def attach_geo(df: DataFrame, geo: DataFrame, src_pin: str, dst_pin: str, fields=GEO_FIELDS) -> DataFrame:
-    """Left-join both ends of each row to the geography lookup (broadcast when small)."""
-    small = is_bounded(geo.select("data.pincode"))
-    src_geo = bounded_broadcast(geo_lookup(geo, "src", fields), bounded=small)
-    dst_geo = bounded_broadcast(geo_lookup(geo, "dest", fields), bounded=small)
+    """Left-join both ends of each row to the geography lookup."""
+    src_geo = geo_lookup(geo, "src", fields)
+    dst_geo = geo_lookup(geo, "dest", fields)
     return (
         df.join(src_geo, F.col(src_pin) == F.col("_src_geo_pin"), "left")
         .join(dst_geo, F.col(dst_pin) == F.col("_dest_geo_pin"), "left")
@@ -203,9 +181,8 @@ def facility_lookup(facility_hub: DataFrame, prefix: str) -> DataFrame:
 
 def attach_facilities(df: DataFrame, facility_hub: DataFrame, src_id: Column, dst_id: Column) -> DataFrame:
     """Left-join source and destination address ids to the facility mapping."""
-    small = is_bounded(facility_hub.select("facility_id"))
-    src = bounded_broadcast(facility_lookup(facility_hub, "origin"), bounded=small)
-    dst = bounded_broadcast(facility_lookup(facility_hub, "destination"), bounded=small)
+    src = facility_lookup(facility_hub, "origin")
+    dst = facility_lookup(facility_hub, "destination")
     return (
         df.join(src, src_id == F.col("_origin_facility"), "left")
         .join(dst, dst_id == F.col("_destination_facility"), "left")
@@ -231,16 +208,15 @@ def left_join_matchable(df: DataFrame, right: DataFrame, left_key: Column, right
     """Left join on ``left_key == right_key`` where rows failing ``can_match`` never match.
 
     Such rows (a NULL key or a placeholder excluded from the right side) would
-    all hash to one shuffle partition.  The join therefore runs on two keys:
-    the real key (NULL for rows that cannot match) and a spread key that is ''
-    for rows that can match and ``spread`` (e.g. the shipment id) for the
-    rest, so unmatched rows scatter over all partitions instead of one.
+    all hash to one shuffle partition.  The join key is therefore the real key
+    behind the letter ``m`` where a row can match, and ``spread`` (e.g. the
+    shipment id) behind ``u`` where it cannot.
     """
-    salt = F.when(can_match, F.lit("")).otherwise(spread.cast("string"))
-    left = df.withColumns({"_jk": F.when(can_match, left_key), "_js": salt})
-    r = right.withColumn("_rs", F.lit(""))
-    joined = left.join(r, (F.col("_jk") == F.col(right_key)) & (F.col("_js") == F.col("_rs")), "left")
-    return joined.drop("_jk", "_js", "_rs", right_key)
+    matching = F.concat(F.lit("m"), left_key.cast("string"))
+    apart = F.concat(F.lit("u"), F.coalesce(spread.cast("string"), F.lit("")))
+    left = df.withColumn("_join_key", F.when(can_match, matching).otherwise(apart))
+    r = right.withColumn("_match_key", F.concat(F.lit("m"), F.col(right_key).cast("string")))
+    return left.join(r, F.col("_join_key") == F.col("_match_key"), "left").drop("_join_key", "_match_key", right_key)
 
 
 def matchable_tracking_id(tid: Column, rules: RuleSet = DEFAULT_RULES) -> Column:

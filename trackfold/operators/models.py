@@ -12,12 +12,13 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackfold.functions.columns import array_length, element_or_null, join_tags
+from trackfold.session import shared_folder
 
 
 def held_out(shipment_id: Column) -> Column:
@@ -67,46 +68,39 @@ def _pipeline(spec: FeatureSpec, estimator) -> Pipeline:
     numeric = list(spec.numeric)
     imputed = [f"{c}_imp" for c in numeric]
     missing = [f"{c}_missing" for c in numeric]
-    indexed = [f"{c}_idx" for c in spec.categorical]
+    means = [f"{c}_{part}" for c in spec.categorical for part in ("mean", "rows")]
     stages = [
-        Imputer(inputCols=numeric, outputCols=imputed, strategy="median"),
-        StringIndexer(inputCols=list(spec.categorical), outputCols=indexed, handleInvalid="keep",
-                      stringOrderType="frequencyDesc"),
-        VectorAssembler(inputCols=imputed + missing + indexed, outputCol="features", handleInvalid="keep"),
+        Imputer(inputCols=numeric + means, outputCols=imputed + [f"{c}_imp" for c in means], strategy="median"),
+        VectorAssembler(inputCols=imputed + missing + [f"{c}_imp" for c in means], outputCol="features"),
         estimator,
     ]
     return Pipeline(stages=stages)
 
 
-# Categorical features keep at most this many levels; rarer levels share one bucket.
-MAX_LEVELS = 48
+#: Rows that the overall mean counts for in the mean label of a categorical level.
+SMOOTHING = 20.0
 
 
-def frequent_levels(df: DataFrame, spec: FeatureSpec, max_levels: int = MAX_LEVELS) -> dict[str, list[str]]:
-    """The most frequent levels of each categorical feature (a bounded top-k per column)."""
-    levels = {}
-    for c in spec.categorical:
-        top = (
-            df.where(F.col(c).isNotNull()).groupBy(c).count()
-            .orderBy(F.col("count").desc(), F.col(c).asc()).limit(max_levels)
-        )
-        levels[c] = [r[0] for r in top.collect()]
-    return levels
+def level_means(train: DataFrame, spec: FeatureSpec, label: str) -> dict[str, DataFrame]:
+    """Per categorical feature, each level's smoothed mean label and row count; every level is kept."""
+    overall = train.agg(F.avg(label)).first()[0] or 0.0
+    return {
+        c: train.groupBy(F.coalesce(F.col(c), F.lit("<null>")).alias(f"_{c}_level")).agg(
+            ((F.sum(label) + SMOOTHING * overall) / (F.count(label) + SMOOTHING)).alias(f"{c}_mean"),
+            F.count(label).cast("double").alias(f"{c}_rows"),
+        ).checkpoint()
+        for c in spec.categorical
+    }
 
 
-def _with_missing_flags(df: DataFrame, spec: FeatureSpec, levels: dict[str, list[str]]) -> DataFrame:
+def _encoded(df: DataFrame, spec: FeatureSpec, levels: dict[str, DataFrame]) -> DataFrame:
+    """Numbers with flags for missing ones, and categories by the means of their levels."""
     out = df
-    for c in spec.categorical:
-        keep = levels.get(c, [])
-        out = out.withColumn(
-            c,
-            F.when(F.col(c).isNull(), F.lit("<null>"))
-            .when(F.col(c).isin(keep), F.col(c))
-            .otherwise(F.lit("<other>")),
-        )
     for c in spec.numeric:
         out = out.withColumn(c, F.col(c).cast("double"))
         out = out.withColumn(f"{c}_missing", F.when(F.col(c).isNull(), 1.0).otherwise(0.0))
+    for c, means in levels.items():
+        out = out.join(means, F.coalesce(F.col(c), F.lit("<null>")) == F.col(f"_{c}_level"), "left").drop(f"_{c}_level")
     return out
 
 
@@ -114,34 +108,38 @@ def _with_missing_flags(df: DataFrame, spec: FeatureSpec, levels: dict[str, list
 class FittedModel:
     pipeline: PipelineModel
     spec: FeatureSpec
-    levels: dict[str, list[str]]
+    levels: dict[str, DataFrame]
+
+
+def _fit(train: DataFrame, spec: FeatureSpec, label: str, estimator) -> FittedModel:
+    """Store the training rows once, encode them, and fit the pipeline on the stored result."""
+    shared_folder(train.sparkSession)
+    stored = train.select(*spec.numeric, *spec.categorical, label).checkpoint()
+    levels = level_means(stored, spec, label)
+    return FittedModel(_pipeline(spec, estimator).fit(_encoded(stored, spec, levels).checkpoint()), spec, levels)
 
 
 def fit_regressor(train: DataFrame, spec: FeatureSpec, label: str, seed: int = 7,
                   iterations: int = 40) -> FittedModel:
     """Gradient-boosted trees on log(label); predictions are exp(...) and so always positive."""
-    levels = frequent_levels(train, spec)
-    data = _with_missing_flags(train, spec, levels).withColumn("_log_label", F.log(F.col(label)))
     gbt = GBTRegressor(featuresCol="features", labelCol="_log_label", predictionCol="_log_pred",
-                       maxIter=iterations, maxDepth=5, stepSize=0.1, seed=seed, maxBins=MAX_LEVELS + 16)
-    return FittedModel(_pipeline(spec, gbt).fit(data), spec, levels)
+                       maxIter=iterations, maxDepth=5, stepSize=0.1, seed=seed)
+    return _fit(train.withColumn("_log_label", F.log(F.col(label))), spec, "_log_label", gbt)
 
 
 def predict_regressor(model: FittedModel, df: DataFrame) -> DataFrame:
-    scored = model.pipeline.transform(_with_missing_flags(df, model.spec, model.levels))
+    scored = model.pipeline.transform(_encoded(df, model.spec, model.levels))
     return scored.withColumn("prediction", F.exp(F.col("_log_pred")))
 
 
 def fit_classifier(train: DataFrame, spec: FeatureSpec, label: str, seed: int = 7,
                    iterations: int = 40) -> FittedModel:
-    levels = frequent_levels(train, spec)
-    gbt = GBTClassifier(featuresCol="features", labelCol=label, maxIter=iterations, maxDepth=4, stepSize=0.1,
-                        seed=seed, maxBins=MAX_LEVELS + 16)
-    return FittedModel(_pipeline(spec, gbt).fit(_with_missing_flags(train, spec, levels)), spec, levels)
+    gbt = GBTClassifier(featuresCol="features", labelCol=label, maxIter=iterations, maxDepth=4, stepSize=0.1, seed=seed)
+    return _fit(train, spec, label, gbt)
 
 
 def predict_probability(model: FittedModel, df: DataFrame) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
 
-    scored = model.pipeline.transform(_with_missing_flags(df, model.spec, model.levels))
+    scored = model.pipeline.transform(_encoded(df, model.spec, model.levels))
     return scored.withColumn("probability_1", vector_to_array(F.col("probability"))[1])

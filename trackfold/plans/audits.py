@@ -146,7 +146,7 @@ def unknown_pincode_audit(spark: SparkSession, folder: str) -> DataFrame:
             )
         ).alias("e")
     ).select("e.role", "e.pincode")
-    known = enrich.bounded_broadcast(t.geo.select(F.col("data.pincode").alias("_known")).distinct())
+    known = t.geo.select(F.col("data.pincode").alias("_known")).distinct()
     unknown = ends.join(known, F.col("pincode") == F.col("_known"), "left_anti")
     return unknown.groupBy("role", "pincode").agg(F.count(F.lit(1)).alias("shipments"))
 
@@ -272,14 +272,14 @@ def fact_multiplicity_audit(spark: SparkSession, folder: str) -> DataFrame:
                                                 F.col("link_count").alias("link_rows"))
     geo_counts = t.geo.groupBy(F.col("data.pincode").alias("_pin")).agg(F.count(one).alias("_geo_rows"))
     hub_counts = t.facility_hub.groupBy(F.col("facility_id").alias("_fac")).agg(F.count(one).alias("_hub_rows"))
-    src_geo = enrich.bounded_broadcast(geo_counts.select(F.col("_pin").alias("_sp"),
-                                                         F.col("_geo_rows").alias("src_geo_rows")))
-    dst_geo = enrich.bounded_broadcast(geo_counts.select(F.col("_pin").alias("_dp"),
-                                                         F.col("_geo_rows").alias("dest_geo_rows")))
-    src_hub = enrich.bounded_broadcast(hub_counts.select(F.col("_fac").alias("_sf"),
-                                                         F.col("_hub_rows").alias("src_hub_rows")))
-    dst_hub = enrich.bounded_broadcast(hub_counts.select(F.col("_fac").alias("_df"),
-                                                         F.col("_hub_rows").alias("dest_hub_rows")))
+    src_geo = geo_counts.select(F.col("_pin").alias("_sp"),
+                                                         F.col("_geo_rows").alias("src_geo_rows"))
+    dst_geo = geo_counts.select(F.col("_pin").alias("_dp"),
+                                                         F.col("_geo_rows").alias("dest_geo_rows"))
+    src_hub = hub_counts.select(F.col("_fac").alias("_sf"),
+                                                         F.col("_hub_rows").alias("src_hub_rows"))
+    dst_hub = hub_counts.select(F.col("_fac").alias("_df"),
+                                                         F.col("_hub_rows").alias("dest_hub_rows"))
 
     src_pin, dst_pin = enrich.customer_oriented_pincodes(s)
     base = s.select(

@@ -242,6 +242,14 @@ def volumetric_by_tracking_id(spark: SparkSession, folder: str) -> DataFrame:
     ).select("shipment_id", "vendor_tracking_id", "volumetric_weight")
 
 
+def volumetric_by_shipment_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights attached by shipment id without deduplication: shows the repeated rows that grouping avoids."""
+    t = Tables(spark, folder)
+    weights = t.volumetric.select(F.col("shipment_id").alias("_measured"), "volumetric_weight")
+    shipments = t.shipment_snapshot.select(F.col("entityid").alias("shipment_id"))
+    return shipments.join(weights, F.col("shipment_id") == F.col("_measured"), "left").drop("_measured")
+
+
 def seller_type(spark: SparkSession, folder: str) -> DataFrame:
     """Seller type (FA, Non-FA or a named programme) and the fulfilment flag."""
     s = Tables(spark, folder).shipment_snapshot
@@ -458,6 +466,11 @@ LEFT JOIN (SELECT * FROM volumetric WHERE vendor_tracking_id IS NOT NULL AND ven
   ON v.vendor_tracking_id = s.data.vendor_tracking_id
 """
 
+VOLUMETRIC_BY_SHIPMENT_ID_SQL = """
+SELECT s.entityid AS shipment_id, v.volumetric_weight
+FROM shipment_snapshot s LEFT JOIN volumetric v ON v.shipment_id = s.entityid
+"""
+
 SELLER_TYPE_SQL = """
 WITH x AS (
   SELECT entityid, lower(data.source_address.type) AS s, lower(data.destination_address.type) AS d,
@@ -519,7 +532,7 @@ slots AS (
     CASE WHEN notes[3].type = 'Hub Notes' THEN notes[3].flag END AS h3
   FROM n)
 SELECT entityid AS shipment_id,
-  CASE WHEN len(notes) > 0 THEN concat_ws('-', nullif(c1, ''), nullif(c2, ''), nullif(c3, '')) END AS cs_notes,
-  CASE WHEN len(notes) > 0 THEN concat_ws('-', nullif(h1, ''), nullif(h2, ''), nullif(h3, '')) END AS hub_notes
+  CASE WHEN len(notes) > 0 THEN concat_ws('-', c1, c2, c3) END AS cs_notes,
+  CASE WHEN len(notes) > 0 THEN concat_ws('-', h1, h2, h3) END AS hub_notes
 FROM slots
 """

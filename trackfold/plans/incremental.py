@@ -3,23 +3,22 @@
 Each shipment gets a fingerprint of every input row that can change its fact
 rows: its snapshot row and journal rows, its weights, requests and links, the
 notes of its tracking id, and the lookup rows of its pincodes and facilities,
-together with a digest of the code that defines the fact.
+together with the version of the fact's definition.
 A refresh recomputes the fact only for shipments whose fingerprint changed
 (or appeared, or vanished) and replaces exactly their rows in a table
 partitioned by a hash bucket of the shipment id, rewriting only the touched
 buckets.
 
-Restart safety: the new fingerprints are staged first, the fact rows are
-replaced next, and the stored fingerprints are swapped last.  A run stopped at
-any point leaves the old fingerprints in place, so the next run recomputes the
-same shipments and replaces their rows again with the same values; the table
-always ends in the state a full rebuild gives.
+Restart safety: fingerprints live in two slots.  A refresh replaces the fact
+rows first and then writes the new fingerprints into the slot that is not in
+use; the slot with the highest complete version counts.  A run stopped at any
+point leaves the old fingerprints in place, so the next run recomputes the same
+shipments and replaces their rows again with the same values.  Without any
+fingerprints, the fact's own shipments are checked too, so vanished ones go.
 """
 
 from __future__ import annotations
 
-import hashlib
-import inspect
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,29 +26,22 @@ from pyspark.sql import functions as F
 
 from trackfold.operators import enrich
 from trackfold.operators.fact import FACT_COLUMN_NAMES, shipment_fact
-from trackfold.session import work_folder
+from trackfold.session import shared_folder, work_folder
 from trackfold.sources.sinks import _path_exists, read_keyed, replace_keys
 from trackfold.sources.tables import Tables
 
 
-def definition_digest() -> str:
-    """Digest of the source of every module that defines the fact's rows.
-
-    It is part of each fingerprint, so changing how the fact is computed
-    recomputes every shipment on the next refresh instead of keeping rows
-    built by the old definition.
-    """
-    from trackfold.functions import columns, rules
-    from trackfold.operators import enrich, fact, milestones
-
-    h = hashlib.sha256()
-    for module in (columns, rules, enrich, fact, milestones):
-        h.update(inspect.getsource(module).encode())
-    return h.hexdigest()
+#: Part of every fingerprint.  Raise it when the fact is computed differently, to refresh every shipment.
+DEFINITION_VERSION = 1
 
 
 def _row_hash(*cols: str | Column) -> Column:
-    return F.xxhash64(*[F.col(c) if isinstance(c, str) else c for c in cols]).cast("decimal(38,0)")
+    """Hash of some columns written out with their nulls and list bounds, which a plain hash would skip."""
+    written = F.to_json(
+        F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols]),
+        {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"},
+    )
+    return F.xxhash64(written).cast("decimal(38,0)")
 
 
 def _digest(df: DataFrame, key: Column, row_hash: Column, name: str) -> DataFrame:
@@ -74,10 +66,9 @@ def shipment_fingerprints(t: Tables) -> DataFrame:
         t.shipment_notes.where(enrich.matchable_tracking_id(F.col("vendor_tracking_id"))),
         F.col("vendor_tracking_id"), _row_hash("vendor_tracking_id", "cs_notes", "hub_notes"), "notes",
     )
-    geo = enrich.bounded_broadcast(_digest(t.geo, F.col("data.pincode"), _row_hash("data"), "geo"))
-    hubs = enrich.bounded_broadcast(
-        _digest(t.facility_hub, F.col("facility_id"), _row_hash("facility_id", "mh_facility_id", "serviceability"),
-                "hubs"))
+    geo = _digest(t.geo, F.col("data.pincode"), _row_hash("data"), "geo")
+    hubs = _digest(t.facility_hub, F.col("facility_id"), _row_hash("facility_id", "mh_facility_id", "serviceability"),
+                "hubs")
 
     src_pin, dst_pin = enrich.customer_oriented_pincodes(s)
     base = s.select(
@@ -104,9 +95,9 @@ def shipment_fingerprints(t: Tables) -> DataFrame:
         .join(hubs, F.col("_sf") == F.col("_hubs_key"), "left")
         .join(h2, F.col("_df") == F.col("_hubs_key2"), "left")
     )
-    parts = F.struct(F.lit(definition_digest()).alias("_definition"), "_self", "journal", "weights", "requests",
+    parts = F.struct(F.lit(DEFINITION_VERSION).alias("_definition"), "_self", "journal", "weights", "requests",
                      "links", "notes", "geo", "geo2", "hubs", "hubs2")
-    return joined.select("shipment_id", F.xxhash64(parts).alias("fingerprint"))
+    return joined.select("shipment_id", F.xxhash64(F.to_json(parts, {"ignoreNullFields": "false"})).alias("fingerprint"))
 
 
 def _subset_fact(t: Tables, keys: DataFrame) -> DataFrame:
@@ -122,30 +113,38 @@ def _subset_fact(t: Tables, keys: DataFrame) -> DataFrame:
 def refresh_fact(spark: SparkSession, folder: str, target_root: str) -> DataFrame:
     """Bring the fact under ``target_root`` up to date with the tables in ``folder``; return it."""
     t = Tables(spark, folder)
+    shared_folder(spark)
     fact_path = os.path.join(target_root, "fact")
-    stored_path = os.path.join(target_root, "fingerprints")
-    next_path = os.path.join(target_root, "fingerprints_next")
+    slots = [os.path.join(target_root, f"fingerprints_{name}") for name in "ab"]
+    versions = [_version(spark, slot) for slot in slots]
+    current, spare = (0, 1) if versions[0] > versions[1] else (1, 0)
 
-    shipment_fingerprints(t).write.mode("overwrite").parquet(next_path)
-    new = spark.read.parquet(next_path)
-    if _path_exists(spark, stored_path):
-        old = spark.read.parquet(stored_path).withColumnRenamed("fingerprint", "_old")
+    new = shipment_fingerprints(t).checkpoint()
+    if versions[current]:
+        old = spark.read.parquet(slots[current]).select("shipment_id", F.col("fingerprint").alias("_old"))
         changed = new.join(old, "shipment_id", "full_outer").where(
             ~F.col("fingerprint").eqNullSafe(F.col("_old"))
         ).select("shipment_id")
     else:
         changed = new.select("shipment_id")
-    changed = changed.persist()
-    try:
-        if not changed.isEmpty() or not _path_exists(spark, fact_path):
-            rows = _subset_fact(t, changed).select(*FACT_COLUMN_NAMES)
-            replace_keys(rows, changed, fact_path, os.path.join(target_root, "staging"), "shipment_id")
-    finally:
-        changed.unpersist()
-    new.write.mode("overwrite").parquet(stored_path)
+        if _path_exists(spark, fact_path):
+            changed = changed.union(read_keyed(spark, fact_path).select("shipment_id")).distinct()
+    changed = changed.checkpoint()
+    if not changed.isEmpty() or not _path_exists(spark, fact_path):
+        rows = _subset_fact(t, changed).select(*FACT_COLUMN_NAMES)
+        replace_keys(rows, changed, fact_path, os.path.join(target_root, "staging"), "shipment_id")
+    new.withColumn("version", F.lit(versions[current] + 1)).write.mode("overwrite").parquet(slots[spare])
     return read_keyed(spark, fact_path).select(*FACT_COLUMN_NAMES)
 
 
+def _version(spark: SparkSession, slot: str) -> int:
+    """Version of the fingerprints in a slot; 0 if it is missing or was not written to its end."""
+    if not _path_exists(spark, os.path.join(slot, "_SUCCESS")):
+        return 0
+    first = spark.read.schema("version int").parquet(slot).first()
+    return first["version"] if first else 0
+
+
 def fact_incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the shared folder's incrementally maintained fact and read it back."""
     return refresh_fact(spark, folder, work_folder(spark, "fact_incremental", folder))

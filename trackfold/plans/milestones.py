@@ -8,6 +8,7 @@ hash aggregate over a narrow projection of the journal.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from trackfold.functions import rules as R
@@ -255,3 +256,42 @@ SELECT entityid AS shipment_id,
   CAST(count(*) AS BIGINT) AS events_count
 FROM shipment_journal GROUP BY entityid
 """
+
+
+def shipment_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The journal as one row per version with its validity period, for looking up any shipment at any time.
+
+    Equal versions become one row with their number of copies.  No list is
+    built per shipment, so a looping shipment only means more rows.
+    """
+    versions = (
+        Tables(spark, folder).shipment_journal
+        .groupBy(
+            F.col("entityid").alias("shipment_id"),
+            F.col("updatedat").alias("valid_from"),
+            F.col("data.status").alias("status"),
+            F.col("data.current_address.type").alias("hub_type"),
+            F.col("data.current_address.id").alias("hub_id"),
+        )
+        .agg(F.count(F.lit(1)).alias("copies"))
+    )
+    order = W.partitionBy("shipment_id").orderBy("valid_from", "status", "hub_type", "hub_id")
+    return versions.select(
+        "shipment_id",
+        F.row_number().over(order).cast("long").alias("position"),
+        "valid_from",
+        F.lead("valid_from").over(order).alias("valid_to"),
+        "status", "hub_type", "hub_id", "copies",
+    )
+
+
+STATUS_HISTORY_SQL = """
+WITH v AS (
+  SELECT entityid AS shipment_id, updatedat AS valid_from, data.status AS status,
+         data.current_address.type AS hub_type, data.current_address.id AS hub_id, count(*) AS copies
+  FROM shipment_journal GROUP BY ALL)
+SELECT shipment_id, row_number() OVER w AS position, valid_from, lead(valid_from) OVER w AS valid_to,
+       status, hub_type, hub_id, copies
+FROM v
+WINDOW w AS (PARTITION BY shipment_id ORDER BY valid_from NULLS FIRST, status NULLS FIRST, hub_type NULLS FIRST, hub_id NULLS FIRST)
+"""

@@ -70,12 +70,10 @@ def rto_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score each forward shipment's risk of turning into a return to origin."""
     t = Tables(spark, folder)
     attrs = M.shipment_attributes(t.shipment_snapshot)
-    geo = enrich.bounded_broadcast(
-        t.geo.groupBy(F.col("data.pincode").alias("_gp")).agg(
+    geo = t.geo.groupBy(F.col("data.pincode").alias("_gp")).agg(
             F.min(F.upper(F.col("data.zone"))).alias("dest_zone"),
             F.min(F.upper(F.col("data.state"))).alias("dest_state"),
         )
-    )
     attrs = attrs.join(geo, F.col("_dst_pin") == F.col("_gp"), "left").drop("_gp")
     population = attrs.join(rto_population(t), F.col("shipment_id") == F.col("_p"), "inner")
     train = population.where(~M.held_out(F.col("shipment_id"))).withColumn("label", F.col("label").cast("double"))

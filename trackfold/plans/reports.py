@@ -670,3 +670,78 @@ SELECT data.current_address.id AS hub_id, CAST(updatedat AT TIME ZONE 'UTC' AS D
   CAST(count(DISTINCT entityid) AS DOUBLE) AS approx_shipments
 FROM shipment_journal WHERE data.current_address.id IS NOT NULL GROUP BY 1, 2
 """
+
+
+def hub_transfer_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of hubs, how many shipments moved directly from one to the other, and how long it took."""
+    seen = Tables(spark, folder).shipment_journal.select(
+        "entityid", "updatedat", F.col("data.current_address.id").alias("to_hub_id")
+    ).where("to_hub_id is not null").distinct()
+    order = Window.partitionBy("entityid").orderBy("updatedat", "to_hub_id")
+    moves = seen.select(
+        "entityid", "to_hub_id",
+        F.lag("to_hub_id").over(order).alias("from_hub_id"),
+        ((F.unix_micros("updatedat") - F.unix_micros(F.lag("updatedat").over(order))) / 3.6e9).alias("_hours"),
+    ).where("from_hub_id <> to_hub_id")
+    # First per shipment, so that a looping shipment counts as one row and no distinct count is needed.
+    per_shipment = moves.groupBy("from_hub_id", "to_hub_id", "entityid").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("_hours").alias("_sum"), F.max("_hours").alias("_max")
+    )
+    return per_shipment.groupBy("from_hub_id", "to_hub_id").agg(
+        F.sum("_n").alias("transfers"),
+        F.count(F.lit(1)).alias("shipments"),
+        (F.sum("_sum") / F.sum("_n")).alias("avg_transfer_hours"),
+        F.max("_max").alias("max_transfer_hours"),
+    )
+
+
+HUB_TRANSFER_FLOWS_SQL = """
+WITH s AS (SELECT DISTINCT entityid, updatedat, data.current_address.id AS hub FROM shipment_journal
+           WHERE data.current_address.id IS NOT NULL),
+m AS (SELECT entityid, hub, lag(hub) OVER w AS before, epoch_us(updatedat) - epoch_us(lag(updatedat) OVER w) AS us
+      FROM s WINDOW w AS (PARTITION BY entityid ORDER BY updatedat, hub))
+SELECT before AS from_hub_id, hub AS to_hub_id, count(*) AS transfers, count(DISTINCT entityid) AS shipments,
+       avg(us / 3.6e9) AS avg_transfer_hours, max(us / 3.6e9) AS max_transfer_hours
+FROM m WHERE before <> hub GROUP BY before, hub
+"""
+
+
+def warehouse_handover_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipments that a warehouse reported as dispatched but no hub ever received."""
+    t = Tables(spark, folder)
+    columns = ["shipment_id", "eventid", "event_ts"]
+    sent = (
+        t.event_minor.where("event_name = 'dispatch'").select(*columns)
+        .unionByName(t.event_major.where("event_name = 'dispatch'").select(*columns))
+        .where("shipment_id is not null")
+        .groupBy("shipment_id", "eventid").agg(F.min("event_ts").alias("_first"), F.max("event_ts").alias("_last"))
+        .groupBy("shipment_id").agg(
+            F.count("eventid").alias("dispatch_events"),
+            F.min("_first").alias("first_dispatched_at"),
+            F.max("_last").alias("last_dispatched_at"),
+        )
+    )
+    receipt = F.lower("data.status").isin("received", "undelivered_not_attended", "error")
+    history = t.shipment_journal.groupBy(F.col("entityid").alias("_known")).agg(
+        F.max(F.coalesce(receipt, F.lit(False))).alias("_received")
+    )
+    return (
+        sent.join(history, F.col("shipment_id") == F.col("_known"), "left")
+        .where(~F.coalesce("_received", F.lit(False)))
+        .select("shipment_id", "dispatch_events", "first_dispatched_at", "last_dispatched_at",
+                F.col("_known").isNotNull().alias("has_history"))
+    )
+
+
+WAREHOUSE_HANDOVER_GAPS_SQL = """
+WITH d AS (
+  SELECT shipment_id, eventid, event_ts FROM event_minor WHERE event_name = 'dispatch' AND shipment_id IS NOT NULL
+  UNION ALL
+  SELECT shipment_id, eventid, event_ts FROM event_major WHERE event_name = 'dispatch' AND shipment_id IS NOT NULL)
+SELECT shipment_id, count(DISTINCT eventid) AS dispatch_events, min(event_ts) AS first_dispatched_at,
+       max(event_ts) AS last_dispatched_at, shipment_id IN (SELECT entityid FROM shipment_journal) AS has_history
+FROM d
+WHERE shipment_id NOT IN (SELECT entityid FROM shipment_journal
+                          WHERE lower(data.status) IN ('received', 'undelivered_not_attended', 'error'))
+GROUP BY shipment_id
+"""

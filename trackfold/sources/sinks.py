@@ -41,13 +41,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
-def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
 BUCKET_COLUMN = "_bucket"
 
 
@@ -58,6 +51,14 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, on any file system that Spark reaches, is a folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def upsert_by_key(batch: DataFrame, target: str, staging: str, key: str, buckets: int = 64) -> None:
     """Replace the rows of ``target`` whose ``key`` appears in ``batch`` by the batch's rows.
 
@@ -89,6 +90,8 @@ def replace_keys(rows: DataFrame, keys: DataFrame, target: str, staging: str, ke
             touched = keys.select(BUCKET_COLUMN).distinct()
             current = spark.read.parquet(target).join(touched, BUCKET_COLUMN, "left_semi")
             merged = current.join(keys.select(key), key, "left_anti").unionByName(keyed)
+            # A dynamic overwrite leaves partitions alone that get no rows, so each touched one gets an empty row.
+            merged = merged.dropna("all", subset=rows.columns).unionByName(touched, allowMissingColumns=True)
         else:
             merged = keyed
         merged.write.mode("overwrite").parquet(staging)
@@ -106,8 +109,8 @@ def _delete(spark: SparkSession, path: str) -> None:
 
 
 def read_keyed(spark: SparkSession, target: str) -> DataFrame:
-    """Read a table written by ``upsert_by_key`` without its bucket column."""
-    return spark.read.parquet(target).drop(BUCKET_COLUMN)
+    """Read a table written by ``upsert_by_key`` without its bucket column and the buckets' empty rows."""
+    return spark.read.parquet(target).drop(BUCKET_COLUMN).dropna("all")
 
 
 class ColumnOrderMismatch(ValueError):

@@ -14,16 +14,18 @@ key spaces should use the RocksDB state store provider.
 
 from __future__ import annotations
 
-import hashlib
-import inspect
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trackfold.sources.schemas import SCHEMAS
-from trackfold.sources.sinks import read_keyed, upsert_by_key
+from trackfold.sources.sinks import is_directory, read_keyed, upsert_by_key
 from trackfold.session import work_folder
 
+#: Part of the default folders of checkpoints and tables.  Raise it when a streamed aggregate changes, because
+#: stored state only fits the aggregation that wrote it.
+STATE_VERSION = 1
+
 
 def stream_source(spark: SparkSession, path: str, name: str, files_per_batch: int = 64) -> DataFrame:
     """Stream a table's Parquet files with its declared schema, oldest files first.
@@ -36,30 +38,12 @@ def stream_source(spark: SparkSession, path: str, name: str, files_per_batch: in
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
     )
-    if path.endswith(".parquet") and not os.path.isdir(path):
+    if path.endswith(".parquet") and not is_directory(spark, path):
         folder, base = os.path.split(path)
         return reader.option("pathGlobFilter", base).parquet(folder)
     return reader.parquet(path)
 
 
-def definition_digest() -> str:
-    """Digest of the code that defines the streamed aggregates and their state.
-
-    Checkpointed state only fits the aggregation that wrote it, so the default
-    checkpoint and table folders are keyed by this digest: changing a job's
-    definition starts a fresh checkpoint and rebuilds its table from the
-    source, instead of failing on incompatible state.
-    """
-    from trackfold.functions import columns
-    from trackfold.operators import milestones
-    from trackfold.streaming import jobs
-
-    h = hashlib.sha256()
-    for module in (columns, milestones, jobs):
-        h.update(inspect.getsource(module).encode())
-    return h.hexdigest()[:16]
-
-
 def run_keyed_upsert(aggregated: DataFrame, key: str, job: str, source: str,
                      checkpoint: str | None = None, target: str | None = None,
                      timeout_s: float | None = None) -> DataFrame:
@@ -69,7 +53,7 @@ def run_keyed_upsert(aggregated: DataFrame, key: str, job: str, source: str,
     folder, keyed by job and source, so a rerun resumes instead of starting over.
     """
     spark = aggregated.sparkSession
-    root = work_folder(spark, job, source, definition_digest())
+    root = work_folder(spark, job, source, str(STATE_VERSION))
     checkpoint = checkpoint or os.path.join(root, "checkpoint")
     target = target or os.path.join(root, "table")
     staging_root = os.path.join(root, "staging")
