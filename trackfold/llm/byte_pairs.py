@@ -42,7 +42,10 @@ def _byte_characters() -> dict[str, int]:
 
 
 def character_classes() -> np.ndarray:
-    """The class of every Unicode character: letter, number, white space or other."""
+    """The class of every Unicode character: letter, number, white space or other.
+
+    Characters newer than Python's Unicode tables are other.
+    """
     kinds = {"L": LETTER, "N": NUMBER}
     characters = map(chr, range(sys.maxunicode + 1))
     classes = np.fromiter((kinds.get(unicodedata.category(c)[0], OTHER) for c in characters), np.uint8, sys.maxunicode + 1)
