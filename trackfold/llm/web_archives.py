@@ -199,7 +199,9 @@ def read_archives(spark: SparkSession, folder: str, range_bytes: int = RANGE) ->
                             rows, held = [], 0
                 yield _frame(rows)
 
-    spread = ranges.repartition(F.col("path"), F.col("start"))
+    # An explicit number of tasks: by their tiny rows, adaptive execution would put all ranges into one.
+    tasks = min(ranges.count(), 16 * spark.sparkContext.defaultParallelism)
+    spread = ranges.repartition(max(tasks, 1))
     return spread.mapInPandas(
         read,
         "page_id long, url string, record_type string, payload_digest string, payload_bytes long, refers_to long, payload binary",
