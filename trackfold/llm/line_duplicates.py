@@ -6,9 +6,10 @@ every line emits the hashes of all its one-character deletions, equal hashes
 are joined, and the edit distance of what meets is verified.
 
 Deletions are only emitted for lines that can have a partner: an edit leaves
-the first or the last part of a line untouched and its length nearly so, so a
-line whose two parts occur in no other line of about its length has none.  A bucket of equal hashes is compared with its
-earliest line only, because all its lines are within one edit of each other.
+the first or the last half of a line untouched and its length nearly so, so a
+line whose halves occur in no other line of about its length has none.  A
+bucket of equal hashes is compared with its earliest line only, because all
+its lines are within one edit of each other.
 """
 
 from __future__ import annotations
@@ -27,8 +28,6 @@ from trackfold.session import shared_folder
 
 #: Shorter lines, in bytes, may recur and always stay.
 SHORTEST = 40
-#: An edit changes at most this many bytes of UTF-8.
-EDIT_BYTES = 4
 
 
 def line_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,21 +44,21 @@ def line_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def part_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hashes of each line's first and last part, each with the line's number of characters and one more.
+    """Four hashes per line: of its first and its last half, for its own number of characters and for one more.
 
-    Lines one edit apart agree in at least one of them.  There are one or two
-    part lengths, because a partner's may be that of a slightly other size.
+    The number says how long a half is.  Of two lines one edit apart, the longer
+    one's number is among those of both, and they agree in one half of that length.
     """
-    size = ends - starts
-    lead = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-    characters = (lead[ends] - lead[starts]).astype(np.uint64)
+    leads = np.flatnonzero((data & 0xC0) != 0x80)
+    before = np.searchsorted(leads, starts), np.searchsorted(leads, ends)
+    leads = np.append(leads, len(data))
     keys = []
-    for near in (size - EDIT_BYTES, size + EDIT_BYTES):
-        part = 2 ** np.log2(np.maximum((near - 2 * EDIT_BYTES) / 2, 1)).astype(np.int64)
-        part = np.minimum(part, size)
-        first = range_hashes(data, starts, starts + part, EXACT)
-        last = range_hashes(data, ends - part, ends, EXACT) + np.uint64(1)
-        keys += [mix(own + (characters + np.uint64(more)) * GOLDEN) for own in (first, last) for more in (0, 1)]
+    for more in (0, 1):
+        characters = before[1] - before[0] + more
+        half = np.maximum(characters - 1, 0) // 2
+        first = range_hashes(data, starts, leads[before[0] + half], EXACT)
+        last = range_hashes(data, np.minimum(leads[before[1] - half], ends), ends, EXACT) + np.uint64(1)
+        keys += [mix(own + characters.astype(np.uint64) * GOLDEN) for own in (first, last)]
     return np.stack(keys, axis=1).view(np.int64)
 
 
