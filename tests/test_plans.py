@@ -37,6 +37,17 @@ def test_fact_scan_reads_only_needed_fields(spark, sf001):
     assert "destination_address" not in journal_schema.group(1)
 
 
+def test_fact_leaves_the_list_of_notes_unread(spark, sf001):
+    spark.conf.set("spark.sql.maxMetadataStringLength", 10_000)
+    try:
+        plan = _plan(fact.build_fact(Tables(spark, sf001)))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = re.findall(r"shipment_snapshot\.parquet[^\n]*ReadSchema: ([^\n]*)", plan)
+    assert any("design_sla" in scan for scan in scans)
+    assert not any("notes:" in scan for scan in scans)
+
+
 def test_milestone_fold_is_one_hash_aggregate(spark, sf001):
     plan = _plan(milestones.journal_milestone_rollup(spark, sf001))
     assert _count(plan, "SortAggregate") == 0

@@ -24,6 +24,7 @@ from trackfold.operators.milestones import (
     outscan_milestones,
     standard_milestones,
 )
+from trackfold.sources.schemas import SNAPSHOT_DATA
 
 FACT_COLUMNS: list[tuple[str, str]] = [
     ("shipment_id", "string"),
@@ -216,8 +217,19 @@ def shipment_fact(snapshot: DataFrame, journal: DataFrame, geo: DataFrame, facil
         specs = specs + outscan_milestones()
     rollup = milestone_rollup(journal, specs, key_alias="_rollup_key")
 
+    # Rows out of scope leave before the shipments are shuffled, and before notes and links repeat them.
+    current = enrich.attach_facilities(
+        _needed_fields(snapshot, options), facility_hub, d("source_address.id"), d("destination_address.id")
+    ).where(
+        enrich.in_scope(
+            F.col("origin_serviceability"),
+            F.col("destination_serviceability"),
+            d("current_address.type"),
+        )
+    )
+
     # Current state with milestones: shipments without history drop out here.
-    base = snapshot.join(rollup, F.col("entityid") == F.col("_rollup_key"), "inner").drop("_rollup_key")
+    base = current.join(rollup, F.col("entityid") == F.col("_rollup_key"), "inner").drop("_rollup_key")
 
     # Shipment-keyed feeds, all joined on entityid so the shipments shuffle once.
     if options.volumetric_join == "distinct_pairs":
@@ -266,16 +278,6 @@ def shipment_fact(snapshot: DataFrame, journal: DataFrame, geo: DataFrame, facil
         src_pin, dst_pin = enrich.customer_oriented_pincodes(enriched)
     enriched = enriched.withColumns({"_src_pin": src_pin, "_dst_pin": dst_pin})
     enriched = enrich.attach_geo(enriched, geo, "_src_pin", "_dst_pin")
-    enriched = enrich.attach_facilities(
-        enriched, facility_hub, d("source_address.id"), d("destination_address.id")
-    )
-    enriched = enriched.where(
-        enrich.in_scope(
-            F.col("origin_serviceability"),
-            F.col("destination_serviceability"),
-            d("current_address.type"),
-        )
-    )
 
     if options.notes_from_snapshot:
         enriched = enriched.withColumns({"cs_notes": R.notes_by_type(d("notes"), "CS Notes"),
@@ -283,6 +285,12 @@ def shipment_fact(snapshot: DataFrame, journal: DataFrame, geo: DataFrame, facil
     return enriched.select(*fact_projection(rules, options))
 
 
+def _needed_fields(snapshot: DataFrame, options: FactOptions) -> DataFrame:
+    """The snapshot without its list of notes, unless the fact takes its notes from there."""
+    fields = [f for f in SNAPSHOT_DATA.names if f != "notes" or options.notes_from_snapshot]
+    return snapshot.select("entityid", "updatedat", F.struct(*[d(f).alias(f) for f in fields]).alias("data"))
+
+
 def _notes_per_shipment(snapshot: DataFrame, notes: DataFrame, rules: RuleSet) -> DataFrame:
     """(shipment, notes) rows: every matching note, or one NULL row.
 
