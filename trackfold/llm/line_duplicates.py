@@ -5,11 +5,12 @@ both, at the same place, or from the longer one gives the same string.  So
 every line emits the hashes of all its one-character deletions, equal hashes
 are joined, and the edit distance of what meets is verified.
 
-Deletions are only emitted for lines that can have a partner: an edit leaves
-the first or the last half of a line untouched and its length nearly so, so a
-line whose halves occur in no other line of about its length has none.  A
-bucket of equal hashes is compared with its earliest line only, because all
-its lines are within one edit of each other.
+Deletions are only emitted where a partner can need them: an edit leaves the
+first or the last half of a line untouched and its length nearly so.  A line
+whose halves occur in no other line of about its length has no partner, and one
+that shares a half needs deletions outside that half only.  A bucket of equal
+hashes is compared with its earliest line only, because all its lines are
+within one edit of each other.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trackfold.llm.flat_text import EXACT, GOLDEN, mix, pieces, powers, range_hashes, text_arrays
@@ -29,6 +30,11 @@ from trackfold.session import shared_folder
 #: Shorter lines, in bytes, may recur and always stay.
 SHORTEST = 40
 
+#: What a line has to emit, as bits: deletions that keep their place, for partners as long as
+#: the line, and joined ones, for partners one character shorter; each for its last part, where
+#: the first half is shared, and for its first part.  ``WHOLE`` is the line itself, for longer partners.
+PLACED_LATE, JOINED_LATE, PLACED_EARLY, JOINED_EARLY, WHOLE = 1, 2, 4, 8, 16
+
 
 def line_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of all lines without their line feeds, and the first line of each text."""
@@ -63,7 +69,10 @@ def part_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch], parts: bool = False) -> Iterator[pa.RecordBatch]:
-    """``_id, _line, _hash`` of every long line, or with ``parts`` its ``_hash, _part`` keys."""
+    """``_id, _line, _hash`` of every long line, or with ``parts`` its ``_hash, _part, _side`` keys.
+
+    Sides 0 and 1 are the halves for the line's own length, 2 and 3 those for one character more.
+    """
     for batch in batches:
         data, offsets = text_arrays(batch.column(1))
         for i, j in pieces(offsets):
@@ -76,33 +85,50 @@ def _line_rows(batches: Iterator[pa.RecordBatch], parts: bool = False) -> Iterat
             own = range_hashes(part, starts, ends, EXACT).view(np.int64)
             if parts:
                 keys = part_keys(part, starts, ends)
-                columns = {"_hash": np.repeat(own, keys.shape[1]), "_part": keys.reshape(-1)}
+                columns = {
+                    "_hash": np.repeat(own, keys.shape[1]),
+                    "_part": keys.reshape(-1),
+                    "_side": np.tile(np.arange(keys.shape[1], dtype=np.int8), len(own)),
+                }
             else:
                 columns = {"_id": batch.column(0).take(pa.array(text)), "_line": number, "_hash": own}
             yield pa.RecordBatch.from_pydict(columns)
 
 
 def _deletions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``_hash, _key`` for a line's one-character deletions, with and without their place, and for the line itself."""
+    """``_hash, _key, _whole`` for what ``_emit`` asks of a line: one-character deletions or the line itself."""
     for batch in batches:
         data, offsets = text_arrays(batch.column(1))
         own = np.asarray(batch.column(0), dtype=np.int64)
+        emit = np.asarray(batch.column(2), dtype=np.int64)
         for i, j in pieces(offsets, about=1 << 18):
             part, bounds = data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
             lead = np.flatnonzero((part & 0xC0) != 0x80)
-            line = np.searchsorted(bounds, lead, "right") - 1
             after = np.append(lead[1:], len(part))
+            line = np.searchsorted(bounds, lead, "right") - 1
+            first = np.searchsorted(lead, bounds)
+            place, half = np.arange(len(lead)) - first[line], np.maximum(np.diff(first) - 1, 0) // 2
+            late, early = place >= half[line], place < (np.diff(first) - half)[line]
+
+            def chosen(if_late: int, if_early: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                asked = emit[i + line]
+                at = np.flatnonzero((asked & if_late > 0) & late | (asked & if_early > 0) & early)
+                return line[at], lead[at], after[at]
+
             # A deletion is a head and a tail; combining their hashes stands for the string and its place.
-            head = range_hashes(part, bounds[line], lead, EXACT)
-            tail = range_hashes(part, after, bounds[line + 1], EXACT)
-            same_place = mix(head * GOLDEN + tail)
-            joined = _without(part, bounds, line, lead, after)
-            whole = range_hashes(part, bounds[:-1], bounds[1:], EXACT)
+            placed, gone, rest = chosen(PLACED_LATE, PLACED_EARLY)
+            head = range_hashes(part, bounds[placed], gone, EXACT)
+            same_place = mix(head * GOLDEN + range_hashes(part, rest, bounds[placed + 1], EXACT))
+            shortened, gone, rest = chosen(JOINED_LATE, JOINED_EARLY)
+            joined = _without(part, bounds, shortened, gone, rest)
+            itself = np.flatnonzero(emit[i:j] & WHOLE)
+            whole = range_hashes(part, bounds[itself], bounds[itself + 1], EXACT)
+            lines = np.concatenate([placed, shortened, itself])
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.concatenate([own[i + line], own[i + line], own[i:j]])),
+                    pa.array(own[i + lines]),
                     pa.array(np.concatenate([same_place, joined, whole]).view(np.int64)),
-                    pa.array(np.concatenate([np.zeros(2 * len(line), dtype=bool), np.ones(j - i, dtype=bool)])),
+                    pa.array(np.arange(len(lines)) >= len(lines) - len(itself)),
                 ],
                 names=["_hash", "_key", "_whole"],
             )
@@ -132,6 +158,28 @@ def _in_company(rows: DataFrame, key: str) -> DataFrame:
     return rows.join(_stored(ends.where("_a < _b").select(key)), key, "left_semi")
 
 
+def _suspects(parts: DataFrame) -> DataFrame:
+    """Lines that share a half with another line of about their length, and what they have to ``_emit``."""
+    side = F.col("_side")
+    own = F.when(side < 2, F.col("_hash"))
+    halves = parts.groupBy("_part").agg(
+        F.min(own).alias("_a"), F.max(own).alias("_b"), F.max(side >= 2).alias("_shorter")
+    )
+    shared = _stored(
+        halves.where("_a < _b or (_a is not null and _shorter)").select("_part", F.expr("_a < _b").alias("_equal"), "_shorter")
+    )
+
+    def asked(placed: int, joined: int) -> Column:
+        return F.when(F.col("_equal"), placed).otherwise(0) + F.when(F.col("_shorter"), joined).otherwise(0)
+
+    emit = (
+        F.when(side == 0, asked(PLACED_LATE, JOINED_LATE))
+        .when(side == 1, asked(PLACED_EARLY, JOINED_EARLY))
+        .otherwise(WHOLE)
+    )
+    return parts.join(shared, "_part").groupBy("_hash").agg(F.bit_or(emit).alias("_emit"))
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines of ``doc_id, text`` to drop: ``_id, _line``, lines counted from 0.
 
@@ -142,21 +190,24 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     place = F.struct("_id", "_line")
     firsts = lines.groupBy("_hash").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
 
-    parts = texts.mapInArrow(lambda batches: _line_rows(batches, parts=True), "_hash long, _part long")
-    suspects = _stored(_in_company(parts, "_part").select("_hash").distinct())
+    parts = texts.mapInArrow(lambda batches: _line_rows(batches, parts=True), "_hash long, _part long, _side byte")
+    suspects = _stored(_suspects(parts))
     wanted = _stored(
-        firsts.join(suspects, "_hash").select("_hash", F.col("_first._id").alias("_id"), F.col("_first._line").alias("_line"))
+        firsts.join(suspects, "_hash")
+        .select("_hash", "_emit", F.col("_first._id").alias("_id"), F.col("_first._line").alias("_line"))
     )
-    per_text = _stored(wanted.groupBy("_id").agg(F.collect_list(F.struct("_line", "_hash")).alias("_wanted")))
+    per_text = _stored(wanted.groupBy("_id").agg(F.collect_list(F.struct("_line", "_hash", "_emit")).alias("_wanted")))
     split = texts.join(per_text, "_id").select(
         F.split("_text", "\n").alias("_all"), "_id", F.explode("_wanted").alias("_w")
     )
     strings = _stored(
-        split.select("_w._hash", F.get("_all", F.col("_w._line").cast("int")).alias("_string"), F.struct("_id", "_w._line").alias("_place"))
-        .dropDuplicates(["_hash"])
+        split.select(
+            "_w._hash", "_w._emit", F.get("_all", F.col("_w._line").cast("int")).alias("_string"),
+            F.struct("_id", "_w._line").alias("_place"),
+        ).dropDuplicates(["_hash"])
     )
 
-    variants = strings.select("_hash", "_string").mapInArrow(_deletions, "_hash long, _key long, _whole boolean")
+    variants = strings.select("_hash", "_string", "_emit").mapInArrow(_deletions, "_hash long, _key long, _whole boolean")
     met = _in_company(variants, "_key").join(strings.select("_hash", "_place"), "_hash")
     # Of each bucket, the earliest line of all and the earliest of those that are the key itself.
     buckets = met.groupBy("_key").agg(
