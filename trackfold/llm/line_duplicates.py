@@ -152,6 +152,23 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.parquet(path)
 
 
+def _texts_by_id(docs: DataFrame) -> DataFrame:
+    """``_id, _text`` of every row with an id, stored in buckets of the id.
+
+    Both joins with texts read the buckets as they are, so whole texts are shuffled once.  Only a
+    table can be bucketed; its name is dropped at once, and its files stay in the shared folder.
+    """
+    spark, name = docs.sparkSession, f"texts_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("_id"), F.col("text").alias("_text"))
+    rows.repartition(buckets, "_id").write.bucketBy(buckets, "_id").saveAsTable(
+        name, format="parquet", path=f"{shared_folder(spark)}/trackfold/lines/{name}"
+    )
+    texts = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return texts
+
+
 def _in_company(rows: DataFrame, key: str) -> DataFrame:
     """Rows whose ``key`` belongs to more than one line."""
     ends = rows.groupBy(key).agg(F.min("_hash").alias("_a"), F.max("_hash").alias("_b"))
@@ -185,10 +202,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     A line goes if an earlier one, by id and place, equals it or is one edit away.
     """
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("_id"), F.col("text").alias("_text"))
+    return _repeated(_texts_by_id(docs))
+
+
+def _repeated(texts: DataFrame) -> DataFrame:
     lines = _stored(texts.mapInArrow(_line_rows, "_id long, _line long, _hash long"))
     place = F.struct("_id", "_line")
-    firsts = lines.groupBy("_hash").agg(F.min(place).alias("_first"), F.max(place).alias("_last"))
+    firsts = _stored(lines.groupBy("_hash").agg(F.min(place).alias("_first"), F.max(place).alias("_last")))
 
     parts = texts.mapInArrow(lambda batches: _line_rows(batches, parts=True), "_hash long, _part long, _side byte")
     suspects = _stored(_suspects(parts))
@@ -246,10 +266,13 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     so do all lines of a row without an id.  Rows that repeat an id lose the
     same line numbers.  Other columns are not read.
     """
-    drops = repeated_lines(docs).groupBy("_id").agg(F.collect_list("_line").alias("_drop"))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    joined = rows.join(drops, F.col("doc_id") == F.col("_id"), "left").select("doc_id", "text", "_drop")
-    return joined.mapInPandas(_cleaned, "doc_id long, text string, removed_lines long")
+    texts = _texts_by_id(docs)
+    drops = _repeated(texts).groupBy("_id").agg(F.collect_list("_line").alias("_drop"))
+    known = texts.join(drops, "_id", "left").select(F.col("_id").alias("doc_id"), F.col("_text").alias("text"), "_drop")
+    unknown = docs.where("doc_id is null").select(
+        F.lit(None).cast("long").alias("doc_id"), "text", F.lit(None).cast("array<long>").alias("_drop")
+    )
+    return known.unionByName(unknown).mapInPandas(_cleaned, "doc_id long, text string, removed_lines long")
 
 
 def line_report(spark, folder: str) -> DataFrame:
