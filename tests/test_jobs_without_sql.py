@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import journal, table
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from trackfold.operators import models as M
@@ -154,3 +155,18 @@ def test_day_based_jobs_do_not_depend_on_the_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == other
+
+
+def test_backlog_fills_days_without_rows_and_scans_the_journal_once(spark, tmp_path):
+    rows = [
+        journal("a", "2026-01-01 08:00:00", "received"),
+        journal("b", "2026-01-01 09:00:00", "received"),
+        journal("a", "2026-01-04 10:00:00", "delivered"),
+        journal("c", "2026-01-05 10:00:00", "received"),
+    ]
+    table(spark, "shipment_journal", rows).write.parquet(str(tmp_path / "shipment_journal.parquet"))
+    backlog = reports.daily_pending_backlog(spark, str(tmp_path))
+    got = [(r.day.day, r.active_shipments, r.pending_shipments) for r in backlog.orderBy("day").collect()]
+    assert got == [(1, 2, 2), (2, 2, 2), (3, 2, 2), (4, 2, 1), (5, 3, 2)]
+    plan = backlog._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 1

@@ -213,7 +213,7 @@ def transit_time_by_lane(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def approx_transit_quantiles_by_lane(spark: SparkSession, folder: str, accuracy: int = 100_000) -> DataFrame:
+def approx_transit_quantiles_by_lane(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Median and 90th-percentile transit hours per lane class from a mergeable quantile sketch."""
     q = F.percentile_approx("hours", [0.5, 0.9], accuracy)
     return (
@@ -419,16 +419,17 @@ def daily_pending_backlog(spark: SparkSession, folder: str) -> DataFrame:
     per_day_delta = deltas.groupBy("day").agg(
         F.sum("d_active").alias("d_active"), F.sum("d_pending").alias("d_pending")
     )
-    bounds = j.agg(F.min(utc_date(F.col("updatedat"))).alias("lo"), F.max(utc_date(F.col("updatedat"))).alias("hi"))
-    days = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
-    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        days.join(per_day_delta, "day", "left")
-        .select(
-            "day",
-            F.sum(F.coalesce("d_active", F.lit(0))).over(running).cast("bigint").alias("active_shipments"),
-            F.sum(F.coalesce("d_pending", F.lit(0))).over(running).cast("bigint").alias("pending_shipments"),
-        )
+    by_day = Window.orderBy("day")
+    running = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = per_day_delta.where("day is not null").select(
+        "day",
+        F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), "day").alias("_until"),
+        F.sum("d_active").over(running).cast("bigint").alias("active_shipments"),
+        F.sum("d_pending").over(running).cast("bigint").alias("pending_shipments"),
+    )
+    # A day without any row keeps the totals of the day before.
+    return totals.select(
+        F.explode(F.sequence("day", "_until")).alias("day"), "active_shipments", "pending_shipments"
     )
 
 
