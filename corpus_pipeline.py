@@ -18,6 +18,8 @@ from trackfold.llm.near_duplicates import near_duplicates
 from trackfold.session import shared_folder
 
 KEEP_FROM = 0.7
+#: Share of common shingles, in percent, from which documents are near copies.
+NEAR_PERCENT = 80
 
 
 def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def exact_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _only(docs, near_duplicates(docs).where("kept"))
+    return _only(docs, near_duplicates(docs, percent=NEAR_PERCENT).where("kept"))
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.conftest import data_dir
 from trackfold.llm import (
     byte_pairs,
@@ -74,6 +75,26 @@ def test_near_duplicates_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got.values())
 
 
+def test_pipeline_drops_near_copies_from_80_percent(spark):
+    # Of 104 words with 100 shingles, other last words leave 90 or 88 in common: similarities of 0.82 and 0.79.
+    rows = []
+    for i in range(0, 60, 2):
+        parts = [f"w{i}x{k}" for k in range(104)]
+        changed = 10 if i < 40 else 12
+        rows += [(i, " ".join(parts), "s"), (i + 1, " ".join(parts[:-changed] + [f"v{i}x{k}" for k in range(changed)]), "s")]
+    kept = {r.doc_id for r in corpus_pipeline.near_stage(spark, documents(spark, rows), "").collect()}
+    assert kept == {i for i, _, _ in rows if i % 2 == 0 or i >= 40}
+
+
+def test_bands_find_pairs_at_the_threshold():
+    rng = np.random.default_rng(6)
+    for percent in (60, 80, 85):
+        left = rng.integers(0, 60_000, (20_000, near_duplicates.REGISTERS))
+        right = np.where(rng.random(left.shape) < percent / 100, left, left + 1)
+        a, b = (near_duplicates.band_keys(x.astype(np.uint16), near_duplicates.band_rows(percent)) for x in (left, right))
+        assert (~(a == b).any(axis=1)).mean() < 0.0005
+
+
 def test_exact_duplicates_match_grouping(spark):
     rows = odd_rows() + [(0, odd_rows()[0][1], "s0")]  # a repeated row
     plain = lambda text: re.sub(r"[\x20\x09-\x0D]", "", text or "")

@@ -93,10 +93,17 @@ def set_sketches(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.clip(scaled, 0, TOP).astype(np.uint16)
 
 
-def band_keys(sketches: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band of registers."""
+def band_rows(percent: int) -> int:
+    """Registers per band, so few that pairs at the threshold share a band as surely as at 85 percent with ``BAND_ROWS``."""
+    if percent >= 85:
+        return BAND_ROWS
+    return max(1, int(BAND_ROWS * np.log(0.85) / np.log(max(percent, 1) / 100)))
+
+
+def band_keys(sketches: np.ndarray, rows: int = BAND_ROWS) -> np.ndarray:
+    """One 64-bit key per band of ``rows`` registers."""
     keys = np.tile(np.arange(1, BANDS + 1, dtype=np.uint64) * GOLDEN, (len(sketches), 1))
-    for k in range(BAND_ROWS):
+    for k in range(rows):
         keys *= GOLDEN
         keys += sketches[:, BAND_REGISTERS[:, k]]
         keys = mix(keys)
@@ -171,7 +178,7 @@ def _links(percent: int, rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch_batches(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         data, offsets = text_arrays(batch.column(1))
         for i, j in pieces(offsets):
@@ -181,7 +188,7 @@ def _sketch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             np.cumsum(hashes, out=sums[0, 1:])
             np.cumsum(mix(hashes ^ GOLDEN), out=sums[1, 1:])
             digest = (sums[:, first[1:]] - sums[:, first[:-1]]).view(np.int64)
-            keys = band_keys(set_sketches(hashes, first))
+            keys = band_keys(set_sketches(hashes, first), rows)
             full = np.flatnonzero(sizes)
             ends = np.zeros(len(sizes) + 1, dtype=np.int32)
             np.cumsum(np.where(sizes > 0, BANDS, 0), out=ends[1:])
@@ -208,8 +215,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     shared_folder(docs.sparkSession)
     texts = docs.select(F.col(doc_id).cast("long").alias("_id"), F.col(text).alias("_text"))
+    rows = band_rows(percent)
     sketched = texts.mapInArrow(
-        _sketch_batches, "_id long, _n long, _d1 long, _d2 long, _bands array<long>"
+        lambda batches: _sketch_batches(batches, rows), "_id long, _n long, _d1 long, _d2 long, _bands array<long>"
     ).checkpoint()
 
     same_set = ["_n", "_d1", "_d2"]
