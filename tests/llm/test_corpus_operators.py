@@ -223,8 +223,13 @@ def test_repeated_lines_match_all_pairs(spark):
             lines.append(text)
         rows.append((i, "\n".join(lines), "s"))
     rows += [(90, None, "s"), (91, "\n\n", "s"), (None, rows[0][1], "s")]
-    long = sorted((i, k, x) for i, t, _ in rows if i is not None for k, x in enumerate((t or "").split("\n")) if len(x.encode()) >= 40)
-    want = {(i, k) for n, (i, k, x) in enumerate(long) if any(close(x, y) for _, _, y in long[:n])}
+    # Short lines: exact repeats, one edit at and below the least length, and few but wide characters.
+    rows += [(92, "ab\nab\n\nac\n}\n \n }", "s"), (93, "}\nnine char\nnine chars\nnine chart\nnine chas", "s")]
+    rows += [(94, "東京都千代田区丸の内一\n東京都千代田区丸の内二\n東京都千代田\n東京都千代区", "s"), (95, "東京都千代田\nnine char\n\n ", "s")]
+    full = sorted((i, k, x) for i, t, _ in rows if i is not None for k, x in enumerate((t or "").split("\n")) if x)
+    again = lambda x, y: x == y or min(len(x), len(y)) >= 10 and close(x, y)
+    want = {(i, k) for n, (i, k, x) in enumerate(full) if any(again(x, y) for _, _, y in full[:n])}
+    assert {(92, 1), (93, 0), (93, 3), (94, 1), (95, 0), (95, 1), (95, 3)} == {w for w in want if w[0] > 91}
     assert {tuple(r) for r in line_duplicates.repeated_lines(documents(spark, rows)).collect()} == want
     cleaned = line_duplicates.without_repeated_lines(documents(spark, rows))
     assert cleaned.agg(F.sum("removed_lines")).first()[0] == len(want) and cleaned.count() == len(rows)

@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from trackfold.llm.flat_text import EXACT, GOLDEN, mix, pieces, powers, range_hashes, text_arrays
 from trackfold.session import shared_folder
 
-#: Shorter lines, in bytes, may recur and always stay.
-SHORTEST = 40
+#: Shorter lines, in characters, have no misspelled copies: there, one other character makes another word or number.
+SHORTEST = 10
 
 #: What a line has to emit, as bits: deletions that keep their place, for partners as long as
 #: the line, and joined ones, for partners one character shorter; each for its last part, where
@@ -69,7 +69,7 @@ def part_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch], parts: bool = False) -> Iterator[pa.RecordBatch]:
-    """``_id, _line, _hash`` of every long line, or with ``parts`` its ``_hash, _part, _side`` keys.
+    """``_id, _line, _hash`` of every line but empty ones, or with ``parts`` the ``_hash, _part, _side`` keys of long ones.
 
     Sides 0 and 1 are the halves for the line's own length, 2 and 3 those for one character more.
     """
@@ -80,8 +80,12 @@ def _line_rows(batches: Iterator[pa.RecordBatch], parts: bool = False) -> Iterat
             starts, ends, first = line_ranges(part, offsets[i : j + 1] - offsets[i])
             text = np.repeat(np.arange(i, j), np.diff(first))
             number = np.arange(len(starts)) - first[text - i]
-            long = ends - starts >= SHORTEST
-            starts, ends, text, number = starts[long], ends[long], text[long], number[long]
+            size = ends - starts
+            if parts:
+                leads = np.concatenate([[0], np.cumsum((part & 0xC0) != 0x80)])
+                size = leads[ends] - leads[starts]
+            chosen = size >= (SHORTEST if parts else 1)
+            starts, ends, text, number = starts[chosen], ends[chosen], text[chosen], number[chosen]
             own = range_hashes(part, starts, ends, EXACT).view(np.int64)
             if parts:
                 keys = part_keys(part, starts, ends)
@@ -200,7 +204,8 @@ def _suspects(parts: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines of ``doc_id, text`` to drop: ``_id, _line``, lines counted from 0.
 
-    A line goes if an earlier one, by id and place, equals it or is one edit away.
+    A line goes if an earlier one, by id and place, equals it or, where both
+    have ``SHORTEST`` characters or more, is one edit away.  Empty lines stay.
     """
     return _repeated(_texts_by_id(docs))
 
@@ -262,9 +267,10 @@ def _cleaned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """Every document without its repeated lines: ``doc_id, text, removed_lines``.
 
-    Null texts become empty.  Lines under ``SHORTEST`` bytes always stay, and
-    so do all lines of a row without an id.  Rows that repeat an id lose the
-    same line numbers.  Other columns are not read.
+    Null texts become empty.  Empty lines always stay, and so do all lines of a
+    row without an id.  Lines under ``SHORTEST`` characters go only as exact
+    repeats.  Rows that repeat an id lose the same line numbers.  Other columns
+    are not read.
     """
     texts = _texts_by_id(docs)
     drops = _repeated(texts).groupBy("_id").agg(F.collect_list("_line").alias("_drop"))
