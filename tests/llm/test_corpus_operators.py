@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -273,6 +274,21 @@ def test_misspelled_terms_and_quotes():
     assert score[0] > 0.5 and score[1] > 0.5 and score[4] < 0.5
 
 
+def matches_of(automaton, texts):
+    data, offsets = text_arrays(pa.array(texts, pa.large_string()))
+    return toxic_terms.toxicity(automaton, np.ones(9, dtype=int), data, offsets)[1].tolist()
+
+
+def test_clean_words_end_only_their_own_misspelling():
+    # Made-up labelled texts: "rumble" is an ordinary word one edit from the term "grumble".
+    rng = random.Random(8)
+    texts = [(k % 2, words(rng, 60) + (" grumble" if k % 2 else " rumble")) for k in range(80)]
+    lexicon = toxic_terms.learn_terms(pd.DataFrame(texts, columns=["_label", "_text"]))
+    assert lexicon["term"].tolist() == ["grumble"] and lexicon["exceptions"].tolist() == [["rumble"]]
+    automaton = toxic_terms.build_automaton(["grumble"], lexicon["misspelled"].tolist(), lexicon["exceptions"][0])
+    assert matches_of(automaton, ["a rumble", "a Rumble", "a grumbel", "a grumblle", "a grmble"]) == [0, 0, 0, 1, 1]
+
+
 @pytest.mark.parametrize("operator", [
     near_duplicates.near_duplicates, exact_duplicates.exact_duplicates, mixing.mixed_documents, line_duplicates.without_repeated_lines,
 ])

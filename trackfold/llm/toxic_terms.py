@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -71,10 +71,14 @@ class Automaton:
     table: np.ndarray
     start: np.ndarray  # the term that the bytes read so far begin with, exactly
     whole: np.ndarray  # the term that the bytes read so far are, with one edit at most
+    ordinary: np.ndarray  # hashes of words that are no misspellings
 
 
-def build_automaton(terms: list[str], misspelled: list[bool]) -> Automaton:
-    """Intersect the trie of ``terms`` with Levenshtein automata of one edit for those that may be misspelled."""
+def build_automaton(terms: list[str], misspelled: list[bool], ordinary: Sequence[str] = ()) -> Automaton:
+    """Intersect the trie of ``terms`` with Levenshtein automata of one edit for those that may be misspelled.
+
+    ``ordinary`` words are never taken for misspellings.
+    """
     children: list[dict[int, int]] = [{}]
     term_at: dict[int, int] = {}
     tolerant = [False]
@@ -131,7 +135,8 @@ def build_automaton(terms: list[str], misspelled: list[bool]) -> Automaton:
                 queue.append(target)
             row.append(states[target])
         rows.append(row)
-    return Automaton(symbol, np.array(rows), np.array(start), np.array(whole))
+    data, offsets = text_arrays(pa.array(ordinary, pa.large_string()))
+    return Automaton(symbol, np.array(rows), np.array(start), np.array(whole), range_hashes(data, offsets[:-1], offsets[1:]))
 
 
 def match(automaton: Automaton, folded: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -149,6 +154,9 @@ def match(automaton: Automaton, folded: np.ndarray, starts: np.ndarray, ends: np
         found[live[near]], wrong[live[near]] = automaton.whole[state[near]], True
         more = np.flatnonzero((begun < 0) & (state > 0) & ~over)
         live, state, at = live[more], state[more], at[more]
+    near = np.flatnonzero(wrong)
+    spared = near[np.isin(range_hashes(folded, starts[near], ends[near]), automaton.ordinary)]
+    found[spared], wrong[spared] = -1, False
     return found, wrong
 
 
@@ -176,17 +184,19 @@ def _without_near_copies(texts: list[str]) -> list[str]:
 
 
 def learn_terms(sample: pd.DataFrame) -> pd.DataFrame:
-    """Terms that mark toxic texts: ``term, needed, misspelled``.
+    """Terms that mark toxic texts: ``term, needed, misspelled, exceptions``.
 
     A beginning is a term if so many toxic documents and so few others hold it
     that chance would hardly bring about one such beginning among all.
     ``needed`` is the number of different words that a text has to begin with
     it: syllables that are common in a language only count when heaped.
+    ``exceptions`` are words of other documents that look like misspellings.
     """
     toxic, clean = (
         _without_near_copies(sample[sample["_label"].gt(0) == flag]["_text"].fillna("").tolist()) for flag in (True, False)
     )
-    none = pd.DataFrame({"term": pd.Series(dtype=str), "needed": pd.Series(dtype=int), "misspelled": pd.Series(dtype=bool)})
+    kinds = {"term": str, "needed": int, "misspelled": bool, "exceptions": object}
+    none = pd.DataFrame({name: pd.Series(dtype=kind) for name, kind in kinds.items()})
     if not toxic or not clean:
         return none
     share = len(toxic) / (len(toxic) + len(clean))
@@ -221,17 +231,23 @@ def learn_terms(sample: pd.DataFrame) -> pd.DataFrame:
     if not kept:
         return none
 
-    # A misspelling that clean texts contain is none.
+    # A misspelling that clean texts contain is none; near copies may differ in just that word, so all are read.
     tolerant = [len(b) >= MISSPELLED_FROM and terms[b][0] == 1 for b in kept]
+    exceptions: list[set[str]] = [set() for _ in kept]
     if any(tolerant):
-        data, offsets = text_arrays(pa.array(clean, pa.large_string()))
+        every = sample[~sample["_label"].gt(0)]["_text"].fillna("").tolist()
+        data, offsets = text_arrays(pa.array(every, pa.large_string()))
         automaton = build_automaton(kept, tolerant)
         for i, j in pieces(offsets):
             folded = fold_letters(data[offsets[i] : offsets[j]])
-            found, wrong = match(automaton, folded, *letter_runs(folded, offsets[i : j + 1] - offsets[i]))
-            for number in np.unique(found[wrong]):
-                tolerant[number] = False
-    return pd.DataFrame({"term": kept, "needed": [terms[b][0] for b in kept], "misspelled": tolerant})
+            starts, ends = letter_runs(folded, offsets[i : j + 1] - offsets[i])
+            found, wrong = match(automaton, folded, starts, ends)
+            raw = folded.tobytes()
+            for number, a, b in zip(found[wrong].tolist(), starts[wrong].tolist(), ends[wrong].tolist()):
+                exceptions[number].add(raw[a:b].decode("utf-8", "ignore"))
+    return pd.DataFrame(
+        {"term": kept, "needed": [terms[b][0] for b in kept], "misspelled": tolerant, "exceptions": [sorted(x) for x in exceptions]}
+    )
 
 
 def toxicity(automaton: Automaton, needed: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -277,7 +293,8 @@ def toxicity(automaton: Automaton, needed: np.ndarray, data: np.ndarray, offsets
 
 def score_toxicity(docs: DataFrame, lexicon: pd.DataFrame) -> DataFrame:
     """``doc_id, score, matches`` for every whole text; a null or empty text, or an empty lexicon, scores 0."""
-    automaton = build_automaton(lexicon["term"].tolist(), lexicon["misspelled"].tolist())
+    ordinary = [word for words in lexicon["exceptions"] for word in words]
+    automaton = build_automaton(lexicon["term"].tolist(), lexicon["misspelled"].tolist(), ordinary)
     needed = lexicon["needed"].to_numpy(dtype=np.int64)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,7 +314,7 @@ def score_toxicity(docs: DataFrame, lexicon: pd.DataFrame) -> DataFrame:
 def learn_lexicon(docs: DataFrame, labels: DataFrame, held_out: Column, most: int = TRAINING_DOCUMENTS) -> pd.DataFrame:
     """Learn terms from at most ``most`` documents of ``labels.toxic`` outside the held-out fold, in one task."""
     sample = training_sample(docs, labels, "toxic", held_out, most)
-    return sample.groupBy().applyInPandas(learn_terms, "term string, needed int, misspelled boolean").toPandas()
+    return sample.groupBy().applyInPandas(learn_terms, "term string, needed int, misspelled boolean, exceptions array<string>").toPandas()
 
 
 def toxicity_report(spark, folder: str, folds: int = 5, fold: int = 0, toxic_from: float = 0.5) -> DataFrame:
