@@ -289,6 +289,13 @@ def test_clean_words_end_only_their_own_misspelling():
     assert matches_of(automaton, ["a rumble", "a Rumble", "a grumbel", "a grumblle", "a grmble"]) == [0, 0, 0, 1, 1]
 
 
+def test_digits_and_signs_inside_words():
+    # Made-up terms and texts.
+    automaton = toxic_terms.build_automaton(["grumble", "snarky"], [True, True], ["snar/y"])
+    texts = ["a gr1mble", "gr*mble!", "(grum-ble)", "you/gr_mble/sn4rky", "gr**mble", "gr mble", "gr\nmble", "snar/y", "gr", ".mble", "grumble-s"]
+    assert matches_of(automaton, texts) == [1, 1, 1, 2, 0, 0, 0, 0, 0, 0, 1]
+
+
 @pytest.mark.parametrize("operator", [
     near_duplicates.near_duplicates, exact_duplicates.exact_duplicates, mixing.mixed_documents, line_duplicates.without_repeated_lines,
 ])

@@ -43,6 +43,10 @@ _FOLD[65:91] += 32
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[97:123] = True
 _LETTER[128:] = True
+#: Digits and signs, which can stand for a letter inside a word.
+_SIGN = np.zeros(256, dtype=bool)
+_SIGN[33:127] = True
+_SIGN &= ~_LETTER
 
 
 def fold_letters(data: np.ndarray) -> np.ndarray:
@@ -160,6 +164,28 @@ def match(automaton: Automaton, folded: np.ndarray, starts: np.ndarray, ends: np
     return found, wrong
 
 
+def find_terms(
+    automaton: Automaton, folded: np.ndarray, offsets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and for each what ``match`` says.
+
+    A digit or sign between two runs of letters may stand for a letter or be one
+    too many.  If both runs and it are a misspelled term, the first run's word
+    covers them all.
+    """
+    starts, ends = letter_runs(folded, offsets)
+    left = np.flatnonzero(starts[1:] == ends[:-1] + 1)
+    left = left[_SIGN[folded[ends[left]]]]
+    left = left[np.searchsorted(offsets, starts[left], "right") == np.searchsorted(offsets, starts[left + 1], "right")]
+    found, wrong = match(automaton, folded, np.append(starts, starts[left]), np.append(ends, ends[left + 1]))
+    joined, near = found[len(starts) :], wrong[len(starts) :]
+    found, wrong = found[: len(starts)], wrong[: len(starts)]
+    new = near & (found[left] < 0) & (found[left + 1] < 0)
+    left = left[new]
+    found[left], wrong[left], ends[left] = joined[new], True, ends[left + 1]
+    return starts, ends, found, wrong
+
+
 def _beginnings(text: str) -> Counter[str]:
     """All word beginnings of a text that could be terms, with the number of different words they begin."""
     data, offsets = text_arrays(pa.array([text], pa.large_string()))
@@ -240,8 +266,7 @@ def learn_terms(sample: pd.DataFrame) -> pd.DataFrame:
         automaton = build_automaton(kept, tolerant)
         for i, j in pieces(offsets):
             folded = fold_letters(data[offsets[i] : offsets[j]])
-            starts, ends = letter_runs(folded, offsets[i : j + 1] - offsets[i])
-            found, wrong = match(automaton, folded, starts, ends)
+            starts, ends, found, wrong = find_terms(automaton, folded, offsets[i : j + 1] - offsets[i])
             raw = folded.tobytes()
             for number, a, b in zip(found[wrong].tolist(), starts[wrong].tolist(), ends[wrong].tolist()):
                 exceptions[number].add(raw[a:b].decode("utf-8", "ignore"))
@@ -253,8 +278,7 @@ def learn_terms(sample: pd.DataFrame) -> pd.DataFrame:
 def toxicity(automaton: Automaton, needed: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Score of each text, and its number of matches."""
     folded = fold_letters(data)
-    starts, ends = letter_runs(folded, offsets)
-    found, wrong = match(automaton, folded, starts, ends)
+    starts, ends, found, wrong = find_terms(automaton, folded, offsets)
     hit = np.flatnonzero(found >= 0)
     first = np.searchsorted(starts, offsets)
     text = np.searchsorted(first, hit, "right") - 1
