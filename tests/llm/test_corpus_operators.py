@@ -296,6 +296,16 @@ def test_digits_and_signs_inside_words():
     assert matches_of(automaton, texts) == [1, 1, 1, 2, 0, 0, 0, 0, 0, 0, 1]
 
 
+def test_one_edit_covers_any_character():
+    # Made-up terms and texts.
+    automaton = toxic_terms.build_automaton(["grumble", "grogné", "ворчун", "不平不満屋"], [True] * 4)
+    texts = ["grúmble", "gru東mble", "grum😀le", "grogne", "GROGNÈ", "grogn", "ворун", "ворччун", "вoрчун", "不平満屋", "不平不a屋", "ворчуны"]
+    assert matches_of(automaton, texts) == [1] * len(texts)
+    assert matches_of(automaton, ["grúmblé", "grógne", "вочн", "不平屋", "é", ""]) == [0] * 6
+    text = "aé東😀я"
+    assert toxic_terms.code_points(np.frombuffer(text.encode(), dtype=np.uint8))[1].tolist() == [ord(c) for c in text]
+
+
 @pytest.mark.parametrize("operator", [
     near_duplicates.near_duplicates, exact_duplicates.exact_duplicates, mixing.mixed_documents, line_duplicates.without_repeated_lines,
 ])

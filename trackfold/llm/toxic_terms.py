@@ -2,7 +2,7 @@
 
 The lexicon is a trie of terms learned from labelled documents: word beginnings
 that occur in toxic documents far beyond chance.  The trie is intersected with
-Levenshtein automata into one deterministic automaton over bytes, which reads
+Levenshtein automata into one deterministic automaton over characters, which reads
 all words of a batch side by side and accepts a term's every ending and its
 misspellings.  Each match is then weighed by a window of words around it: other
 matches nearby speak for abuse, quotation marks for quoting.
@@ -67,14 +67,29 @@ def letter_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends
 
 
+def code_points(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the characters of UTF-8 bytes start, and their code points."""
+    leads = np.flatnonzero((data & 0xC0) != 0x80)
+    codes = data[leads].astype(np.int64)
+    wide = np.flatnonzero(codes >= 0xC0)
+    first = codes[wide]
+    size = 2 + (first >= 0xE0) + (first >= 0xF0)
+    value = first & (0x7F >> size)
+    for k in (1, 2, 3):
+        following = data[np.minimum(leads[wide] + k, len(data) - 1)] & 0x3F
+        value = np.where(k < size, value << 6 | following, value)
+    codes[wide] = value
+    return leads, codes
+
+
 @dataclass
 class Automaton:
-    """Transition table over folded bytes.  State 0 is dead; ``whole`` and ``start`` hold a term's number or -1."""
+    """Transition table over folded characters.  State 0 is dead; ``whole`` and ``start`` hold a term's number or -1."""
 
-    symbol: np.ndarray
+    symbol: np.ndarray  # column of each code point; the last one stands for all larger ones
     table: np.ndarray
-    start: np.ndarray  # the term that the bytes read so far begin with, exactly
-    whole: np.ndarray  # the term that the bytes read so far are, with one edit at most
+    start: np.ndarray  # the term that the characters read so far begin with, exactly
+    whole: np.ndarray  # the term that the characters read so far are, with one edit at most
     ordinary: np.ndarray  # hashes of words that are no misspellings
 
 
@@ -89,21 +104,21 @@ def build_automaton(terms: list[str], misspelled: list[bool], ordinary: Sequence
     for number, term in enumerate(terms):
         node = 0
         tolerant[0] |= misspelled[number]
-        for byte in term.encode():
-            if byte not in children[node]:
-                children[node][byte] = len(children)
+        for code in map(ord, term):
+            if code not in children[node]:
+                children[node][code] = len(children)
                 children.append({})
                 tolerant.append(False)
-            node = children[node][byte]
+            node = children[node][code]
             tolerant[node] |= misspelled[number]
         term_at[node] = number
 
-    used = sorted({byte for node in children for byte in node})
-    symbol = np.full(256, len(used), dtype=np.int64)
+    used = sorted({code for node in children for code in node})
+    symbol = np.full(max(used, default=0) + 2, len(used), dtype=np.int64)
     symbol[used] = np.arange(len(used))
 
     def closed(positions: dict[int, int]) -> frozenset[tuple[int, int]]:
-        """Add positions reached by leaving out one byte of a term."""
+        """Add positions reached by leaving out one character of a term."""
         full = dict(positions)
         for node, edits in positions.items():
             if edits == 0:
@@ -112,11 +127,11 @@ def build_automaton(terms: list[str], misspelled: list[bool], ordinary: Sequence
                         full[child] = 1
         return frozenset(full.items())
 
-    def after(state: frozenset[tuple[int, int]], byte: int) -> frozenset[tuple[int, int]]:
+    def after(state: frozenset[tuple[int, int]], code: int) -> frozenset[tuple[int, int]]:
         reached: dict[int, int] = {}
         for node, edits in state:
-            if byte in children[node]:
-                child = children[node][byte]
+            if code in children[node]:
+                child = children[node][code]
                 reached[child] = min(edits, reached.get(child, 2))
             if edits == 0 and tolerant[node]:
                 for other in (node, *children[node].values()):
@@ -132,8 +147,8 @@ def build_automaton(terms: list[str], misspelled: list[bool], ordinary: Sequence
         start.append(max(exact, default=-1))
         whole.append(max(near, default=-1))
         row = []
-        for byte in (*used, -1):
-            target = after(state, byte)
+        for code in (*used, -1):
+            target = after(state, code)
             if target not in states:
                 states[target] = len(states)
                 queue.append(target)
@@ -147,12 +162,14 @@ def match(automaton: Automaton, folded: np.ndarray, starts: np.ndarray, ends: np
     """For each word the number of the term it matches or -1, and whether it is misspelled."""
     found = np.full(len(starts), -1)
     wrong = np.zeros(len(starts), dtype=bool)
-    live, state, at = np.arange(len(starts)), np.ones(len(starts), dtype=np.int64), starts.copy()
-    symbols = automaton.symbol[folded]
+    leads, codes = code_points(folded)
+    symbols = automaton.symbol[np.minimum(codes, len(automaton.symbol) - 1)]
+    live, state = np.arange(len(starts)), np.ones(len(starts), dtype=np.int64)
+    at, stop = np.searchsorted(leads, starts), np.searchsorted(leads, ends)
     while len(live):
         state = automaton.table[state, symbols[at]]
         at = at + 1
-        begun, over = automaton.start[state], at == ends[live]
+        begun, over = automaton.start[state], at == stop[live]
         found[live[begun >= 0]] = begun[begun >= 0]
         near = over & (begun < 0) & (automaton.whole[state] >= 0)
         found[live[near]], wrong[live[near]] = automaton.whole[state[near]], True
