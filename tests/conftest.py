@@ -43,7 +43,7 @@ def sf001():
     return data_dir("sf0.01")
 
 
-TABLES = ["shipment_snapshot", "shipment_journal", "geo", "facility_hub", "volumetric",
+TABLES = ["shipment_snapshot", "shipment_journal", "geo", "facility_hub", "source_facility", "volumetric",
           "logistics_request", "shipment_notes", "event_minor", "event_major"]
 
 

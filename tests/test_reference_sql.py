@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows
-from trackfold.plans import audits, enrichment, milestones, reports
+from trackfold.plans import audits, enrichment, events, fact, milestones, reports
 from trackfold.streaming import jobs as streaming
 
 CASES = {
@@ -78,6 +78,8 @@ CASES = {
     "top_hubs_by_receipts": (reports.top_hubs_by_receipts, reports.TOP_HUBS_BY_RECEIPTS_SQL),
     "hub_dwell_times": (reports.hub_dwell_times, reports.HUB_DWELL_TIMES_SQL),
     "daily_pending_backlog": (reports.daily_pending_backlog, reports.DAILY_PENDING_BACKLOG_SQL),
+    "event_feed_consolidation": (events.event_feed_consolidation, events.EVENT_FEED_CONSOLIDATION_SQL),
+    "origin_facility_fallback": (fact.origin_facility_fallback, fact.ORIGIN_FACILITY_FALLBACK_SQL),
     "streaming_delivery_progress": (streaming.streaming_delivery_progress, streaming.DELIVERY_PROGRESS_SQL),
     "streaming_event_day_counts": (streaming.streaming_event_day_counts, streaming.EVENT_DAY_COUNTS_SQL),
 }

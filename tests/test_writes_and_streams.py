@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from trackfold.operators.milestones import milestone_rollup
 from trackfold.plans.fact import write_event_feed
 from trackfold.plans.milestones import delivery_milestones, ofd_milestones
 from trackfold.sources.tables import Tables, table_path
@@ -125,12 +126,39 @@ def test_incremental_refresh_ends_in_the_full_rebuild_state(spark, sf001):
     assert refreshed.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(refreshed).isEmpty()
 
 
+def test_new_journal_files_are_folded_without_reading_the_old_ones(spark, sf001, monkeypatch):
+    import trackfold.plans.incremental as inc
+    from trackfold.plans.fact import build_fact
+
+    t = Tables(spark, sf001)
+    folder = tempfile.mkdtemp(prefix="trackfold-appended-")
+    for name in ["shipment_snapshot", "geo", "facility_hub", "volumetric", "logistics_request", "shipment_notes"]:
+        os.symlink(table_path(sf001, name), table_path(folder, name))
+    journal = table_path(folder, "shipment_journal")
+    parts = t.shipment_journal.randomSplit([0.6, 0.4], seed=3)
+    parts[0].repartition(3).write.parquet(journal)
+
+    read = []
+    real = inc.read_files
+    monkeypatch.setattr(inc, "read_files", lambda spark, table, paths, name: read.append(paths) or real(spark, table, paths, name))
+    root = tempfile.mkdtemp(prefix="trackfold-appended-fact-")
+    inc.refresh_fact(spark, folder, root)
+    assert len(read[0]) == 3
+    inc.refresh_fact(spark, folder, root)
+    assert len(read) == 1  # nothing new, nothing read
+    parts[1].coalesce(1).write.mode("append").parquet(journal)
+    refreshed = inc.refresh_fact(spark, folder, root)
+    assert len(read[1]) == 1 and not set(read[1]) & set(read[0])
+    rebuilt = build_fact(Tables(spark, folder))
+    assert refreshed.exceptAll(rebuilt).isEmpty() and rebuilt.exceptAll(refreshed).isEmpty()
+
+
 def test_replayed_batch_after_a_crash_is_not_counted_twice(spark, sf001, monkeypatch):
-    import trackfold.streaming.keyed as keyed
+    from trackfold.sources.published import Published
 
     events = Tables(spark, sf001).event_minor
     landing = tempfile.mkdtemp(prefix="trackfold-crash-")
-    parts = _split_into_files(spark, events, os.path.join(landing, "staged"), 2)
+    parts = _split_into_files(spark, events, os.path.join(landing, "staged"), 3)
     feed = os.path.join(landing, "feed")
     os.makedirs(feed)
     for p in parts:
@@ -140,19 +168,29 @@ def test_replayed_batch_after_a_crash_is_not_counted_twice(spark, sf001, monkeyp
     work = tempfile.mkdtemp(prefix="trackfold-crash-work-")
     kw = {"checkpoint": os.path.join(work, "cp"), "target": os.path.join(work, "table"), "files_per_batch": 1}
 
-    real = keyed.upsert_by_key
+    real = Published.complete
     calls = []
 
-    def crash_after_second_write(*args, **kwargs):
-        real(*args, **kwargs)
-        calls.append(1)
-        if len(calls) == 2:
-            raise RuntimeError("simulated executor loss after the table was updated")
-
-    monkeypatch.setattr(keyed, "upsert_by_key", crash_after_second_write)
+    def crash(before):
+        def complete(self, version):
+            calls.append(version)
+            if not before:
+                real(self, version)
+            raise RuntimeError("simulated loss of the process")
+        return complete
+
+    # once after the second batch became visible, once before its replay did
+    second = crash(before=False)
+    monkeypatch.setattr(
+        Published, "complete", lambda self, version: (real if int(version.split("-")[0]) == 0 else second)(self, version)
+    )
+    with pytest.raises(Exception):
+        jobs.event_day_counts_stream(spark, feed, **kw)
+    monkeypatch.setattr(Published, "complete", crash(before=True))
     with pytest.raises(Exception):
         jobs.event_day_counts_stream(spark, feed, **kw)
-    monkeypatch.setattr(keyed, "upsert_by_key", real)
+    monkeypatch.setattr(Published, "complete", real)
+    assert [int(v.split("-")[0]) for v in calls] == [1, 1]
     result = jobs.event_day_counts_stream(spark, feed, **kw)
 
     expected = (
@@ -202,8 +240,9 @@ def test_a_changed_fact_definition_recomputes_every_shipment(spark, sf001, monke
     from trackfold.sources.tables import Tables as T
 
     t = T(spark, sf001)
-    before = {r.shipment_id: r.fingerprint for r in inc.shipment_fingerprints(t).collect()}
+    history = milestone_rollup(t.shipment_journal)
+    before = {r.shipment_id: r.fingerprint for r in inc.shipment_fingerprints(t, history).collect()}
     monkeypatch.setattr(inc, "DEFINITION_VERSION", inc.DEFINITION_VERSION + 1)
-    after = {r.shipment_id: r.fingerprint for r in inc.shipment_fingerprints(t).collect()}
+    after = {r.shipment_id: r.fingerprint for r in inc.shipment_fingerprints(t, history).collect()}
     assert before.keys() == after.keys()
     assert all(before[k] != after[k] for k in before)

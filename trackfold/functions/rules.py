@@ -256,7 +256,7 @@ def notes_by_type(notes: Column, note_type: str, slots: int = 3) -> Column:
 
 
 def origin_facility_fallback(src_id: Column, fallback_hub_type: Column, fallback_facility_id: Column,
-                             fallback_type: str) -> Column:
+                             fallback_type: str = "PL_FACILITY") -> Column:
     """Source address id unless missing or 0, else a fallback facility of the given hub type."""
     return (
         F.when(src_id.isNotNull() & (src_id != 0), src_id)

@@ -15,6 +15,11 @@ from pyspark.sql import functions as F
 from trackfold.sources.tables import scan_day_range
 
 
+def malformed_id(column: str) -> Column:
+    """Whether an event id starts with an upper-case 'S'; well-formed ids never do."""
+    return F.col(column).startswith("S")
+
+
 def range_summary(df: DataFrame, column: str) -> DataFrame:
     """One row: count, min and max of ``column``; an empty input gives (0, NULL, NULL)."""
     return df.agg(

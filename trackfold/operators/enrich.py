@@ -190,6 +190,14 @@ def attach_facilities(df: DataFrame, facility_hub: DataFrame, src_id: Column, ds
     )
 
 
+def attach_source_facility(df: DataFrame, source_facility: DataFrame) -> DataFrame:
+    """Left-join the facility that serves each row's source pincode, with its type."""
+    lookup = source_facility.select(
+        F.col("pincode").alias("_served"), "source_facility_id", F.col("hub_type").alias("source_facility_type")
+    )
+    return df.join(lookup, F.col("data.source_address.pincode") == F.col("_served"), "left").drop("_served")
+
+
 def in_scope(origin_serviceability: Column, destination_serviceability: Column, hub_type: Column) -> Column:
     """No 'Large' facility at either end (NULL kept) and a known hub that is not a bulk hub."""
     return (

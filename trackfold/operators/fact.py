@@ -24,7 +24,6 @@ from trackfold.operators.milestones import (
     outscan_milestones,
     standard_milestones,
 )
-from trackfold.sources.schemas import SNAPSHOT_DATA
 
 FACT_COLUMNS: list[tuple[str, str]] = [
     ("shipment_id", "string"),
@@ -193,6 +192,8 @@ class FactOptions:
     # (every feed row, on shipment id) or 'tracking_id' (every feed row, on tracking id,
     # missing and placeholder ids excluded).
     volumetric_join: str = "distinct_pairs"
+    # Origin facility looked up by source pincode where the source address has no id.
+    origin_fallback: bool = False
 
 
 def d(path: str) -> Column:
@@ -200,26 +201,33 @@ def d(path: str) -> Column:
     return F.col(f"data.{path}")
 
 
-def shipment_fact(snapshot: DataFrame, journal: DataFrame, geo: DataFrame, facility_hub: DataFrame,
+def shipment_fact(snapshot: DataFrame, journal: DataFrame | None, geo: DataFrame, facility_hub: DataFrame,
                   volumetric: DataFrame, requests: DataFrame, notes: DataFrame,
                   rules: RuleSet = DEFAULT_RULES, options: FactOptions = FactOptions(),
-                  link_source: DataFrame | None = None) -> DataFrame:
+                  link_source: DataFrame | None = None, milestones: DataFrame | None = None,
+                  source_facility: DataFrame | None = None) -> DataFrame:
     """Build the 100-column shipment fact, columns in their published order.
 
     ``link_source`` is the snapshot that return links are read from; it
     defaults to ``snapshot`` and differs only when the fact is built for a
     subset of shipments, whose links may come from any shipment.
+    ``milestones`` are the journal's, one row per ``shipment_id``, where they
+    are already known; the journal is then not read.  ``source_facility`` is
+    only needed with the option ``origin_fallback``.
     """
     specs = standard_milestones(rules)
     if options.any_case_first_receipt:
         specs = [first_hub_receipt_any_case() if m.name == "first_mh_tc_receive_time" else m for m in specs]
     if options.outscan_milestones:
         specs = specs + outscan_milestones()
-    rollup = milestone_rollup(journal, specs, key_alias="_rollup_key")
+    if milestones is None:
+        rollup = milestone_rollup(journal, specs, key_alias="_rollup_key")
+    else:
+        rollup = milestones.withColumnRenamed("shipment_id", "_rollup_key")
 
     # Rows out of scope leave before the shipments are shuffled, and before notes and links repeat them.
     current = enrich.attach_facilities(
-        _needed_fields(snapshot, options), facility_hub, d("source_address.id"), d("destination_address.id")
+        snapshot, facility_hub, d("source_address.id"), d("destination_address.id")
     ).where(
         enrich.in_scope(
             F.col("origin_serviceability"),
@@ -279,18 +287,16 @@ def shipment_fact(snapshot: DataFrame, journal: DataFrame, geo: DataFrame, facil
     enriched = enriched.withColumns({"_src_pin": src_pin, "_dst_pin": dst_pin})
     enriched = enrich.attach_geo(enriched, geo, "_src_pin", "_dst_pin")
 
+    if options.origin_fallback:
+        if source_facility is None:
+            raise ValueError("the option origin_fallback needs the table source_facility")
+        enriched = enrich.attach_source_facility(enriched, source_facility)
     if options.notes_from_snapshot:
         enriched = enriched.withColumns({"cs_notes": R.notes_by_type(d("notes"), "CS Notes"),
                                          "hub_notes": R.notes_by_type(d("notes"), "Hub Notes")})
     return enriched.select(*fact_projection(rules, options))
 
 
-def _needed_fields(snapshot: DataFrame, options: FactOptions) -> DataFrame:
-    """The snapshot without its list of notes, unless the fact takes its notes from there."""
-    fields = [f for f in SNAPSHOT_DATA.names if f != "notes" or options.notes_from_snapshot]
-    return snapshot.select("entityid", "updatedat", F.struct(*[d(f).alias(f) for f in fields]).alias("data"))
-
-
 def _notes_per_shipment(snapshot: DataFrame, notes: DataFrame, rules: RuleSet) -> DataFrame:
     """(shipment, notes) rows: every matching note, or one NULL row.
 
@@ -380,7 +386,8 @@ def _fact_projection(rules: RuleSet, options: FactOptions) -> list[Column]:
         "shipment_origin_mh_facility_id": F.col("origin_mh_facility_id"),
         "shipment_destination_mh_facility_id": R.destination_mother_hub(
             d("status"), F.col("destination_mh_facility_id"), rules),
-        "shipment_origin_facility_id": src_id,
+        "shipment_origin_facility_id": R.origin_facility_fallback(
+            src_id, F.col("source_facility_type"), F.col("source_facility_id")) if options.origin_fallback else src_id,
         "shipment_destination_facility_id": dst_facility,
         "shipment_current_hub_type": d("current_address.type"),
         "shipment_created_at_datetime": d("created_at"),

@@ -177,3 +177,11 @@ def milestone_rollup(journal: DataFrame, milestones: Sequence[Milestone] | None
     specs = list(milestones) if milestones is not None else standard_milestones()
     narrow = journal_projection(journal, key)
     return narrow.groupBy(F.col("_key").alias(key_alias)).agg(*[m.column() for m in specs])
+
+
+def merged_milestones(rollups: DataFrame, milestones: Sequence[Milestone] | None = None,
+                      key: str = "shipment_id") -> DataFrame:
+    """One row per entity from the milestones of several parts of its journal."""
+    specs = list(milestones) if milestones is not None else standard_milestones()
+    merge = {"min": F.min, "max": F.max, "count": F.sum}
+    return rollups.groupBy(key).agg(*[merge[m.kind](m.name).alias(m.name) for m in specs])

@@ -8,45 +8,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackfold.functions import rules as R
+from trackfold.operators import enrich
 from trackfold.operators.fact import FACT_COLUMN_NAMES, FactOptions, shipment_fact
 from trackfold.session import work_folder
+from trackfold.sources.published import Published
 from trackfold.sources.schemas import EVENT_FEED
-from trackfold.sources.sinks import overwrite_partitions, overwrite_table
+from trackfold.sources.sinks import overwrite_partitions
 from trackfold.sources.tables import Tables, table_path
 
 
 def build_fact(t: Tables, options: FactOptions = FactOptions()) -> DataFrame:
+    snapshot = t.shipment_snapshot if options.notes_from_snapshot else t.without("shipment_snapshot", "notes")
     return shipment_fact(
-        t.shipment_snapshot, t.shipment_journal, t.geo, t.facility_hub, t.volumetric,
+        snapshot, t.shipment_journal, t.geo, t.facility_hub, t.volumetric,
         t.logistics_request, t.shipment_notes, options=options,
+        source_facility=t.source_facility if options.origin_fallback else None,
     )
 
 
 # Every dormant variant of the fact switched on.
 ALL_VARIANTS = FactOptions(
     outscan_milestones=True, notes_from_snapshot=True, undirected_endpoints=True, territory_zone=True,
-    any_case_first_receipt=True, volumetric_join="tracking_id",
+    any_case_first_receipt=True, volumetric_join="tracking_id", origin_fallback=True,
 )
 
 
 def shipment_fact_all_variants(spark: SparkSession, folder: str) -> DataFrame:
     """The fact with every dormant variant on: outscan times filled, notes from the shipment's own
     notes, plain (undirected) endpoints, territory-based finance zone, case-insensitive first
-    mother-hub receipt, and every weight row attached by tracking id.  Comparing it with the
+    mother-hub receipt, every weight row attached by tracking id, and the origin facility looked up
+    by pincode where the address names none.  Comparing it with the
     standard fact shows what each variant would change."""
     return build_fact(Tables(spark, folder), ALL_VARIANTS)
 
 
-def rebuild_fact(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Overwrite the fact table at ``target`` from the tables in ``folder`` and return it."""
-    overwrite_table(build_fact(Tables(spark, folder)), target, FACT_COLUMN_NAMES)
-    return spark.read.parquet(target)
+def rebuild_fact(spark: SparkSession, folder: str, root: str) -> DataFrame:
+    """Publish the fact under ``root``, computed from the tables in ``folder``, and return it.
+
+    Readers of ``Published(spark, root).read("fact")`` see the version before until this one is complete.
+    """
+    tables = Published(spark, root)
+    version = tables.begin()
+    tables.write_whole(version, "fact", build_fact(Tables(spark, folder)).select(*FACT_COLUMN_NAMES))
+    tables.complete(version)
+    return tables.read("fact")
 
 
 def shipment_fact_rebuild(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the wide shipment fact into the shared folder's fact table and read it back."""
-    target = os.path.join(work_folder(spark, "shipment_fact", folder), "table")
-    return rebuild_fact(spark, folder, target)
+    return rebuild_fact(spark, folder, work_folder(spark, "shipment_fact_versions", folder))
 
 
 def write_event_feed(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -62,22 +72,28 @@ def event_feed_partition_write(spark: SparkSession, folder: str) -> DataFrame:
     return write_event_feed(spark, table_path(folder, "event_minor"), target)
 
 
-def origin_facility_fallback(spark: SparkSession, folder: str,
-                             fallback_hub_types: tuple[str, ...] = ("PL_FACILITY",)) -> DataFrame:
-    """Origin facility from the source address id, or a fallback facility when it is missing or 0.
+def origin_facility_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Origin facility from the source address id, or the source pincode's own facility when the id is missing or 0.
 
-    The fallback is the shipment's current hub when that hub is one of
-    ``fallback_hub_types`` (the shipment is still at a facility of the network).
+    The looked-up facility counts only if it is of the network's own type,
+    compared exactly; otherwise the origin stays unknown.
     """
-    s = Tables(spark, folder).shipment_snapshot
-    src_id = F.col("data.source_address.id")
-    hub_type = F.col("data.current_address.type")
-    fallback_type = F.when(hub_type.isin(list(fallback_hub_types)), F.lit("FACILITY")).otherwise(hub_type)
-    return s.select(
+    t = Tables(spark, folder)
+    return enrich.attach_source_facility(t.shipment_snapshot, t.source_facility).select(
         F.col("entityid").alias("shipment_id"),
-        src_id.alias("source_address_id"),
-        F.col("data.current_address.id").alias("fallback_facility_id"),
-        hub_type.alias("fallback_hub_type"),
-        R.origin_facility_fallback(src_id, fallback_type, F.col("data.current_address.id"),
-                                   fallback_type="FACILITY").alias("shipment_origin_facility_id"),
+        F.col("data.source_address.id").alias("source_address_id"),
+        "source_facility_id",
+        F.col("source_facility_type").alias("source_facility_hub_type"),
+        R.origin_facility_fallback(
+            F.col("data.source_address.id"), F.col("source_facility_type"), F.col("source_facility_id")
+        ).alias("shipment_origin_facility_id"),
     )
+
+
+ORIGIN_FACILITY_FALLBACK_SQL = """
+SELECT s.entityid AS shipment_id, s.data.source_address.id AS source_address_id, f.source_facility_id,
+       f.hub_type AS source_facility_hub_type,
+       CASE WHEN s.data.source_address.id <> 0 THEN s.data.source_address.id
+            WHEN f.hub_type = 'PL_FACILITY' THEN f.source_facility_id END AS shipment_origin_facility_id
+FROM shipment_snapshot s LEFT JOIN source_facility f ON f.pincode = s.data.source_address.pincode
+"""

@@ -1,38 +1,35 @@
 """Incremental refresh of the shipment fact.
 
-Each shipment gets a fingerprint of every input row that can change its fact
-rows: its snapshot row and journal rows, its weights, requests and links, the
-notes of its tracking id, and the lookup rows of its pincodes and facilities,
-together with the version of the fact's definition.
-A refresh recomputes the fact only for shipments whose fingerprint changed
-(or appeared, or vanished) and replaces exactly their rows in a table
-partitioned by a hash bucket of the shipment id, rewriting only the touched
-buckets.
-
-Restart safety: fingerprints live in two slots.  A refresh replaces the fact
-rows first and then writes the new fingerprints into the slot that is not in
-use; the slot with the highest complete version counts.  A run stopped at any
-point leaves the old fingerprints in place, so the next run recomputes the same
-shipments and replaces their rows again with the same values.  Without any
-fingerprints, the fact's own shipments are checked too, so vanished ones go.
+A refresh reads only the journal files that came since the last one.  Their
+milestones are folded into a stored state of one row per shipment: times by
+minimum or maximum, counts by sum.  If a known file is gone or was changed, or
+the fact is defined anew, the whole journal is folded again.
+
+Each shipment then gets a fingerprint of everything that can change its fact
+rows: its snapshot row and milestones, its weights, requests and links, the
+notes of its tracking id, and the lookup rows of its pincodes and facilities.
+The fact is computed again only for shipments whose fingerprint changed,
+appeared or vanished.
+
+Journal files, milestones, fingerprints and fact are one set of published
+tables: a new version of all four becomes visible at once, as the last step.  A
+run stopped at any point leaves the old version, from which the next one starts.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackfold.operators import enrich
 from trackfold.operators.fact import FACT_COLUMN_NAMES, shipment_fact
-from trackfold.session import shared_folder, work_folder
-from trackfold.sources.sinks import _path_exists, read_keyed, replace_keys
-from trackfold.sources.tables import Tables
-
+from trackfold.operators.milestones import merged_milestones, milestone_rollup
+from trackfold.session import work_folder
+from trackfold.sources.published import DELETED, Published
+from trackfold.sources.tables import Tables, list_files, read_files, table_path
 
-#: Part of every fingerprint.  Raise it when the fact is computed differently, to refresh every shipment.
-DEFINITION_VERSION = 1
+#: Stored with the state.  Raise it when the fact is computed differently, to compute everything again.
+DEFINITION_VERSION = 2
 
 
 def _row_hash(*cols: str | Column) -> Column:
@@ -51,10 +48,11 @@ def _digest(df: DataFrame, key: Column, row_hash: Column, name: str) -> DataFram
     )
 
 
-def shipment_fingerprints(t: Tables) -> DataFrame:
-    """(shipment_id, fingerprint) for every snapshot shipment."""
+def shipment_fingerprints(t: Tables, milestones: DataFrame) -> DataFrame:
+    """(shipment_id, fingerprint) for every snapshot shipment, given all shipments' milestones."""
     s = t.shipment_snapshot
-    journal = _digest(t.shipment_journal, F.col("entityid"), _row_hash("entityid", "updatedat", "data"), "journal")
+    measures = [c for c in milestones.columns if c != "shipment_id"]
+    history = milestones.select(F.col("shipment_id").alias("_history_key"), _row_hash(*measures).alias("history"))
     weights = _digest(t.volumetric, F.col("shipment_id"), _row_hash("shipment_id", "volumetric_weight"), "weights")
     req = t.logistics_request.select(F.explode("data.reference_ids").alias("_sid"), "data")
     requests = _digest(req, F.col("_sid"), _row_hash("data"), "requests")
@@ -68,7 +66,7 @@ def shipment_fingerprints(t: Tables) -> DataFrame:
     )
     geo = _digest(t.geo, F.col("data.pincode"), _row_hash("data"), "geo")
     hubs = _digest(t.facility_hub, F.col("facility_id"), _row_hash("facility_id", "mh_facility_id", "serviceability"),
-                "hubs")
+                   "hubs")
 
     src_pin, dst_pin = enrich.customer_oriented_pincodes(s)
     base = s.select(
@@ -82,7 +80,7 @@ def shipment_fingerprints(t: Tables) -> DataFrame:
     g2 = geo.select(F.col("_geo_key").alias("_geo_key2"), F.col("geo").alias("geo2"))
     h2 = hubs.select(F.col("_hubs_key").alias("_hubs_key2"), F.col("hubs").alias("hubs2"))
     joined = (
-        base.join(journal, k == F.col("_journal_key"), "left")
+        base.join(history, k == F.col("_history_key"), "left")
         .join(weights, k == F.col("_weights_key"), "left")
         .join(requests, k == F.col("_requests_key"), "left")
         .join(links, k == F.col("_links_key"), "left")
@@ -95,56 +93,67 @@ def shipment_fingerprints(t: Tables) -> DataFrame:
         .join(hubs, F.col("_sf") == F.col("_hubs_key"), "left")
         .join(h2, F.col("_df") == F.col("_hubs_key2"), "left")
     )
-    parts = F.struct(F.lit(DEFINITION_VERSION).alias("_definition"), "_self", "journal", "weights", "requests",
+    parts = F.struct(F.lit(DEFINITION_VERSION).alias("_definition"), "_self", "history", "weights", "requests",
                      "links", "notes", "geo", "geo2", "hubs", "hubs2")
     return joined.select("shipment_id", F.xxhash64(F.to_json(parts, {"ignoreNullFields": "false"})).alias("fingerprint"))
 
 
-def _subset_fact(t: Tables, keys: DataFrame) -> DataFrame:
+def _refresh_milestones(spark: SparkSession, journal: str, tables: Published, version: str) -> DataFrame:
+    """Fold new journal files into the stored milestones and return those of all shipments."""
+    files = list_files(spark, journal).withColumn("definition", F.lit(DEFINITION_VERSION))
+    stored = tables.exists("milestones")
+    if stored:
+        known = tables.read("journal_files")
+        stored = known.exceptAll(files).isEmpty()
+    new = files.exceptAll(known) if stored else files
+    paths = [row["path"] for row in new.select("path").collect()]
+    if paths or not stored:
+        fresh = milestone_rollup(read_files(spark, journal, paths, "shipment_journal"))
+        if stored:
+            touched = fresh.select(F.col("shipment_id").alias("_touched"))
+            before = tables.read("milestones", "shipment_id")
+            before = before.join(touched, F.col("shipment_id") == F.col("_touched"), "left_semi")
+            fresh = merged_milestones(fresh.unionByName(before))
+            tables.write_changes(version, "milestones", "shipment_id", fresh)
+        else:
+            tables.write_whole(version, "milestones", fresh)
+        tables.write_whole(version, "journal_files", files)
+    return tables.read("milestones", "shipment_id", version)
+
+
+def _subset_fact(t: Tables, milestones: DataFrame, keys: DataFrame) -> DataFrame:
     """Fact rows of the shipments in ``keys``, equal to their rows in a full rebuild."""
     k = keys.select(F.col("shipment_id").alias("_k"))
-    snapshot = t.shipment_snapshot.join(k, F.col("entityid") == F.col("_k"), "left_semi")
-    journal = t.shipment_journal.join(k, F.col("entityid") == F.col("_k"), "left_semi")
-    volumetric = t.volumetric.join(k, F.col("shipment_id") == F.col("_k"), "left_semi")
-    return shipment_fact(snapshot, journal, t.geo, t.facility_hub, volumetric, t.logistics_request,
-                         t.shipment_notes, link_source=t.shipment_snapshot)
+    snapshot = t.without("shipment_snapshot", "notes").join(k, F.col("entityid") == F.col("_k"), "left_semi")
+    return shipment_fact(snapshot, None, t.geo, t.facility_hub, t.volumetric, t.logistics_request,
+                         t.shipment_notes, link_source=t.shipment_snapshot, milestones=milestones)
 
 
 def refresh_fact(spark: SparkSession, folder: str, target_root: str) -> DataFrame:
     """Bring the fact under ``target_root`` up to date with the tables in ``folder``; return it."""
     t = Tables(spark, folder)
-    shared_folder(spark)
-    fact_path = os.path.join(target_root, "fact")
-    slots = [os.path.join(target_root, f"fingerprints_{name}") for name in "ab"]
-    versions = [_version(spark, slot) for slot in slots]
-    current, spare = (0, 1) if versions[0] > versions[1] else (1, 0)
-
-    new = shipment_fingerprints(t).checkpoint()
-    if versions[current]:
-        old = spark.read.parquet(slots[current]).select("shipment_id", F.col("fingerprint").alias("_old"))
-        changed = new.join(old, "shipment_id", "full_outer").where(
+    tables = Published(spark, target_root)
+    version = tables.begin()
+    milestones = _refresh_milestones(spark, table_path(folder, "shipment_journal"), tables, version)
+
+    new = shipment_fingerprints(t, milestones)
+    if tables.exists("fingerprints"):
+        old = tables.read("fingerprints", "shipment_id").select(
+            F.col("shipment_id").alias("_id"), F.col("fingerprint").alias("_old")
+        )
+        differ = new.join(old, F.col("shipment_id") == F.col("_id"), "full_outer").where(
             ~F.col("fingerprint").eqNullSafe(F.col("_old"))
-        ).select("shipment_id")
-    else:
-        changed = new.select("shipment_id")
-        if _path_exists(spark, fact_path):
-            changed = changed.union(read_keyed(spark, fact_path).select("shipment_id")).distinct()
-    changed = changed.checkpoint()
-    if not changed.isEmpty() or not _path_exists(spark, fact_path):
-        rows = _subset_fact(t, changed).select(*FACT_COLUMN_NAMES)
-        replace_keys(rows, changed, fact_path, os.path.join(target_root, "staging"), "shipment_id")
-    new.withColumn("version", F.lit(versions[current] + 1)).write.mode("overwrite").parquet(slots[spare])
-    return read_keyed(spark, fact_path).select(*FACT_COLUMN_NAMES)
-
-
-def _version(spark: SparkSession, slot: str) -> int:
-    """Version of the fingerprints in a slot; 0 if it is missing or was not written to its end."""
-    if not _path_exists(spark, os.path.join(slot, "_SUCCESS")):
-        return 0
-    first = spark.read.schema("version int").parquet(slot).first()
-    return first["version"] if first else 0
+        )
+        new = differ.select(F.coalesce("shipment_id", "_id").alias("shipment_id"), "fingerprint")
+    tables.write_changes(version, "fingerprints", "shipment_id", new)
+    changed = tables.changes(version, "fingerprints")
+    if not changed.isEmpty() or not tables.exists("fact"):
+        rows = _subset_fact(t, milestones, changed).select(*FACT_COLUMN_NAMES)
+        tables.write_changes(version, "fact", "shipment_id", rows, changed)
+    tables.complete(version)
+    return tables.read("fact", "shipment_id").select(*FACT_COLUMN_NAMES)
 
 
 def fact_incremental_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the shared folder's incrementally maintained fact and read it back."""
-    return refresh_fact(spark, folder, work_folder(spark, "fact_incremental", folder))
+    return refresh_fact(spark, folder, work_folder(spark, "fact_refresh", folder))

@@ -8,7 +8,6 @@ hash aggregate over a narrow projection of the journal.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from trackfold.functions import rules as R
@@ -19,6 +18,7 @@ from trackfold.operators.milestones import (
     select_milestones,
     standard_milestones,
 )
+from trackfold.operators.ordered import with_neighbours
 from trackfold.sources.tables import Tables
 
 
@@ -261,8 +261,8 @@ FROM shipment_journal GROUP BY entityid
 def shipment_status_history(spark: SparkSession, folder: str) -> DataFrame:
     """The journal as one row per version with its validity period, for looking up any shipment at any time.
 
-    Equal versions become one row with their number of copies.  No list is
-    built per shipment, so a looping shipment only means more rows.
+    Equal versions become one row with their number of copies.  A shipment
+    with a very long history is ordered in time slices, by several tasks.
     """
     versions = (
         Tables(spark, folder).shipment_journal
@@ -275,12 +275,9 @@ def shipment_status_history(spark: SparkSession, folder: str) -> DataFrame:
         )
         .agg(F.count(F.lit(1)).alias("copies"))
     )
-    order = W.partitionBy("shipment_id").orderBy("valid_from", "status", "hub_type", "hub_id")
-    return versions.select(
-        "shipment_id",
-        F.row_number().over(order).cast("long").alias("position"),
-        "valid_from",
-        F.lead("valid_from").over(order).alias("valid_to"),
+    order = ["valid_from", "status", "hub_type", "hub_id"]
+    return with_neighbours(versions, "shipment_id", order, ["valid_from"]).select(
+        "shipment_id", "position", "valid_from", F.col("next.valid_from").alias("valid_to"),
         "status", "hub_type", "hub_id", "copies",
     )
 

@@ -10,6 +10,7 @@ from trackfold.functions.columns import element_or_null, hours_between, utc_date
 from trackfold.functions.rules import DEFAULT_RULES
 from trackfold.operators import enrich
 from trackfold.operators.milestones import RECEIVED, milestone_rollup, select_milestones
+from trackfold.operators.ordered import with_neighbours
 from trackfold.plans.enrichment import _geo_args, _geo_rows, _facility_rows, _snapshot_with_groups
 from trackfold.session import shared_folder
 from trackfold.sources.tables import Tables
@@ -678,11 +679,10 @@ def hub_transfer_flows(spark: SparkSession, folder: str) -> DataFrame:
     seen = Tables(spark, folder).shipment_journal.select(
         "entityid", "updatedat", F.col("data.current_address.id").alias("to_hub_id")
     ).where("to_hub_id is not null").distinct()
-    order = Window.partitionBy("entityid").orderBy("updatedat", "to_hub_id")
-    moves = seen.select(
+    moves = with_neighbours(seen, "entityid", ["updatedat", "to_hub_id"], ["updatedat", "to_hub_id"]).select(
         "entityid", "to_hub_id",
-        F.lag("to_hub_id").over(order).alias("from_hub_id"),
-        ((F.unix_micros("updatedat") - F.unix_micros(F.lag("updatedat").over(order))) / 3.6e9).alias("_hours"),
+        F.col("previous.to_hub_id").alias("from_hub_id"),
+        hours_between(F.col("updatedat"), F.col("previous.updatedat")).alias("_hours"),
     ).where("from_hub_id <> to_hub_id")
     # First per shipment, so that a looping shipment counts as one row and no distinct count is needed.
     per_shipment = moves.groupBy("from_hub_id", "to_hub_id", "entityid").agg(

@@ -119,6 +119,7 @@ SCHEMAS: dict[str, StructType] = {
     "geo": _envelope(GEO_DATA),
     "logistics_request": _envelope(REQUEST_DATA),
     "facility_hub": _struct(("facility_id", L), ("mh_facility_id", L), ("serviceability", S)),
+    "source_facility": _struct(("pincode", S), ("source_facility_id", L), ("hub_type", S)),
     "volumetric": _struct(
         ("shipment_id", S),
         ("volumetric_weight", D),

@@ -1,27 +1,17 @@
 """Table writers.
 
-``overwrite_table`` replaces a whole table; ``overwrite_partitions`` replaces
-only the partitions present in the input (dynamic partition overwrite), so a
-rerun after a stop, or a second run with the same input, leaves the same table.
-Spark's commit protocol stages files and moves them on job commit, so readers
-never see a half-written partition.
+``overwrite_partitions`` replaces only the partitions present in the input
+(dynamic partition overwrite), so a rerun after a stop, or a second run with the
+same input, leaves the same table.  ``overwrite_catalog_table`` replaces every
+row of a catalog table.  Whole tables that must stay readable while they are
+replaced are written by ``sources.published``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def overwrite_table(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> None:
-    """Replace every row of the Parquet table at ``path`` with ``df``.
-
-    ``columns`` fixes the stored column order (the target binds by position).
-    """
-    out = df.select(*columns) if columns else df
-    out.write.mode("overwrite").parquet(path)
+from pyspark.sql import DataFrame
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -41,78 +31,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     )
 
 
-BUCKET_COLUMN = "_bucket"
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
-
-
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path``, on any file system that Spark reaches, is a folder."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
-def upsert_by_key(batch: DataFrame, target: str, staging: str, key: str, buckets: int = 64) -> None:
-    """Replace the rows of ``target`` whose ``key`` appears in ``batch`` by the batch's rows.
-
-    The target is partitioned by a hash bucket of the key.  Only the buckets
-    the batch touches are rewritten: their merged contents are first written
-    to ``staging`` and then swapped in with a dynamic partition overwrite, so
-    the target is never read and overwritten by the same job.  Replacing a key
-    with its latest value is idempotent, so replaying a batch after a failure,
-    even one that stopped half-way through the swap, ends in the same table.
-    """
-    replace_keys(batch, batch.select(key), target, staging, key, buckets)
-
-
-def bucket_of(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def replace_keys(rows: DataFrame, keys: DataFrame, target: str, staging: str, key: str,
-                 buckets: int = 64) -> None:
-    """Replace every target row whose key is in ``keys`` by the ``rows`` with that key.
-
-    A key may own several rows, or none after the replacement (a deletion).
-    """
-    spark = rows.sparkSession
-    keys = keys.select(key).distinct().withColumn(BUCKET_COLUMN, bucket_of(key, buckets)).persist()
-    try:
-        keyed = rows.withColumn(BUCKET_COLUMN, bucket_of(key, buckets))
-        if _path_exists(spark, target):
-            touched = keys.select(BUCKET_COLUMN).distinct()
-            current = spark.read.parquet(target).join(touched, BUCKET_COLUMN, "left_semi")
-            merged = current.join(keys.select(key), key, "left_anti").unionByName(keyed)
-            # A dynamic overwrite leaves partitions alone that get no rows, so each touched one gets an empty row.
-            merged = merged.dropna("all", subset=rows.columns).unionByName(touched, allowMissingColumns=True)
-        else:
-            merged = keyed
-        merged.write.mode("overwrite").parquet(staging)
-    finally:
-        keys.unpersist()
-    overwrite_partitions(spark.read.parquet(staging), target, [BUCKET_COLUMN])
-    _delete(spark, staging)
-
-
-def _delete(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this module wrote in the same call."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
-def read_keyed(spark: SparkSession, target: str) -> DataFrame:
-    """Read a table written by ``upsert_by_key`` without its bucket column and the buckets' empty rows."""
-    return spark.read.parquet(target).drop(BUCKET_COLUMN).dropna("all")
-
-
 class ColumnOrderMismatch(ValueError):
     """A catalog table's columns differ from the columns about to be written by position."""
 

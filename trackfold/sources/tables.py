@@ -11,6 +11,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from trackfold.sources.schemas import SCHEMAS, check_schema
 
@@ -52,6 +53,26 @@ def read_table(spark: SparkSession, folder: str, name: str, validate: bool = Tru
     return read_declared(spark, table_path(folder, name), name, validate)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, on any file system that Spark reaches, is a folder."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The data files under ``path`` with their size and modification time; no file is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.select("path", "length", "modificationTime")
+
+
+def read_files(spark: SparkSession, table: str, paths: list[str], name: str) -> DataFrame:
+    """Some Parquet files of the table at ``table``, read with the declared schema of table ``name``."""
+    read_declared(spark, table, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(*paths) if paths else spark.createDataFrame([], SCHEMAS[name])
+
+
 class Tables:
     """Lazy accessor for the tables of one folder, validating each schema once."""
 
@@ -71,6 +92,13 @@ class Tables:
     def get(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def without(self, name: str, *fields: str) -> DataFrame:
+        """A table whose scan leaves some fields of its ``data`` unread, whatever the plan above it looks like."""
+        full = self.get(name).schema
+        data = StructType([f for f in full["data"].dataType.fields if f.name not in fields])
+        narrow = StructType([StructField(f.name, data if f.name == "data" else f.dataType) for f in full.fields])
+        return self.spark.read.schema(narrow).parquet(table_path(self.folder, name))
+
 
 def scan_day_range(events: DataFrame, lo: int, hi: int, day: str = "day") -> DataFrame:
     """Rows whose ``day`` key lies in the inclusive range [lo, hi].

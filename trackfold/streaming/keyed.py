@@ -2,10 +2,12 @@
 
 The aggregation keeps per-key state in Spark's state store, so each
 micro-batch emits only the keys whose value changed ("update" mode), with
-their full current value.  ``foreachBatch`` replaces those keys in a
-bucket-partitioned table.  Together with the query checkpoint this gives
-exactly-once results: a restart resumes from the last committed batch, and a
-replayed batch replaces keys with the same values instead of adding to them.
+their full current value.  ``foreachBatch`` writes just those rows as one
+version of the table, numbered like the batch.  Together with the query
+checkpoint this gives exactly-once results: a restart resumes from the last
+committed batch, and a replayed batch replaces keys with the same values
+instead of adding to them.
+Checkpoint and table belong together: to start over, name new folders for both.
 
 No watermark is set: a late row still updates its key, as the jobs require.
 State therefore grows with the number of keys; deployments with unbounded
@@ -19,12 +21,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from trackfold.sources.schemas import SCHEMAS
-from trackfold.sources.sinks import is_directory, read_keyed, upsert_by_key
 from trackfold.session import work_folder
+from trackfold.sources.published import Published
+from trackfold.sources.tables import is_directory
 
 #: Part of the default folders of checkpoints and tables.  Raise it when a streamed aggregate changes, because
 #: stored state only fits the aggregation that wrote it.
-STATE_VERSION = 1
+STATE_VERSION = 2
 
 
 def stream_source(spark: SparkSession, path: str, name: str, files_per_batch: int = 64) -> DataFrame:
@@ -56,14 +59,12 @@ def run_keyed_upsert(aggregated: DataFrame, key: str, job: str, source: str,
     root = work_folder(spark, job, source, str(STATE_VERSION))
     checkpoint = checkpoint or os.path.join(root, "checkpoint")
     target = target or os.path.join(root, "table")
-    staging_root = os.path.join(root, "staging")
+    table = Published(spark, target)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            upsert_by_key(batch, target, os.path.join(staging_root, f"batch={batch_id}"), key)
-        finally:
-            batch.unpersist()
+        version = table.begin(batch_id)
+        table.write_changes(version, "rows", key, batch)
+        table.complete(version)
 
     query = (
         aggregated.writeStream.outputMode("update")
@@ -78,4 +79,4 @@ def run_keyed_upsert(aggregated: DataFrame, key: str, job: str, source: str,
         raise TimeoutError(f"{job} did not finish consuming {source}")
     if query.exception() is not None:
         raise query.exception()
-    return read_keyed(spark, target)
+    return table.read("rows", key)
