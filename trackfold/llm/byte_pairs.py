@@ -184,10 +184,14 @@ class BytePairs:
 
 
 class Encoder:
-    """Encodes texts and remembers the ids of words it has met, by the words' 64-bit hashes."""
+    """Encodes texts and remembers the ids of words it has met, by the words' hashes.
 
-    def __init__(self, pairs: BytePairs):
+    Without ``specials``, the strings of special tokens inside texts are plain text.
+    """
+
+    def __init__(self, pairs: BytePairs, specials: bool = True):
         self.pairs = pairs
+        self.special = pairs.special if specials else {}
         self.classes = character_classes()
         self._forget()
 
@@ -197,13 +201,15 @@ class Encoder:
         self.ids = np.zeros(0, dtype=np.int64)
         self.lengths = np.zeros(0, dtype=np.int64)
         self.starts = np.zeros(0, dtype=np.int64)
+        self.text = np.zeros(0, dtype=np.uint8)  # of all remembered words
+        self.text_lengths = np.zeros(0, dtype=np.int64)
 
     def _specials(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and id of every special token inside a text, from left to right."""
-        if not self.pairs.special:
+        if not self.special:
             return (np.zeros(0, dtype=np.int64),) * 3
-        pattern = b"|".join(regex.escape(s.encode()) for s in sorted(self.pairs.special, key=len, reverse=True))
-        found = [(m.start(), m.end(), self.pairs.special[m[0].decode()]) for m in regex.finditer(pattern, memoryview(data))]
+        pattern = b"|".join(regex.escape(s.encode()) for s in sorted(self.special, key=len, reverse=True))
+        found = [(m.start(), m.end(), self.special[m[0].decode()]) for m in regex.finditer(pattern, memoryview(data))]
         start, end, token = np.array(found, dtype=np.int64).reshape(-1, 3).T
         whole = np.searchsorted(offsets, start, "right") == np.searchsorted(offsets, end, "left")
         return start[whole], end[whole], token[whole]
@@ -230,17 +236,27 @@ class Encoder:
         fresh[inner] = self.hashes[at[inner]] != distinct[inner]
         if fresh.any():
             new = starts[first[fresh]], (ends - starts)[first[fresh]]
-            ids, lengths = self.pairs.merge(data[spans(*new)], new[1])
+            text = data[spans(*new)]
+            ids, lengths = self.pairs.merge(text, new[1])
             if len(special):
                 ids, lengths = self._with_specials(ids, lengths, distinct[fresh], token)
             self.hashes = np.insert(self.hashes, at[fresh], distinct[fresh])
             self.place = np.insert(self.place, at[fresh], len(self.lengths) + np.arange(len(lengths)))
             self.ids, self.lengths = np.concatenate([self.ids, ids]), np.concatenate([self.lengths, lengths])
             self.starts = np.cumsum(self.lengths) - self.lengths
+            self.text = np.concatenate([self.text, text])
+            self.text_lengths = np.concatenate([self.text_lengths, new[1]])
         word = self.place[np.searchsorted(self.hashes, distinct)][which]
-        lengths = self.lengths[word]
+        lengths, ids = self.lengths[word], self.ids[spans(self.starts[word], self.lengths[word])]
+        text_starts = np.cumsum(self.text_lengths) - self.text_lengths
+        if not np.array_equal(self.text[spans(text_starts[word], self.text_lengths[word])], data):
+            # Two different words share a hash: encode every word by itself and start the memory anew.
+            self._forget()
+            ids, lengths = self.pairs.merge(data, ends - starts)
+            if len(special):
+                ids, lengths = self._with_specials(ids, lengths, hashes, token)
         sums = np.concatenate([[0], np.cumsum(lengths)])
-        return self.ids[spans(self.starts[word], lengths)], sums[np.searchsorted(starts, offsets)]
+        return ids, sums[np.searchsorted(starts, offsets)]
 
     @staticmethod
     def _with_specials(

@@ -18,7 +18,6 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_BASE = 0x5851F42D4C957F2D  # any odd number: powers stay invertible modulo 2**64
 SHINGLE_WORDS = 5
 
 
@@ -35,44 +34,77 @@ def mix(h: np.ndarray) -> np.ndarray:
     return out
 
 
-def _byte_values() -> np.ndarray:
-    """One random 64-bit value per byte."""
-    values = mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN)
-    return values
+#: Modulus of all range hashes.  A prime, so that no pattern of bytes cancels out whatever the text.
+PRIME = np.uint64((1 << 31) - 1)
+#: Pairs of bases; each pair gives an independent hash of 62 bits.
+BASES = ((1_403_580_811, 810_728_407), (2_021_759_933, 1_178_923_657))
 
 
-EXACT = _byte_values()
+def _modulo(x: np.ndarray) -> np.ndarray:
+    """``x`` below 2**62 modulo the prime."""
+    x = (x & PRIME) + (x >> np.uint64(31))
+    return np.where(x >= PRIME, x - PRIME, x)
+
+
+#: One random value below the prime per byte.
+EXACT = _modulo(mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN) >> np.uint64(2))
 #: A-Z share the values of a-z.
 FOLDED = EXACT.copy()
 FOLDED[65:91] = EXACT[97:123]
 
 
 class _Powers:
-    """Powers of the hash base and of its inverse, grown as texts need them."""
+    """Powers of a hash base, grown as texts need them."""
 
-    def __init__(self) -> None:
-        self.up = np.ones(1, dtype=np.uint64)
-        self.down = np.ones(1, dtype=np.uint64)
+    def __init__(self, base: int) -> None:
+        self.base = base
+        self.known = np.ones(1, dtype=np.uint64)
+
+    def get(self, n: int) -> np.ndarray:
+        while len(self.known) < n:
+            next_ = pow(self.base, len(self.known), int(PRIME))
+            self.known = np.concatenate([self.known, _modulo(self.known * np.uint64(next_))])
+        return self.known
 
-    @staticmethod
-    def _of(base: int, size: int) -> np.ndarray:
-        factors = np.full(size + 1, base, dtype=np.uint64)
-        factors[0] = 1
-        return np.cumprod(factors, dtype=np.uint64)
 
-    def get(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            size = max(n, 2 * len(self.up), 1 << 18)
-            self.up, self.down = self._of(_BASE, size), self._of(pow(_BASE, -1, 1 << 64), size)
-        return self.up[:n], self.down
+_UP = {base: _Powers(base) for pair in BASES for base in pair}
+_DOWN = {base: _Powers(pow(base, -1, int(PRIME))) for pair in BASES for base in pair}
 
 
-_POWERS = _Powers()
+class RangeHashes:
+    """Hashes of any byte ranges of a text, from prefix sums of its polynomial modulo a prime."""
+
+    def __init__(self, data: np.ndarray, values: np.ndarray = FOLDED, pair: int = 0):
+        self.bases, self.sums = BASES[pair], []
+        for base in self.bases:
+            terms = values[data]
+            terms *= _UP[base].get(len(data) + 1)[: len(data)]
+            high = terms >> np.uint64(31)
+            terms &= PRIME
+            terms += high  # below 2**32, so that sums of texts under 4 GB are exact
+            sums = np.zeros(len(data) + 1, dtype=np.uint64)
+            np.cumsum(terms, out=sums[1:])
+            self.sums.append(sums)
+
+    def _value(self, lane: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        sums, base = self.sums[lane], self.bases[lane]
+        return _modulo((sums[ends] - sums[starts]) % PRIME * _DOWN[base].get(len(sums))[starts])
+
+    @staticmethod
+    def _mixed(lanes: list[np.ndarray], lengths: np.ndarray) -> np.ndarray:
+        return mix((lanes[0] << np.uint64(31) | lanes[1]) + lengths.astype(np.uint64) * GOLDEN)
 
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """One hash per range; equal ranges have equal hashes, whatever text they are from."""
+        return self._mixed([self._value(lane, starts, ends) for lane in (0, 1)], ends - starts)
 
-def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``n`` powers of the hash base, and at least as many of its inverse."""
-    return _POWERS.get(n)
+    def without(self, starts: np.ndarray, ends: np.ndarray, gone: np.ndarray, rest: np.ndarray) -> np.ndarray:
+        """The hash of each range as if it never had its bytes from ``gone`` to ``rest``."""
+        lanes = []
+        for lane, base in enumerate(self.bases):
+            tail = _modulo(self._value(lane, rest, ends) * _UP[base].get(len(self.sums[lane]))[gone - starts])
+            lanes.append(_modulo(self._value(lane, starts, gone) + tail))
+        return self._mixed(lanes, ends - starts - (rest - gone))
 
 
 def text_arrays(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,11 +165,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
 
 def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = FOLDED) -> np.ndarray:
     """A 64-bit hash of each byte range; by default ranges that differ only in the case of A-Z are equal."""
-    up, down = _POWERS.get(len(data))
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(values[data] * up, out=sums[1:])
-    h = (sums[ends] - sums[starts]) * down[starts]
-    return mix(h + (ends - starts).astype(np.uint64) * GOLDEN)
+    return RangeHashes(data, values).of(starts, ends)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

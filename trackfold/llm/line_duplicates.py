@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trackfold.llm.flat_text import EXACT, GOLDEN, mix, pieces, powers, range_hashes, text_arrays
+from trackfold.llm.flat_text import EXACT, GOLDEN, RangeHashes, mix, pieces, text_arrays
 from trackfold.session import shared_folder
 
 #: Shorter lines, in characters, have no misspelled copies: there, one other character makes another word or number.
@@ -49,7 +49,7 @@ def line_ranges(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, ends, first
 
 
-def part_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def part_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: RangeHashes) -> np.ndarray:
     """Four hashes per line: of its first and its last half, for its own number of characters and for one more.
 
     The number says how long a half is.  Of two lines one edit apart, the longer
@@ -62,14 +62,14 @@ def part_keys(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     for more in (0, 1):
         characters = before[1] - before[0] + more
         half = np.maximum(characters - 1, 0) // 2
-        first = range_hashes(data, starts, leads[before[0] + half], EXACT)
-        last = range_hashes(data, np.minimum(leads[before[1] - half], ends), ends, EXACT) + np.uint64(1)
+        first = hashes.of(starts, leads[before[0] + half])
+        last = hashes.of(np.minimum(leads[before[1] - half], ends), ends) + np.uint64(1)
         keys += [mix(own + characters.astype(np.uint64) * GOLDEN) for own in (first, last)]
     return np.stack(keys, axis=1).view(np.int64)
 
 
 def _line_rows(batches: Iterator[pa.RecordBatch], parts: bool = False) -> Iterator[pa.RecordBatch]:
-    """``_id, _line, _hash`` of every line but empty ones, or with ``parts`` the ``_hash, _part, _side`` keys of long ones.
+    """``_id, _line, _hash, _check`` of every line but empty ones, or with ``parts`` the ``_hash, _part, _side`` keys of long ones.
 
     Sides 0 and 1 are the halves for the line's own length, 2 and 3 those for one character more.
     """
@@ -86,16 +86,18 @@ def _line_rows(batches: Iterator[pa.RecordBatch], parts: bool = False) -> Iterat
                 size = leads[ends] - leads[starts]
             chosen = size >= (SHORTEST if parts else 1)
             starts, ends, text, number = starts[chosen], ends[chosen], text[chosen], number[chosen]
-            own = range_hashes(part, starts, ends, EXACT).view(np.int64)
+            hashes = RangeHashes(part, EXACT)
+            own = hashes.of(starts, ends).view(np.int64)
             if parts:
-                keys = part_keys(part, starts, ends)
+                keys = part_keys(part, starts, ends, hashes)
                 columns = {
                     "_hash": np.repeat(own, keys.shape[1]),
                     "_part": keys.reshape(-1),
                     "_side": np.tile(np.arange(keys.shape[1], dtype=np.int8), len(own)),
                 }
             else:
-                columns = {"_id": batch.column(0).take(pa.array(text)), "_line": number, "_hash": own}
+                check = RangeHashes(part, EXACT, pair=1).of(starts, ends).view(np.int64)
+                columns = {"_id": batch.column(0).take(pa.array(text)), "_line": number, "_hash": own, "_check": check}
             yield pa.RecordBatch.from_pydict(columns)
 
 
@@ -121,12 +123,12 @@ def _deletions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
             # A deletion is a head and a tail; combining their hashes stands for the string and its place.
             placed, gone, rest = chosen(PLACED_LATE, PLACED_EARLY)
-            head = range_hashes(part, bounds[placed], gone, EXACT)
-            same_place = mix(head * GOLDEN + range_hashes(part, rest, bounds[placed + 1], EXACT))
+            hashes = RangeHashes(part, EXACT)
+            same_place = mix(hashes.of(bounds[placed], gone) * GOLDEN + hashes.of(rest, bounds[placed + 1]))
             shortened, gone, rest = chosen(JOINED_LATE, JOINED_EARLY)
-            joined = _without(part, bounds, shortened, gone, rest)
+            joined = hashes.without(bounds[shortened], bounds[shortened + 1], gone, rest)
             itself = np.flatnonzero(emit[i:j] & WHOLE)
-            whole = range_hashes(part, bounds[itself], bounds[itself + 1], EXACT)
+            whole = hashes.of(bounds[itself], bounds[itself + 1])
             lines = np.concatenate([placed, shortened, itself])
             yield pa.RecordBatch.from_arrays(
                 [
@@ -138,17 +140,6 @@ def _deletions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _without(part: np.ndarray, bounds: np.ndarray, line: np.ndarray, lead: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Hash of each line without the bytes from ``lead`` to ``after``, equal to that of a line that never had them."""
-    up, down = powers(len(part) + 1)
-    sums = np.zeros(len(part) + 1, dtype=np.uint64)
-    np.cumsum(EXACT[part] * up[:-1], out=sums[1:])
-    start, end = bounds[line], bounds[line + 1]
-    head = (sums[lead] - sums[start]) * down[start]
-    tail = (sums[end] - sums[after]) * down[start] * down[after - lead]
-    return mix(head + tail + (end - start - (after - lead)).astype(np.uint64) * GOLDEN)
-
-
 def _stored(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back: the plan is cut, and joins know how large they are."""
     path = f"{shared_folder(rows.sparkSession)}/trackfold/lines/{uuid.uuid4().hex}"
@@ -211,9 +202,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def _repeated(texts: DataFrame) -> DataFrame:
-    lines = _stored(texts.mapInArrow(_line_rows, "_id long, _line long, _hash long"))
+    lines = _stored(texts.mapInArrow(_line_rows, "_id long, _line long, _hash long, _check long"))
     place = F.struct("_id", "_line")
-    firsts = _stored(lines.groupBy("_hash").agg(F.min(place).alias("_first"), F.max(place).alias("_last")))
+    # Lines count as equal if two independent hashes agree: one of 62 bits would join unlike lines in a huge corpus.
+    firsts = _stored(lines.groupBy("_hash", "_check").agg(F.min(place).alias("_first"), F.max(place).alias("_last")))
 
     parts = texts.mapInArrow(lambda batches: _line_rows(batches, parts=True), "_hash long, _part long, _side byte")
     suspects = _stored(_suspects(parts))
@@ -249,7 +241,7 @@ def _repeated(texts: DataFrame) -> DataFrame:
         .where(F.levenshtein("_string", "_before", 1) >= 0).select("_hash").distinct()
     )
     near = lines.join(close, "_hash", "left_semi").select("_id", "_line")
-    again = lines.join(firsts.where("_first < _last").select("_hash", "_first"), "_hash").where(place != F.col("_first"))
+    again = lines.join(firsts.where("_first < _last").select("_hash", "_check", "_first"), ["_hash", "_check"]).where(place != F.col("_first"))
     return near.unionByName(again.select("_id", "_line")).distinct()
 
 
