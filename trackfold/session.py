@@ -54,3 +54,9 @@ def work_folder(spark: SparkSession, purpose: str, *keys: str) -> str:
     digest = hashlib.sha1("\x00".join(keys).encode()).hexdigest()[:16]
     root = shared_folder(spark)
     return os.path.join(root, "trackfold", purpose, digest)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself wrote in this run and no longer needs."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
