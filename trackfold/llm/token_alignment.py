@@ -17,6 +17,7 @@ import hashlib
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from trackfold.llm.flat_text import pieces, spans, text_arrays
 from trackfold.session import delete_folder, shared_folder
 
 #: First tokenizer's tokens that one place of the state vector works off.
-STRETCH = 256
+STRETCH = 64
 #: Pairs whose counts are sent to all tasks, at most; the most frequent ones.
 FREQUENT_PAIRS = 1_500_000
 
@@ -90,7 +91,7 @@ class PieceTokenizer:
         """Ids of all texts, and the offset of each text's ids."""
         ids = self.model.encode(texts, num_threads=1)
         first = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int64)
-        return np.fromiter((i for text in ids for i in text), np.int64, int(first[-1])), first
+        return np.fromiter(chain.from_iterable(ids), np.int64, int(first[-1])), first
 
 
 def _without_texts(ids: np.ndarray, first: np.ndarray, drop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,12 +164,11 @@ def aligned_tokens(docs: DataFrame, byte_vocabulary: str, piece_model: str) -> D
         width = len(other.lengths)
         digits = _Decimals(max(width, len(pairs.lengths)))
         for batch in batches:
-            texts = batch.column(1).fill_null("").to_pylist()
-            data, offsets = text_arrays(pa.array([" " + t for t in texts], pa.large_string()))
-            for i, j in pieces(offsets, about=1 << 22):
-                part, bounds = data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i]
+            for i, j in pieces(text_arrays(batch.column(1))[1]):
+                texts = batch.column(1).slice(i, j - i).fill_null("").to_pylist()
+                part, bounds = text_arrays(pa.array([" " + t for t in texts], pa.large_string()))
                 ids_a, first_a = encoder.encode(part, bounds)
-                ids_b, first_b = other.encode(texts[i:j])
+                ids_b, first_b = other.encode(texts)
                 ends_b = np.concatenate([[0], np.cumsum(other.lengths[ids_b])])
                 spelled = other.bytes[spans(other.starts[ids_b], other.lengths[ids_b])]
                 unlike = (np.diff(bounds) < 2) | (np.diff(ends_b[first_b]) != np.diff(bounds))
