@@ -25,9 +25,11 @@ WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
 def _merged(runs: DataFrame, place: Column) -> DataFrame:
-    """One round: bring runs together by ``place`` and merge rows of equal digest and length."""
+    """One round: bring whole runs together by ``place``, sorted by digest, and merge rows of equal digest and length."""
     return (
         runs.withColumn("_place", place)
+        .repartition("_place")
+        .sortWithinPartitions("_place", "_digest", "_length")
         .groupBy("_place", "_digest", "_length")
         .agg(F.min("_best").alias("_best"), F.sum("_count").alias("_count"))
     )

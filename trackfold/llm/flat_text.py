@@ -36,8 +36,8 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 #: Modulus of all range hashes.  A prime, so that no pattern of bytes cancels out whatever the text.
 PRIME = np.uint64((1 << 31) - 1)
-#: Pairs of bases; each pair gives an independent hash of 62 bits.
-BASES = ((1_403_580_811, 810_728_407), (2_021_759_933, 1_178_923_657))
+#: Bases of the hash of 62 bits, and of an independent one of 31 bits to check it.
+BASES = ((1_403_580_811, 810_728_407), (2_021_759_933,))
 
 
 def _modulo(x: np.ndarray) -> np.ndarray:
@@ -67,15 +67,15 @@ class _Powers:
         return self.known
 
 
-_UP = {base: _Powers(base) for pair in BASES for base in pair}
-_DOWN = {base: _Powers(pow(base, -1, int(PRIME))) for pair in BASES for base in pair}
+_UP = {base: _Powers(base) for bases in BASES for base in bases}
+_DOWN = {base: _Powers(pow(base, -1, int(PRIME))) for bases in BASES for base in bases}
 
 
 class RangeHashes:
     """Hashes of any byte ranges of a text, from prefix sums of its polynomial modulo a prime."""
 
-    def __init__(self, data: np.ndarray, values: np.ndarray = FOLDED, pair: int = 0):
-        self.bases, self.sums = BASES[pair], []
+    def __init__(self, data: np.ndarray, values: np.ndarray = FOLDED, check: bool = False):
+        self.bases, self.sums = BASES[check], []
         for base in self.bases:
             terms = values[data]
             terms *= _UP[base].get(len(data) + 1)[: len(data)]
@@ -92,11 +92,12 @@ class RangeHashes:
 
     @staticmethod
     def _mixed(lanes: list[np.ndarray], lengths: np.ndarray) -> np.ndarray:
-        return mix((lanes[0] << np.uint64(31) | lanes[1]) + lengths.astype(np.uint64) * GOLDEN)
+        both = lanes[0] << np.uint64(31) | lanes[1] if len(lanes) > 1 else lanes[0]
+        return mix(both + lengths.astype(np.uint64) * GOLDEN)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """One hash per range; equal ranges have equal hashes, whatever text they are from."""
-        return self._mixed([self._value(lane, starts, ends) for lane in (0, 1)], ends - starts)
+        return self._mixed([self._value(lane, starts, ends) for lane in range(len(self.bases))], ends - starts)
 
     def without(self, starts: np.ndarray, ends: np.ndarray, gone: np.ndarray, rest: np.ndarray) -> np.ndarray:
         """The hash of each range as if it never had its bytes from ``gone`` to ``rest``."""

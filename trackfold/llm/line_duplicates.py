@@ -96,7 +96,7 @@ def _line_rows(batches: Iterator[pa.RecordBatch], parts: bool = False) -> Iterat
                     "_side": np.tile(np.arange(keys.shape[1], dtype=np.int8), len(own)),
                 }
             else:
-                check = RangeHashes(part, EXACT, pair=1).of(starts, ends).view(np.int64)
+                check = RangeHashes(part, EXACT, check=True).of(starts, ends).view(np.int64)
                 columns = {"_id": batch.column(0).take(pa.array(text)), "_line": number, "_hash": own, "_check": check}
             yield pa.RecordBatch.from_pydict(columns)
 
@@ -204,7 +204,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def _repeated(texts: DataFrame) -> DataFrame:
     lines = _stored(texts.mapInArrow(_line_rows, "_id long, _line long, _hash long, _check long"))
     place = F.struct("_id", "_line")
-    # Lines count as equal if two independent hashes agree: one of 62 bits would join unlike lines in a huge corpus.
+    # Lines count as equal if two independent hashes agree: one of 62 bits alone would join unlike lines in a huge corpus.
     firsts = _stored(lines.groupBy("_hash", "_check").agg(F.min(place).alias("_first"), F.max(place).alias("_last")))
 
     parts = texts.mapInArrow(lambda batches: _line_rows(batches, parts=True), "_hash long, _part long, _side byte")

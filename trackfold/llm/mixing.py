@@ -13,6 +13,7 @@ documents.  Every draw is seeded by its place, so reruns agree.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from math import gcd
 
 import numpy as np
 import pandas as pd
@@ -76,6 +77,15 @@ def deal_blocks(quotas: np.ndarray, shards: int, source: np.ndarray, ticket: np.
     return out
 
 
+def permuted(number: np.ndarray, quota: int, seed: int = SEED) -> np.ndarray:
+    """Give the blocks 0 to ``quota - 1`` of one source another order, the same in every task."""
+    draw = np.random.default_rng([seed, quota])
+    step = 1
+    while quota > 2 and gcd(step := int(draw.integers(1, quota)), quota) > 1:
+        pass
+    return (number * step + int(draw.integers(quota))) % quota
+
+
 def _while_they_fit(rows: pd.DataFrame) -> pd.DataFrame:
     """Of one block's documents in hash order, those that fit into what the target still lacks."""
     rows = rows.sort_values(["_order", "doc_id", "size"])
@@ -97,14 +107,14 @@ def mix_sources(
     and a row key ``_row``), and the mix: one row per copy of a taken document
     with ``_row, shard, place``; ``place`` orders a shard's documents at
     random.  Documents without words are never taken.  Rows that repeat both id
-    and text are one document; null ids are allowed.  One row per source passes through the
+    and text are taken together, and their joint size counts; null ids are allowed.  One row per source passes through the
     driver, as the weights do.
     """
     shared_folder(docs.sparkSession)
     sized = (
         docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("_text"))
         .groupBy("doc_id", "_text")
-        .agg(F.min("source").alias("source"), F.min("size").alias("size"))
+        .agg(F.min("source").alias("source"), F.sum("size").alias("size"))
         .checkpoint()
     )
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size")).collect()
@@ -146,8 +156,11 @@ def mix_sources(
 
     def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            number = frame["_pass"].to_numpy() * np.array(blocks)[frame["_source"]] + frame["_block"].to_numpy()
-            yield frame.assign(shard=deal_blocks(quota, shards, frame["_source"].to_numpy(), number, seed))
+            source = frame["_source"].to_numpy()
+            number = frame["_pass"].to_numpy() * np.array(blocks)[source] + frame["_block"].to_numpy()
+            for i in np.unique(source):
+                number[source == i] = permuted(number[source == i].astype(np.int64), int(quota[i]), seed + int(i))
+            yield frame.assign(shard=deal_blocks(quota, shards, source, number, seed))
 
     dealt = tickets.mapInPandas(
         deal, "_source int, _block int, _lack double, _pass int, _always boolean, _fits boolean, shard long"
@@ -169,10 +182,9 @@ def mix_sources(
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: rows of ``docs``, repeated as taken, shuffled inside each output shard."""
     _, mix = mix_sources(docs, **options)
-    seed = options.get("seed", SEED)
-    keyed = docs.withColumn("_row", F.xxhash64("doc_id", F.xxhash64("text"), F.lit(seed)))
-    taken = keyed.join(mix, "_row")
-    return taken.repartition("shard").sortWithinPartitions("shard", "place").select(*docs.columns)
+    key = F.xxhash64("doc_id", F.xxhash64("text"), F.lit(options.get("seed", SEED)))
+    taken = docs.select(key.alias("_row"), F.struct("*").alias("_document")).join(mix, "_row")
+    return taken.repartition("shard").sortWithinPartitions("shard", "place").select("_document.*")
 
 
 def mixing_report(spark, folder: str) -> DataFrame:

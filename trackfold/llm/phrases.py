@@ -7,8 +7,8 @@ shuffle adds the counts up.  Longer phrases are only counted if both phrases one
 word shorter may be frequent, which a bit table of fixed size tells without ever
 missing one.  Only frequent phrases are then read from the documents pointed to.
 
-A phrase is identified by two independent 62-bit fingerprints, and the text read
-back must have both.
+A phrase is identified by two independent fingerprints of 62 and 31 bits, and the
+text read back must have both.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trackfold.llm.flat_text import EXACT, GOLDEN, RangeHashes, mix, pieces, spans, text_arrays
@@ -58,7 +58,7 @@ class Phrases:
         self.starts = self.ends - lengths
         self.bytes = np.full(int(lengths.sum() + len(lengths)), 0x20, dtype=np.uint8)
         self.bytes[spans(self.starts, lengths)] = LOWER[data[spans(starts, lengths)]]
-        self.hashes = [RangeHashes(self.bytes, EXACT, pair) for pair in (0, 1)]
+        self.hashes = [RangeHashes(self.bytes, EXACT, check) for check in (False, True)]
         self.language = language
 
     def places(self, words: int) -> np.ndarray:
@@ -67,11 +67,11 @@ class Phrases:
         last = at + words - 1
         return at[(self.text[at] == self.text[last]) & (self.piece[at] == self.piece[last])]
 
-    def prints(self, at: np.ndarray, words: int) -> np.ndarray:
+    def prints(self, at: np.ndarray, words: int, which: tuple[int, ...] = (0, 1)) -> np.ndarray:
         """Both fingerprints of the phrases that start at some words; equal texts in two languages differ."""
-        language = self.language[self.text[at]]
+        language = self.language[self.text[at]] * GOLDEN
         ranges = self.starts[at], self.ends[at + words - 1]
-        return np.stack([mix(h.of(*ranges) + language * GOLDEN) for h in self.hashes]).view(np.int64)
+        return np.stack([mix(self.hashes[i].of(*ranges) + language) for i in which]).view(np.int64)
 
     def written(self, at: np.ndarray, words: int) -> pa.Array:
         """The phrases themselves."""
@@ -131,7 +131,7 @@ def _frequent(texts: DataFrame, words: int, least: int, shorter: DataFrame | Non
                 if table is not None:
                     known = np.zeros(len(phrases.starts), dtype=bool)
                     inner = phrases.places(words - 1)
-                    known[inner] = _may_be_frequent(table.value, phrases.prints(inner, words - 1)[0])
+                    known[inner] = _may_be_frequent(table.value, phrases.prints(inner, words - 1, (0,))[0])
                     at = at[known[at] & known[at + 1]]
                 found = [np.stack([*phrases.prints(at, words), doc[i:j][phrases.text[at]], np.ones(len(at), dtype=np.int64)])]
                 if words == 1:
@@ -166,14 +166,14 @@ def _bit_table(frequent: DataFrame) -> np.ndarray:
 
 PRINT = "struct<key: long, check: long>"
 READ = (
-    f"key long, check long, words int, lang string, phrase string, all_words {PRINT}, "
+    f"key long, check long, a long, lang string, phrase string, all_words {PRINT}, "
     f"cuts array<struct<k: int, left: {PRINT}, right: {PRINT}>>"
 )
 
 
 def _read_back(texts: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
     """The text of frequent phrases of two words or more, and the fingerprints of the parts of every cut."""
-    wanted = frequent.groupBy("doc").agg(F.collect_list(F.struct("key", "check")).alias("_wanted"))
+    wanted = frequent.groupBy("doc").agg(F.collect_list(F.struct("key", "check", "count")).alias("_wanted"))
     held = texts.join(wanted.withColumnRenamed("doc", "_doc"), F.col("doc") == F.col("_doc"))
 
     def pair(prints: np.ndarray) -> pa.Array:
@@ -186,14 +186,16 @@ def _read_back(texts: DataFrame, frequent: DataFrame, longest: int) -> DataFrame
             for i, j in pieces(offsets):
                 phrases = Phrases(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], language[i:j])
                 asked = lists.slice(i, j - i).flatten()
-                keys = np.unique(np.asarray(asked.field("key")))
-                checks = np.unique(np.asarray(asked.field("check")))
+                keys, checks, counts = (np.asarray(asked.field(name)) for name in ("key", "check", "count"))
+                order = np.lexsort((checks, keys))
+                keys, checks, counts = keys[order], checks[order], counts[order]
                 for words in range(2, longest + 1):
                     at = phrases.places(words)
                     prints = phrases.prints(at, words)
-                    chosen = np.flatnonzero(np.isin(prints[0], keys) & np.isin(prints[1], checks))
+                    known = np.minimum(np.searchsorted(keys, prints[0]), len(keys) - 1)
+                    chosen = np.flatnonzero((keys[known] == prints[0]) & (checks[known] == prints[1]))
                     chosen = chosen[np.unique(prints[0][chosen], return_index=True)[1]]
-                    at, prints = at[chosen], prints[:, chosen]
+                    at, prints, count = at[chosen], prints[:, chosen], counts[known[chosen]]
                     cuts = [(phrases.prints(at, k), phrases.prints(at + k, words - k)) for k in range(1, words)]
                     # One row per phrase, its cuts side by side.
                     order = np.arange(len(at) * (words - 1)).reshape(words - 1, -1).T.reshape(-1)
@@ -206,29 +208,34 @@ def _read_back(texts: DataFrame, frequent: DataFrame, longest: int) -> DataFrame
                     yield pa.RecordBatch.from_arrays(
                         [
                             *[pa.array(p) for p in prints],
-                            pa.array(np.full(len(at), words, dtype=np.int32)),
+                            pa.array(count),
                             batch.column(1).slice(i, j - i).take(pa.array(text)),
                             phrases.written(at, words),
                             pair(_all_words(language[i:j][text])),
                             pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * (words - 1)), parts),
                         ],
-                        names=["key", "check", "words", "lang", "phrase", "all_words", "cuts"],
+                        names=["key", "check", "a", "lang", "phrase", "all_words", "cuts"],
                     )
 
     rows = held.select("text", "lang", "_wanted").mapInArrow(read, READ)
     return rows.dropDuplicates(["key", "check"])
 
 
-def _counts_of(prints: DataFrame, counts: DataFrame, common: DataFrame) -> DataFrame:
-    """Add ``_found``, the count of each row's ``_part``; common parts, in a large share of all phrases, by broadcast."""
-    def same(table: DataFrame) -> Column:
-        return (F.col("_part.key") == table["_key"]) & (F.col("_part.check") == table["_check"])
+def _counts_of(rows: DataFrame, counts: DataFrame, common: DataFrame, spread: str) -> DataFrame:
+    """Add ``_found``, the count of each row's ``_part``.
 
-    named = counts.select(F.col("key").alias("_key"), F.col("check").alias("_check"), F.col("count").alias("_found"))
-    few = F.broadcast(common.select(F.col("key").alias("_key"), F.col("check").alias("_check"), F.col("count").alias("_found")))
-    met = prints.join(few, same(few))
-    rest = prints.join(few, same(few), "left_anti").join(named, same(named))
-    return met.unionByName(rest).drop("_key", "_check")
+    The few parts that stand in a large share of all phrases come by broadcast;
+    the join with all others spreads their rows by the column ``spread``.
+    """
+    def table(of: DataFrame, name: str) -> DataFrame:
+        return of.select(F.col("key").alias("_key"), F.col("check").alias("_check"), F.col("count").alias(name))
+
+    few, every = F.broadcast(table(common, "_common")), table(counts, "_rare")
+    met = rows.join(few, (F.col("_part.key") == F.col("_key")) & (F.col("_part.check") == F.col("_check")), "left").drop("_key", "_check")
+    missing = F.col("_common").isNull()
+    met = met.withColumn("_look", F.when(missing, F.col("_part.key")).otherwise(F.xxhash64(spread)))
+    found = met.join(every, (F.col("_look") == F.col("_key")) & (F.col("_part.check") == F.col("_check")) & missing, "left")
+    return found.withColumn("_found", F.coalesce("_common", "_rare")).drop("_key", "_check", "_look", "_common", "_rare")
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, most: int = 2000) -> DataFrame:
@@ -254,15 +261,14 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, most: int =
         levels.append(_stored(found, f"{scratch}/{words}"))
     counts = spark.read.parquet(*[f"{scratch}/{words}" for words in range(1, longest + 1)])
     longer = spark.read.parquet(*[f"{scratch}/{words}" for words in range(2, longest + 1)])
-    read = _stored(_read_back(texts, longer, longest), f"{scratch}/read")
-    phrases = read.join(longer.select("key", "check", F.col("count").alias("a")), ["key", "check"])
+    phrases = _stored(_read_back(texts, longer, longest), f"{scratch}/read")
 
     # A phrase of the whole table's most frequent parts would meet them all in one task.
     total = levels[0].agg(F.max("count")).first()[0] or 0
     common = counts.where(F.col("count") > total / COMMON)
     parts = phrases.select("key", "check", "a", F.explode("cuts").alias("_cut"))
-    left = _counts_of(parts.withColumn("_part", F.col("_cut.left")), counts, common).withColumnRenamed("_found", "l")
-    both = _counts_of(left.withColumn("_part", F.col("_cut.right")), counts, common).withColumnRenamed("_found", "r")
+    left = _counts_of(parts.withColumn("_part", F.col("_cut.left")), counts, common, "key").withColumnRenamed("_found", "l")
+    both = _counts_of(left.withColumn("_part", F.col("_cut.right")), counts, common, "key").withColumnRenamed("_found", "r")
     exact = {c: F.col(c).cast("decimal(19,0)") for c in "alr"}
     cuts = both.withColumns({"_above": exact["a"] * exact["a"] * F.lit(1_000_000), "_below": exact["l"] * exact["r"]})
     worst = cuts.groupBy("key", "check").agg(
@@ -280,7 +286,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, most: int =
         scored.select("lang", "phrase", "a", "_worst.*", F.col("all_words").alias("_part"))
         .withColumn("rank", F.row_number().over(best).cast("long")).where(F.col("rank") <= most)
     )
-    result = _counts_of(ranked, levels[0], common).select(
+    result = _counts_of(ranked, levels[0], common, "phrase").select(
         "lang", "rank", "phrase", "a", "l", "r", F.col("_found").alias("n"), "score"
     ).checkpoint()
     delete_folder(spark, scratch)
