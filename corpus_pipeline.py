@@ -6,6 +6,7 @@ each stage's result as Parquet into the shared folder and reads it for the next.
 """
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,27 +23,37 @@ KEEP_FROM = 0.7
 NEAR_PERCENT = 80
 
 
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose id is chosen."""
-    ids = chosen.select(F.col("doc_id").alias("_chosen")).distinct()
-    return docs.join(ids, F.col("doc_id") == F.col("_chosen"), "left_semi")
+def _only(docs: DataFrame, choose: Callable[[DataFrame], DataFrame], once: bool = False) -> DataFrame:
+    """Rows of ``docs`` whose ids ``choose`` returns, given ``doc_id, text``.
+
+    Rows without an id are told apart by their text.  With ``once``, one row stays of those that repeat both.
+    """
+    key = F.coalesce("doc_id", F.xxhash64("text"))
+    chosen = choose(docs.select(key.alias("doc_id"), "text")).select(F.col("doc_id").alias("key")).distinct()
+    kept = docs.select(key.alias("key"), F.struct("*").alias("row")).join(chosen, "key", "left_semi")
+    if once:
+        kept = kept.groupBy("key", F.xxhash64("row.text").alias("text")).agg(F.first("row").alias("row"))
+    return kept.select("row.*")
 
 
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose lines are mostly bad."""
+    """Drop documents whose lines are mostly bad; repeated rows share their fate."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    chain = train_quality(docs, labels, F.lit(False))
-    return _only(docs, score_quality(docs, chain).where(F.col("score") >= KEEP_FROM))
+
+    def good(texts: DataFrame) -> DataFrame:
+        return score_quality(texts, train_quality(texts, labels, F.lit(False))).where(F.col("score") >= KEEP_FROM)
+
+    return _only(docs, good)
 
 
 def exact_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    return _only(docs, exact_duplicates(docs).where("kept"))
+    """Keep one document of each group of equal texts, and one row of those that repeat id and text."""
+    return _only(docs, lambda texts: exact_duplicates(texts).where("kept"), once=True)
 
 
 def near_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _only(docs, near_duplicates(docs, percent=NEAR_PERCENT).where("kept"))
+    return _only(docs, lambda texts: near_duplicates(texts, percent=NEAR_PERCENT).where("kept"))
 
 
 def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
