@@ -46,8 +46,10 @@ def _modulo(x: np.ndarray) -> np.ndarray:
     return np.where(x >= PRIME, x - PRIME, x)
 
 
-#: One random value below the prime per byte.
-EXACT = _modulo(mix(np.arange(1, 257, dtype=np.uint64) * GOLDEN) >> np.uint64(2))
+#: The coefficient of every byte.
+EXACT = np.arange(1, 257, dtype=np.uint64)
+#: Texts up to this length have exact sums of unreduced terms, each below 2**40.
+SHORT = 1 << 23
 #: A-Z share the values of a-z.
 FOLDED = EXACT.copy()
 FOLDED[65:91] = EXACT[97:123]
@@ -79,16 +81,17 @@ class RangeHashes:
         for base in self.bases:
             terms = values[data]
             terms *= _UP[base].get(len(data) + 1)[: len(data)]
-            high = terms >> np.uint64(31)
-            terms &= PRIME
-            terms += high  # below 2**32, so that sums of texts under 4 GB are exact
+            if len(data) > SHORT:
+                terms = _modulo(terms)
             sums = np.zeros(len(data) + 1, dtype=np.uint64)
             np.cumsum(terms, out=sums[1:])
             self.sums.append(sums)
 
     def _value(self, lane: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         sums, base = self.sums[lane], self.bases[lane]
-        return _modulo((sums[ends] - sums[starts]) % PRIME * _DOWN[base].get(len(sums))[starts])
+        part = sums[ends] - sums[starts]
+        part = (part & PRIME) + (part >> np.uint64(31))
+        return _modulo(_modulo(part) * _DOWN[base].get(len(sums))[starts])
 
     @staticmethod
     def _mixed(lanes: list[np.ndarray], lengths: np.ndarray) -> np.ndarray:
