@@ -3,6 +3,7 @@
 import os
 import random
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from trackfold.operators import audits as A
 from trackfold.operators.components import connected_components
 from trackfold.operators.milestones import milestone_rollup, standard_milestones
 from trackfold.sources.schemas import SchemaMismatch
-from trackfold.sources.tables import read_declared
+from trackfold.sources.tables import Tables, read_declared
 
 
 def test_notes_by_type_repeats_later_matches(spark):
@@ -128,3 +129,18 @@ def test_dwell_uses_first_outscan_at_or_after_first_receipt(spark, tmp_path):
     assert len(r) == 1 and r[0].hub_id == 9 and r[0].visits == 2
     assert abs(r[0].max_dwell_hours - 3.0) < 1e-9
     assert abs(r[0].avg_dwell_hours - (0.5 + 3.0) / 2) < 1e-9
+
+
+def test_one_retyped_file_among_many_is_refused(spark):
+    folder = tempfile.mkdtemp(prefix="trackfold-schema-")
+    rows = spark.range(40).selectExpr(
+        "concat('SH', id) AS shipment_id", "cast(id AS double) AS volumetric_weight", "'t' AS vendor_tracking_id",
+        "timestamp_seconds(id) AS profiled_at", "id AS profiler_hub_id",
+    )
+    path = os.path.join(folder, "volumetric.parquet")
+    rows.repartition(12).write.parquet(path)
+    assert Tables(spark, folder).volumetric.count() == 40
+    time.sleep(0.01)
+    rows.limit(1).withColumn("volumetric_weight", F.lit("1.5")).write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch, match="volumetric"):
+        Tables(spark, folder).volumetric

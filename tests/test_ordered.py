@@ -7,6 +7,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from trackfold.operators.ordered import with_neighbours, with_slices
+from trackfold.operators.quantiles import exact_quantile
 
 
 def _visits(spark):
@@ -36,3 +37,13 @@ def test_an_entity_with_most_rows_is_spread_over_slices(spark):
     busy = [n for (entity, _), n in sizes.items() if entity == "busy"]
     assert len(busy) >= 15 and max(busy) < 100
     assert all(number == 0 for entity, number in sizes if entity.startswith("s"))
+
+
+def test_quantiles_take_the_exact_rank(spark):
+    draw = random.Random(6)
+    rows = [(k, draw.randrange(-50, 5000) if k != "same" else 7) for k in ["a", "b", None, "same"] for _ in range({"a": 700, "b": 1}.get(k, 99))]
+    table = spark.createDataFrame(rows, "k string, v long")
+    for share, num, den in (("0.99", 99, 100), ("0.5", 1, 2), ("1", 1, 1)):
+        got = {r.k: r.q for r in exact_quantile(table, "k", "v", share, "q", width=100).collect()}
+        values = {k: sorted(v for o, v in rows if o == k) for k in {k for k, _ in rows}}
+        assert got == {k: v[-(-num * len(v) // den) - 1] for k, v in values.items()}

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.compare import assert_same_rows
-from trackfold.plans import audits, enrichment, events, fact, milestones, reports
+from trackfold.plans import audits, enrichment, events, fact, milestones, network, reports
 from trackfold.streaming import jobs as streaming
 
 CASES = {
@@ -79,6 +79,9 @@ CASES = {
     "hub_dwell_times": (reports.hub_dwell_times, reports.HUB_DWELL_TIMES_SQL),
     "daily_pending_backlog": (reports.daily_pending_backlog, reports.DAILY_PENDING_BACKLOG_SQL),
     "event_feed_consolidation": (events.event_feed_consolidation, events.EVENT_FEED_CONSOLIDATION_SQL),
+    "lost_shipment_search": (network.lost_shipment_search, network.LOST_SHIPMENT_SEARCH_SQL),
+    "late_delivery_causes": (network.late_delivery_causes, network.LATE_DELIVERY_CAUSES_SQL),
+    "mother_hub_lookup_repair": (network.mother_hub_lookup_repair, network.MOTHER_HUB_LOOKUP_REPAIR_SQL),
     "origin_facility_fallback": (fact.origin_facility_fallback, fact.ORIGIN_FACILITY_FALLBACK_SQL),
     "streaming_delivery_progress": (streaming.streaming_delivery_progress, streaming.DELIVERY_PROGRESS_SQL),
     "streaming_event_day_counts": (streaming.streaming_event_day_counts, streaming.EVENT_DAY_COUNTS_SQL),

@@ -258,25 +258,25 @@ FROM shipment_journal GROUP BY entityid
 """
 
 
-def shipment_status_history(spark: SparkSession, folder: str) -> DataFrame:
-    """The journal as one row per version with its validity period, for looking up any shipment at any time.
+def status_versions(journal: DataFrame) -> DataFrame:
+    """Distinct journal versions in order, each with its number of copies and the ``next`` one's time and status.
 
-    Equal versions become one row with their number of copies.  A shipment
-    with a very long history is ordered in time slices, by several tasks.
+    A shipment with a very long history is ordered in time slices, by several tasks.
     """
-    versions = (
-        Tables(spark, folder).shipment_journal
-        .groupBy(
-            F.col("entityid").alias("shipment_id"),
-            F.col("updatedat").alias("valid_from"),
-            F.col("data.status").alias("status"),
-            F.col("data.current_address.type").alias("hub_type"),
-            F.col("data.current_address.id").alias("hub_id"),
-        )
-        .agg(F.count(F.lit(1)).alias("copies"))
-    )
+    versions = journal.groupBy(
+        F.col("entityid").alias("shipment_id"),
+        F.col("updatedat").alias("valid_from"),
+        F.col("data.status").alias("status"),
+        F.col("data.current_address.type").alias("hub_type"),
+        F.col("data.current_address.id").alias("hub_id"),
+    ).agg(F.count(F.lit(1)).alias("copies"))
     order = ["valid_from", "status", "hub_type", "hub_id"]
-    return with_neighbours(versions, "shipment_id", order, ["valid_from"]).select(
+    return with_neighbours(versions, "shipment_id", order, ["valid_from", "status"])
+
+
+def shipment_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The journal as one row per version with its validity period, for looking up any shipment at any time."""
+    return status_versions(Tables(spark, folder).shipment_journal).select(
         "shipment_id", "position", "valid_from", F.col("next.valid_from").alias("valid_to"),
         "status", "hub_type", "hub_id", "copies",
     )

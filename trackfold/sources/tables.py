@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import os
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from trackfold.sources.schemas import SCHEMAS, check_schema
+from trackfold.sources.schemas import SCHEMAS, SchemaMismatch, check_schema
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,19 +33,33 @@ def _modification_time(spark: SparkSession, path: str) -> int:
     return fs.getFileStatus(p).getModificationTime()
 
 
+def common_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema of all Parquet files under ``path``, whose footers Spark's tasks read and merge.
+
+    Raises if one file stores a field with another type than the rest.
+    """
+    try:
+        return spark.read.option("mergeSchema", "true").parquet(path).schema
+    except (PySparkException, Py4JJavaError) as error:
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        raise SchemaMismatch(f"the files of {path} disagree about a field's type: {error}") from error
+
+
 def read_declared(spark: SparkSession, path: str, name: str, validate: bool = True) -> DataFrame:
     """Read Parquet at ``path`` with the declared schema of table ``name``.
 
-    With ``validate`` the file's own schema (footer metadata only) is compared
+    With ``validate`` the schema of all files (footer metadata only) is compared
     with the declaration first, so a missing or retyped field fails loudly
-    instead of silently reading as NULL.  A path already validated by this
-    application is not validated again until it is modified.
+    instead of silently reading as NULL.  A field that only some files hold is
+    NULL in the others.  A path already validated by this application is not
+    validated again until it is modified.
     """
     declared = SCHEMAS[name]
     if validate:
         key = (spark.sparkContext.applicationId, path, name, _modification_time(spark, path))
         if key not in _VALIDATED:
-            check_schema(declared, spark.read.parquet(path).schema, path)
+            check_schema(declared, common_schema(spark, path), path)
             _VALIDATED.add(key)
     return spark.read.schema(declared).parquet(path)
 
