@@ -60,12 +60,13 @@ class _Powers:
 
     def __init__(self, base: int) -> None:
         self.base = base
-        self.known = np.ones(1, dtype=np.uint64)
+        self.known = np.ones(1, dtype=np.uint32)
 
     def get(self, n: int) -> np.ndarray:
         while len(self.known) < n:
             next_ = pow(self.base, len(self.known), int(PRIME))
-            self.known = np.concatenate([self.known, _modulo(self.known * np.uint64(next_))])
+            more = _modulo(self.known.astype(np.uint64) * np.uint64(next_)).astype(np.uint32)
+            self.known = np.concatenate([self.known, more])
         return self.known
 
 
@@ -123,7 +124,7 @@ def text_arrays(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def pieces(offsets: np.ndarray, about: int = 1 << 20) -> Iterator[tuple[int, int]]:
+def pieces(offsets: np.ndarray, about: int = 1 << 19) -> Iterator[tuple[int, int]]:
     """Ranges of texts of about ``about`` bytes each; a longer text gets a range of its own."""
     first, last = 0, len(offsets) - 1
     while first < last:
