@@ -15,6 +15,7 @@ import os
 import sys
 import unicodedata
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,7 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+@cache
 def character_classes() -> np.ndarray:
     """The class of every Unicode character: letter, number, white space or other.
 
@@ -277,6 +279,33 @@ def vocabulary_path(folder: str | None = None, name: str = "byte_bpe_50k.json")
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _encoded(pairs: BytePairs, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id, ids`` of batches of ``doc_id, text``."""
+    encoder = Encoder(pairs)
+    for batch in batches:
+        data, offsets = text_arrays(batch.column(1))
+        for i, j in pieces(offsets):
+            ids, first = encoder.encode(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
+            lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, j - i), lists], names=["doc_id", "ids"])
+
+
+def _decoded(pairs: BytePairs, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id, ids, text`` of batches of ``doc_id, ids``."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 200):
+            part = batch.slice(at, 200)
+            lists = part.column(1)
+            lengths = np.array(lists.value_lengths().fill_null(0), dtype=np.int64)
+            first = np.concatenate([[0], np.cumsum(lengths)])
+            texts = pairs.decode(np.asarray(lists.flatten(), dtype=np.int64), first)
+            yield pa.RecordBatch.from_arrays([*part.columns, texts.cast(pa.string())], names=["doc_id", "ids", "text"])
+
+
+def _id_and_text(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    return docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+
+
 def encode_texts(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Token ids of every whole text: ``doc_id, ids``; one row per input row.
 
@@ -285,40 +314,28 @@ def encode_texts(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text:
     repeated ids are passed on as they are.
     """
     pairs = BytePairs(vocabulary)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(pairs)
-        for batch in batches:
-            data, offsets = text_arrays(batch.column(1))
-            for i, j in pieces(offsets):
-                ids, first = encoder.encode(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i])
-                lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(ids.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(i, j - i), lists], names=["doc_id", "ids"])
-
-    columns = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    return columns.mapInArrow(encode, "doc_id long, ids array<int>")
+    return _id_and_text(docs, doc_id, text).mapInArrow(lambda batches: _encoded(pairs, batches), "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """Texts of ``encoded`` (``doc_id, ids``): adds the column ``text``; null ids give an empty text."""
     pairs = BytePairs(vocabulary)
+    return encoded.select("doc_id", "ids").mapInArrow(
+        lambda batches: _decoded(pairs, batches), "doc_id long, ids array<int>, text string"
+    )
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                part = batch.slice(at, 200)
-                lists = part.column(1)
-                lengths = np.array(lists.value_lengths().fill_null(0), dtype=np.int64)
-                first = np.concatenate([[0], np.cumsum(lengths)])
-                texts = pairs.decode(np.asarray(lists.flatten(), dtype=np.int64), first)
-                yield pa.RecordBatch.from_arrays([*part.columns, texts.cast(pa.string())], names=["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")
+def encode_and_decode(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``decode_ids`` of ``encode_texts``, with both steps in one Python worker per task."""
+    pairs = BytePairs(vocabulary)
+    return _id_and_text(docs, doc_id, text).mapInArrow(
+        lambda batches: _decoded(pairs, _encoded(pairs, batches)), "doc_id long, ids array<int>, text string"
+    )
 
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Encode and decode every text, and digest both: ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
-    return decode_ids(encode_texts(docs, vocabulary), vocabulary).select(
+    return encode_and_decode(docs, vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
