@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trackfold.llm.byte_pairs import decode_ids, encode_texts, vocabulary_path
+from trackfold.llm.byte_pairs import encode_and_decode, vocabulary_path
 from trackfold.llm.exact_duplicates import exact_duplicates
 from trackfold.llm.line_quality import score_quality, train_quality
 from trackfold.llm.mixing import mixed_documents
@@ -63,8 +63,7 @@ def mixing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def token_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every text: ``doc_id, ids, text``, the text as its ids decode."""
-    vocabulary = vocabulary_path()
-    return decode_ids(encode_texts(docs, vocabulary), vocabulary)
+    return encode_and_decode(docs, vocabulary_path())
 
 
 STAGES = [
