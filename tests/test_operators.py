@@ -13,6 +13,7 @@ from tests.compare import assert_same_rows
 from trackfold.functions import rules as R
 from trackfold.operators import audits as A
 from trackfold.operators.components import connected_components
+from trackfold.operators.enrich import attach_return_links
 from trackfold.operators.milestones import milestone_rollup, standard_milestones
 from trackfold.sources.schemas import SchemaMismatch
 from trackfold.sources.tables import Tables, read_declared
@@ -144,3 +145,23 @@ def test_one_retyped_file_among_many_is_refused(spark):
     rows.limit(1).withColumn("volumetric_weight", F.lit("1.5")).write.mode("append").parquet(path)
     with pytest.raises(SchemaMismatch, match="volumetric"):
         Tables(spark, folder).volumetric
+
+
+def test_copies_of_a_shipment_with_many_links_are_dealt_over_tasks(spark):
+    counts = {"busy": 2501, "edge": 100, "one": 1, "elsewhere": 3}
+    links = spark.createDataFrame(list(counts.items()), "associated_id string, link_count long")
+    df = spark.createDataFrame([("busy",), ("busy",), ("edge",), ("one",), ("none",), (None,)], "shipment_id string")
+    want = {("busy", True): 5002, ("edge", True): 100, ("one", True): 1, ("none", False): 1, (None, False): 1}
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        for chunk in (100, 2501, 1_000_000):
+            got = attach_return_links(df, links, chunk=chunk)
+            assert got.columns == ["shipment_id", "linked"]
+            assert {(r[0], r[1]): r["count"] for r in got.groupBy("shipment_id", "linked").count().collect()} == want
+        per_task = attach_return_links(df, links, chunk=100).where("shipment_id = 'busy'").groupBy(F.spark_partition_id()).count()
+        sizes = [r["count"] for r in per_task.collect()]
+        assert len(sizes) > 3 and max(sizes) < 2501
+    finally:
+        spark.conf.set(merging, before)

@@ -15,7 +15,8 @@ Join strategy, chosen for a large cluster:
   partitions instead of piling them into one task.
 * Return links multiply fact rows.  They are counted per shipment first, joined
   on the now-unique key, and the rows are then repeated locally, so a shipment
-  listed by very many returns never forms one oversized join group.
+  listed by very many returns never forms one oversized join group.  Where a
+  shipment has more than ``LINK_CHUNK`` links, its copies are dealt over tasks.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ from pyspark.sql import functions as F
 from trackfold.functions.columns import element_or_null
 from trackfold.functions.rules import DEFAULT_RULES, RuleSet, priority_tier, service_options
 
+#: Links of one shipment up to which a single task makes all copies of its row.
+LINK_CHUNK = 100_000
+
 # ---------------------------------------------------------------- weights
 
 
@@ -116,19 +120,25 @@ def return_links(snapshot: DataFrame, rules: RuleSet = DEFAULT_RULES) -> DataFra
     )
 
 
-def attach_return_links(df: DataFrame, links: DataFrame, key: str = "shipment_id") -> DataFrame:
+def attach_return_links(df: DataFrame, links: DataFrame, key: str = "shipment_id", chunk: int = LINK_CHUNK) -> DataFrame:
     """Add ``linked`` and repeat each row once per link (at least once).
 
     Equal to a left join with one row per link, but the join key is unique on
-    the right, so no join group grows with the number of links.
+    the right, so no join group grows with the number of links.  Where any id
+    has more than ``chunk`` links, its copies are made in chunks of that size
+    that are first dealt over all tasks; finding out takes one small job.
     """
     counts = links.select(F.col("associated_id").alias("_link_key"), F.col("link_count").alias("_links"))
-    joined = df.join(counts, F.col(key) == F.col("_link_key"), "left")
-    repeat = F.greatest(F.coalesce(F.col("_links"), F.lit(0)), F.lit(1)).cast("int")
+    joined = df.join(counts, F.col(key) == F.col("_link_key"), "left").withColumn("linked", F.col("_links").isNotNull())
+    copies = F.greatest(F.coalesce(F.col("_links"), F.lit(0)), F.lit(1))
+    most = counts.agg(F.max("_links")).first()[0] or 0
+    if most > chunk:
+        last = F.floor((copies - 1) / chunk)
+        joined = joined.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"), last))).repartition(key, "_chunk")
+        copies = F.least(copies - F.col("_chunk") * chunk, F.lit(chunk))
     return (
-        joined.withColumns({"linked": F.col("_links").isNotNull(),
-                            "_copy": F.explode(F.sequence(F.lit(1), repeat))})
-        .drop("_link_key", "_links", "_copy")
+        joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies.cast("int"))))
+        .drop("_link_key", "_links", "_chunk", "_copy")
     )
 
 
