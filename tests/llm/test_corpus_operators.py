@@ -137,6 +137,22 @@ def test_targets_share_what_a_source_cannot_take():
     assert mixing.targets([100, 10, 0, 90], [5, 2, 1, 5], 1.5, 2.0) == pytest.approx([140, 20, 0, 140])
 
 
+def test_targets_match_a_search_for_the_common_unit():
+    """Every target is the smaller of weight times one common unit and the source's limit; bisect for that unit."""
+    rng = random.Random(12)
+    for _ in range(200):
+        n = rng.randrange(1, 9)
+        sizes = [rng.choice([0, 1, rng.randrange(1, 50), rng.randrange(1, 10**6)]) for _ in range(n)]
+        weights, share = [rng.choice([5, 2, 1]) for _ in range(n)], rng.choice([0.5, 1.5, 1.99])
+        low, high = 0.0, 4.0 * sum(sizes) + 1
+        for _ in range(200):
+            unit = (low + high) / 2
+            enough = sum(min(2 * size, weight * unit) for size, weight in zip(sizes, weights)) >= share * sum(sizes)
+            low, high = (low, unit) if enough else (unit, high)
+        want = [min(2 * size, weight * high) for size, weight in zip(sizes, weights)]
+        assert mixing.targets(sizes, weights, share, 2.0) == pytest.approx(want, rel=1e-6, abs=1e-6)
+
+
 def test_blocks_are_dealt_exactly_once():
     quotas = np.array([7, 0, 20, 5])
     source = np.repeat(np.arange(4), quotas)
@@ -306,6 +322,32 @@ def test_one_edit_covers_any_character():
     assert toxic_terms.code_points(np.frombuffer(text.encode(), dtype=np.uint8))[1].tolist() == [ord(c) for c in text]
 
 
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_misspellings_match_plain_edit_distance():
+    # Made-up terms and words of few letters, so that many are one or two edits apart.
+    rng = random.Random(13)
+    draw = lambda low, high: "".join(rng.choice("abcéя") for _ in range(rng.randrange(low, high)))
+    for _ in range(20):
+        terms = sorted({draw(3, 7) for _ in range(6)})
+        misspelled = [rng.random() < 0.7 for _ in terms]
+        texts = [draw(1, 9) for _ in range(400)]
+        data, offsets = text_arrays(pa.array(texts, pa.large_string()))
+        found, wrong = toxic_terms.match(toxic_terms.build_automaton(terms, misspelled), data, offsets[:-1], offsets[1:])
+        for word, number, near in zip(texts, found.tolist(), wrong.tolist()):
+            begun = {i for i, term in enumerate(terms) if word.startswith(term)}
+            close = {i for i, term in enumerate(terms) if misspelled[i] and edit_distance(word, term) <= 1}
+            assert number in (begun or close or {-1}), (word, terms, misspelled)
+            assert near == (not begun and bool(close)), (word, terms, misspelled)
+
+
 @pytest.mark.parametrize("operator", [
     near_duplicates.near_duplicates, exact_duplicates.exact_duplicates, mixing.mixed_documents, line_duplicates.without_repeated_lines,
 ])
