@@ -116,6 +116,45 @@ def test_volumetric_model_beats_the_median_on_held_out_shipments(spark, sf001):
     assert r.mae <= 0.7 * r.baseline
 
 
+def _one_frequent_level(spark, spec):
+    """Rows of which nine in ten share a level, and the level means learnt from them."""
+    rows = spark.range(400).select(
+        F.col("id"), F.col("id").cast("double").alias("weight"), (F.col("id") % 7).cast("double").alias("label"),
+        F.when(F.col("id") % 10 > 0, "usual").when(F.col("id") % 20 > 0, F.col("id").cast("string")).alias("kind"),
+    )
+    M.shared_folder(spark)
+    return rows, M.level_means(rows, spec, "label")
+
+
+def test_rows_are_not_dealt_out_by_their_level(spark):
+    spec = M.FeatureSpec(numeric=("weight",), categorical=("kind",))
+    rows, levels = _one_frequent_level(spark, spec)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = M._encoded(rows, spec, levels)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning" not in plan
+
+
+def test_many_levels_are_joined_in_parts_with_the_same_result(spark, monkeypatch):
+    spec = M.FeatureSpec(numeric=("weight",), categorical=("kind",))
+    rows, levels = _one_frequent_level(spark, spec)
+    rows = rows.union(spark.sql("SELECT 400L, CAST(NULL AS DOUBLE), 0D, 'unseen'"))
+    expected = M._encoded(rows, spec, levels).collect()
+    monkeypatch.setattr(M, "BROADCAST_LEVELS", 1)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        parts = M._encoded(rows, spec, levels)
+        assert "_part" in parts._jdf.queryExecution().executedPlan().toString()
+        assert sorted(parts.collect(), key=lambda r: r.id) == sorted(expected, key=lambda r: r.id)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(expected) == 401
+
+
 @pytest.mark.skipif(not os.path.isdir(data_dir("sf0.1")), reason="needs the sf0.1 tables")
 def test_rto_model_ranks_held_out_returns(spark):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator

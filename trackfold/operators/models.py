@@ -93,6 +93,21 @@ def level_means(train: DataFrame, spec: FeatureSpec, label: str) -> dict[str, Da
     }
 
 
+#: Up to so many levels are sent to every executor; of more, each level's rows are joined in LEVEL_PARTS parts.
+BROADCAST_LEVELS = 100_000
+LEVEL_PARTS = 16
+
+
+def _with_level_means(df: DataFrame, spec: FeatureSpec, category: str, means: DataFrame) -> DataFrame:
+    """Rows with the means of their level; the rows of a frequent level never meet in one task."""
+    same_level = F.coalesce(F.col(category), F.lit("<null>")) == F.col(f"_{category}_level")
+    if means.count() <= BROADCAST_LEVELS:
+        return df.join(F.broadcast(means), same_level, "left").drop(f"_{category}_level")
+    parts = means.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(LEVEL_PARTS - 1))))
+    part = F.pmod(F.xxhash64(*spec.numeric, *spec.categorical), F.lit(LEVEL_PARTS))
+    return df.join(parts, same_level & (part == F.col("_part")), "left").drop(f"_{category}_level", "_part")
+
+
 def _encoded(df: DataFrame, spec: FeatureSpec, levels: dict[str, DataFrame]) -> DataFrame:
     """Numbers with flags for missing ones, and categories by the means of their levels."""
     out = df
@@ -100,7 +115,7 @@ def _encoded(df: DataFrame, spec: FeatureSpec, levels: dict[str, DataFrame]) ->
         out = out.withColumn(c, F.col(c).cast("double"))
         out = out.withColumn(f"{c}_missing", F.when(F.col(c).isNull(), 1.0).otherwise(0.0))
     for c, means in levels.items():
-        out = out.join(means, F.coalesce(F.col(c), F.lit("<null>")) == F.col(f"_{c}_level"), "left").drop(f"_{c}_level")
+        out = _with_level_means(out, spec, c, means)
     return out
 
 
