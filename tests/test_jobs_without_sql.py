@@ -138,6 +138,21 @@ def test_rows_are_not_dealt_out_by_their_level(spark):
     assert "hashpartitioning" not in plan
 
 
+def test_weight_features_leave_shipments_where_they_are(spark, sf001):
+    from trackfold.sources.tables import Tables
+
+    attrs = M.shipment_attributes(Tables(spark, sf001).shipment_snapshot)
+    M.shared_folder(spark)
+    levels = M.level_means(attrs, models.WEIGHT_FEATURES, "item_count")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = M._encoded(attrs, models.WEIGHT_FEATURES, levels)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "hashpartitioning" not in plan
+
+
 def test_many_levels_are_joined_in_parts_with_the_same_result(spark, monkeypatch):
     spec = M.FeatureSpec(numeric=("weight",), categorical=("kind",))
     rows, levels = _one_frequent_level(spark, spec)
