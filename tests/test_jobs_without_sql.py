@@ -170,6 +170,24 @@ def test_many_levels_are_joined_in_parts_with_the_same_result(spark, monkeypatch
     assert len(expected) == 401
 
 
+def test_training_rows_are_dealt_out_evenly_whatever_the_source_layout(spark, monkeypatch):
+    from pyspark.ml import Estimator
+    from pyspark.ml.feature import SQLTransformer
+
+    class PartitionSizes(Estimator):
+        def _fit(self, dataset):
+            self.sizes = [r["count"] for r in dataset.groupBy(F.spark_partition_id()).count().collect()]
+            return SQLTransformer(statement="SELECT * FROM __THIS__")
+
+    monkeypatch.setattr(M, "ROWS_PER_PARTITION", 100, raising=False)
+    spec = M.FeatureSpec(numeric=("weight",), categorical=("kind",))
+    rows, _ = _one_frequent_level(spark, spec)
+    seen = PartitionSizes()
+    M._fit(rows.coalesce(1), spec, "label", seen)
+    assert sum(seen.sizes) == 400
+    assert len(seen.sizes) == 4 and max(seen.sizes) <= 110
+
+
 @pytest.mark.skipif(not os.path.isdir(data_dir("sf0.1")), reason="needs the sf0.1 tables")
 def test_rto_model_ranks_held_out_returns(spark):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator

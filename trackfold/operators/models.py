@@ -8,6 +8,7 @@ an honest estimate of quality.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -126,12 +127,22 @@ class FittedModel:
     levels: dict[str, DataFrame]
 
 
+#: Training rows per partition: the trees keep a partition in memory and one task reads it whole in every round.
+ROWS_PER_PARTITION = 50_000
+
+
 def _fit(train: DataFrame, spec: FeatureSpec, label: str, estimator) -> FittedModel:
-    """Store the training rows once, encode them, and fit the pipeline on the stored result."""
+    """Store the training rows once, encode them, and fit the pipeline on the stored result.
+
+    The encoded rows are dealt out evenly, so the work of one task depends neither on the
+    number of rows nor on how the files of the source tables are laid out.
+    """
     shared_folder(train.sparkSession)
     stored = train.select(*spec.numeric, *spec.categorical, label).checkpoint()
     levels = level_means(stored, spec, label)
-    return FittedModel(_pipeline(spec, estimator).fit(_encoded(stored, spec, levels).checkpoint()), spec, levels)
+    partitions = math.ceil(stored.count() / ROWS_PER_PARTITION) or 1
+    encoded = _encoded(stored, spec, levels).repartition(partitions).checkpoint()
+    return FittedModel(_pipeline(spec, estimator).fit(encoded), spec, levels)
 
 
 def fit_regressor(train: DataFrame, spec: FeatureSpec, label: str, seed: int = 7,
