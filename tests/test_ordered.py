@@ -31,6 +31,22 @@ def test_slices_change_nothing(spark):
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
+def test_tying_rows_become_one_with_their_number(spark):
+    visits = _visits(spark)
+    odd = spark.createDataFrame([(None, None, 1), (None, None, None), ("s1", None, None), ("s1", None, 2)], visits.schema)
+    rows = visits.union(odd).union(odd).union(visits.where("hub is null or hub > 2"))
+    w = W.partitionBy("id").orderBy("at", "hub")
+    seen = F.struct("at", "hub")
+    want = rows.groupBy("id", "at", "hub").agg(F.count(F.lit(1)).alias("n")).select(
+        "*", F.row_number().over(w).cast("long").alias("position"),
+        F.lag(seen).over(w).alias("previous"), F.lead(seen).over(w).alias("next"))
+    for most in (1_000_000, 100, 7):
+        got = with_neighbours(rows, "id", ["at", "hub"], ["at", "hub"], most, copies="n")
+        assert got.columns == want.columns
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    assert with_neighbours(rows.limit(0), "id", ["at", "hub"], ["at"], copies="n").isEmpty()
+
+
 def test_an_entity_with_most_rows_is_spread_over_slices(spark):
     sliced = with_slices(_visits(spark), "id", "at", most=50)
     sizes = {(r["id"], r["_slice"]): r["count"] for r in sliced.groupBy("id", "_slice").count().collect()}

@@ -54,6 +54,15 @@ def test_milestone_fold_is_one_hash_aggregate(spark, sf001):
     assert _count(plan, "Exchange") == 1
 
 
+def test_status_history_moves_each_journal_row_once(spark, sf001):
+    history = milestones.shipment_status_history(spark, sf001)
+    history.collect()
+    final = _plan(history).split("== Initial Plan ==")[0]
+    keys = re.findall(r"\bExchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", final))
+    # one exchange for the length of each history, one for the rows
+    assert sorted(keys) == ["shipment_id", "shipment_id, _slice"]
+
+
 def test_day_range_audits_prune_partitions(spark, sf001):
     target = os.path.join(tempfile.mkdtemp(prefix="trackfold-plan-"), "events")
     written = write_event_feed(spark, table_path(sf001, "event_minor"), target)

shipment_status_history: move each journal row once

Symptom: The status history shuffled six times as many bytes as its tables hold (0.04 GB of input).
Evidence: The rows were exchanged to merge copies, again to measure each history's length, again for the join with long histories and again for the windows.
Fix: Histories are measured from two columns, the few long ones are broadcast (at most one row per million journal rows), and one exchange by shipment and time slice serves merging, sorting and numbering. hub_transfer_flows shares the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 532 -> 340 s, shuffle 2.57 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.48 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 810 -> 268 MB; at 6 GB of input CPU 2099 -> 1051 s, shuffle 15.72 -> 2.76 GB, spill 0.44 -> 0.00 GB, read 2.01 -> 2.83 GB, longest task 50 -> 22 s, peak JVM execution memory of a task 1680 -> 403 MB; with hot keys, at 1 GB of input CPU 459 -> 336 s, shuffle 2.54 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.47 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 940 -> 302 MB.

@@ -29,22 +29,43 @@ def with_slices(rows: DataFrame, entity: str, time: str, most: int = MOST_ROWS)
         F.count(F.lit(1)).alias("_rows"), F.min(at).alias("_from"), (F.max(at) + 1).alias("_to")
     ).where(F.col("_rows") > most)
     part = (at - F.col("_from")) / (F.col("_to") - F.col("_from")) * F.ceil(F.col("_rows") / most)
-    sliced = rows.join(spans, F.col(entity) == F.col("_long"), "left")
+    # At most one row for every ``most`` rows of the table, so the rows themselves stay where they are.
+    sliced = rows.join(F.broadcast(spans), F.col(entity) == F.col("_long"), "left")
     return sliced.withColumns({"_slice": F.coalesce(F.floor(part), F.lit(0)), "_is_long": F.col("_long").isNotNull()}).drop(
         "_long", "_rows", "_from", "_to"
     )
 
 
+def _merged(sliced: DataFrame, entity: str, order: Sequence[str], copies: str) -> DataFrame:
+    """One row for all that tie, with their number.
+
+    They are counted where and in the order in which the windows need them, so
+    no row moves or is sorted a second time.
+    """
+    ties = W.partitionBy(entity, "_slice", *order).orderBy(entity)
+    return sliced.repartition(entity, "_slice").withColumns({
+        copies: F.count(F.lit(1)).over(ties.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)),
+        "_copy": F.row_number().over(ties),
+    }).where("_copy = 1").drop("_copy")
+
+
 def with_neighbours(
-    rows: DataFrame, entity: str, order: Sequence[str], columns: Sequence[str], most: int = MOST_ROWS
+    rows: DataFrame, entity: str, order: Sequence[str], columns: Sequence[str], most: int = MOST_ROWS,
+    copies: str | None = None,
 ) -> DataFrame:
     """Add to each row its ``position`` (from 1) and the structs ``previous`` and ``next`` of some columns.
 
     ``order`` names the columns that sort an entity's rows, ascending with
     nulls first; the first is a timestamp.  Rows that tie in all of them may
-    take either order, so they should be distinct in them.
+    take either order, so they should be distinct in them.  With ``copies``,
+    tying rows become one, and the column of that name counts them.
     """
     sliced = with_slices(rows, entity, order[0], most)
+    is_long = sliced.where("_is_long")
+    kept = rows.columns
+    if copies:
+        sliced, is_long = (_merged(part, entity, order, copies) for part in (sliced, is_long))
+        kept = [*kept, copies]
     inside = W.partitionBy(entity, "_slice").orderBy(*order)
     seen = F.struct(*columns)
     numbered = sliced.withColumns({
@@ -54,7 +75,7 @@ def with_neighbours(
     })
 
     key = F.struct(*[F.struct(F.col(c).isNotNull(), c) for c in order])
-    slices = sliced.where("_is_long").groupBy(F.col(entity).alias("_entity"), F.col("_slice").alias("_number")).agg(
+    slices = is_long.groupBy(F.col(entity).alias("_entity"), F.col("_slice").alias("_number")).agg(
         F.count(F.lit(1)).alias("_rows"), F.min_by(seen, key).alias("_first"), F.max_by(seen, key).alias("_last")
     )
     across = W.partitionBy("_entity").orderBy("_number")
@@ -66,7 +87,7 @@ def with_neighbours(
     )
     joined = numbered.join(edges, (F.col(entity) == F.col("_entity")) & (F.col("_slice") == F.col("_number")), "left")
     return joined.select(
-        *rows.columns,
+        *kept,
         (F.col("position") + F.coalesce("_before", F.lit(0))).alias("position"),
         F.coalesce("previous", "_previous").alias("previous"),
         F.coalesce("next", "_next").alias("next"),

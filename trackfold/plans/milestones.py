@@ -263,15 +263,15 @@ def status_versions(journal: DataFrame) -> DataFrame:
 
     A shipment with a very long history is ordered in time slices, by several tasks.
     """
-    versions = journal.groupBy(
+    rows = journal.select(
         F.col("entityid").alias("shipment_id"),
         F.col("updatedat").alias("valid_from"),
         F.col("data.status").alias("status"),
         F.col("data.current_address.type").alias("hub_type"),
         F.col("data.current_address.id").alias("hub_id"),
-    ).agg(F.count(F.lit(1)).alias("copies"))
+    )
     order = ["valid_from", "status", "hub_type", "hub_id"]
-    return with_neighbours(versions, "shipment_id", order, ["valid_from", "status"])
+    return with_neighbours(rows, "shipment_id", order, ["valid_from", "status"], copies="copies")
 
 
 def shipment_status_history(spark: SparkSession, folder: str) -> DataFrame:
