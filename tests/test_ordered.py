@@ -47,6 +47,16 @@ def test_tying_rows_become_one_with_their_number(spark):
     assert with_neighbours(rows.limit(0), "id", ["at", "hub"], ["at"], copies="n").isEmpty()
 
 
+def test_the_latest_known_value_crosses_slices(spark):
+    visits = _visits(spark)
+    known = F.when(F.col("hub") > 2, F.col("hub"))
+    w = W.partitionBy("id").orderBy("at", "hub")
+    want = visits.select("*", F.last(known, ignorenulls=True).over(w).alias("high"))
+    for most in (1_000_000, 100, 7):
+        got = with_neighbours(visits, "id", ["at", "hub"], ["at"], most, latest={"high": known}).select(want.columns)
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_an_entity_with_most_rows_is_spread_over_slices(spark):
     sliced = with_slices(_visits(spark), "id", "at", most=50)
     sizes = {(r["id"], r["_slice"]): r["count"] for r in sliced.groupBy("id", "_slice").count().collect()}

@@ -5,7 +5,7 @@ import re
 import tempfile
 
 from trackfold.operators import audits as A
-from trackfold.plans import fact, milestones
+from trackfold.plans import fact, milestones, network
 from trackfold.plans.fact import write_event_feed
 from trackfold.sources.tables import Tables, table_path
 
@@ -54,13 +54,23 @@ def test_milestone_fold_is_one_hash_aggregate(spark, sf001):
     assert _count(plan, "Exchange") == 1
 
 
+def _exchanges(df) -> list[str]:
+    """The keys of the exchanges that ran, each once however often its rows were read."""
+    df.collect()
+    final = re.sub(r"#\d+L?", "", _plan(df).split("== Initial Plan ==")[0])
+    return sorted(re.findall(r"(?<!, )\bExchange hashpartitioning\((.*?), \d+\)", final))
+
+
 def test_status_history_moves_each_journal_row_once(spark, sf001):
-    history = milestones.shipment_status_history(spark, sf001)
-    history.collect()
-    final = _plan(history).split("== Initial Plan ==")[0]
-    keys = re.findall(r"\bExchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", final))
     # one exchange for the length of each history, one for the rows
-    assert sorted(keys) == ["shipment_id", "shipment_id, _slice"]
+    assert _exchanges(milestones.shipment_status_history(spark, sf001)) == ["shipment_id", "shipment_id, _slice"]
+
+
+def test_lost_shipment_search_moves_each_journal_row_once(spark, sf001):
+    exchanges = _exchanges(network.lost_shipment_search(spark, sf001))
+    assert exchanges.count("shipment_id, _slice") == 1
+    # stays are only counted per status and range of hours, or within one range
+    assert not {"_state, _lasted", "entityid, updatedat"} & set(exchanges)
 
 
 def test_day_range_audits_prune_partitions(spark, sf001):

lost_shipment_search: read limits and last hubs from one exchange of the journal

Symptom: The search for lost shipments exchanged the journal's rows twice and every stay in a status twice more.
Evidence: Its plan had one exchange of versions for the join with last hubs and another for the rest; exact_quantile exchanged each distinct duration, though only one range of hours per status holds the limit.
Fix: The last known hub is carried along each history instead of grouped and joined. exact_quantile first counts durations per range, then only those in the range that holds the rank; one row per status is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 827 -> 484 s, shuffle 3.68 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.60 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 776 -> 336 MB; at 6 GB of input CPU 3367 -> 1436 s, shuffle 21.66 -> 3.02 GB, spill 0.77 -> 0.00 GB, read 2.73 -> 3.55 GB, longest task 47 -> 12 s, peak JVM execution memory of a task 1646 -> 470 MB; with hot keys, at 1 GB of input CPU 746 -> 426 s, shuffle 3.52 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.59 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 873 -> 369 MB.

@@ -8,9 +8,9 @@ after it and its starting position from a small table with one row per slice.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -51,15 +51,18 @@ def _merged(sliced: DataFrame, entity: str, order: Sequence[str], copies: str) -
 
 def with_neighbours(
     rows: DataFrame, entity: str, order: Sequence[str], columns: Sequence[str], most: int = MOST_ROWS,
-    copies: str | None = None,
+    copies: str | None = None, latest: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add to each row its ``position`` (from 1) and the structs ``previous`` and ``next`` of some columns.
 
     ``order`` names the columns that sort an entity's rows, ascending with
     nulls first; the first is a timestamp.  Rows that tie in all of them may
     take either order, so they should be distinct in them.  With ``copies``,
-    tying rows become one, and the column of that name counts them.
+    tying rows become one, and the column of that name counts them.  ``latest``
+    names further columns and what each holds: the expression's last value that
+    is not null, of the entity's rows up to this one.
     """
+    latest = latest or {}
     sliced = with_slices(rows, entity, order[0], most)
     is_long = sliced.where("_is_long")
     kept = rows.columns
@@ -67,23 +70,28 @@ def with_neighbours(
         sliced, is_long = (_merged(part, entity, order, copies) for part in (sliced, is_long))
         kept = [*kept, copies]
     inside = W.partitionBy(entity, "_slice").orderBy(*order)
+    so_far = inside.rowsBetween(W.unboundedPreceding, W.currentRow)
     seen = F.struct(*columns)
     numbered = sliced.withColumns({
         "position": F.row_number().over(inside).cast("long"),
         "previous": F.lag(seen).over(inside),
         "next": F.lead(seen).over(inside),
+        **{f"_{name}": F.last(value, ignorenulls=True).over(so_far) for name, value in latest.items()},
     })
 
     key = F.struct(*[F.struct(F.col(c).isNotNull(), c) for c in order])
     slices = is_long.groupBy(F.col(entity).alias("_entity"), F.col("_slice").alias("_number")).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min_by(seen, key).alias("_first"), F.max_by(seen, key).alias("_last")
+        F.count(F.lit(1)).alias("_rows"), F.min_by(seen, key).alias("_first"), F.max_by(seen, key).alias("_last"),
+        *[F.max_by(value, F.when(value.isNotNull(), key)).alias(f"_own_{name}") for name, value in latest.items()],
     )
     across = W.partitionBy("_entity").orderBy("_number")
+    earlier = across.rowsBetween(W.unboundedPreceding, -1)
     edges = slices.select(
         "_entity", "_number",
         (F.sum("_rows").over(across) - F.col("_rows")).alias("_before"),
         F.lag("_last").over(across).alias("_previous"),
         F.lead("_first").over(across).alias("_next"),
+        *[F.last(f"_own_{name}", ignorenulls=True).over(earlier).alias(f"_earlier_{name}") for name in latest],
     )
     joined = numbered.join(edges, (F.col(entity) == F.col("_entity")) & (F.col("_slice") == F.col("_number")), "left")
     return joined.select(
@@ -91,4 +99,5 @@ def with_neighbours(
         (F.col("position") + F.coalesce("_before", F.lit(0))).alias("position"),
         F.coalesce("previous", "_previous").alias("previous"),
         F.coalesce("next", "_next").alias("next"),
+        *[F.coalesce(f"_{name}", f"_earlier_{name}").alias(name) for name in latest],
     )

@@ -15,19 +15,23 @@ def exact_quantile(rows: DataFrame, key: str, value: str, share: str, name: str,
     """``key`` and, as ``name``, the value at rank ``ceil(share * n)`` of each group's ``n`` values in ascending order.
 
     ``share`` is a decimal number such as '0.99'; ``value`` is an integer
-    column without nulls.  Equal values are counted, then ranges of values.  Only
-    the range that holds the rank is sorted, so no task sorts a whole group.
+    column without nulls.  First only the values in each range are counted, then
+    each value in the range that holds the rank.  So no task sorts a whole
+    group, and few rows are exchanged.  One row per group is sent to all tasks,
+    so groups should be kinds, such as statuses, whose number does not grow with
+    the rows.
     """
-    counts = rows.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
-    ranges = counts.groupBy(key, F.floor(F.col(value) / width).alias("_range")).agg(F.sum("_n").alias("_n"))
+    within = F.floor(F.col(value) / width)
+    ranges = rows.groupBy(key, within.alias("_range")).agg(F.count(F.lit(1)).alias("_n"))
     group = Window.partitionBy(key)
     rank = F.ceil(F.lit(Decimal(share)) * F.sum("_n").over(group)).cast("long")
     reached = F.sum("_n").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, 0))
     chosen = ranges.select(F.col(key).alias("_key"), "_range", (rank - reached + F.col("_n")).alias("_rank"), "_n").where(
         "_rank between 1 and _n"
     )
-    inside = counts.join(
-        chosen.drop("_n"), F.col(key).eqNullSafe(F.col("_key")) & (F.floor(F.col(value) / width) == F.col("_range"))
+    counts = (
+        rows.join(F.broadcast(chosen.drop("_n")), F.col(key).eqNullSafe(F.col("_key")) & (within == F.col("_range")))
+        .groupBy(key, value, "_rank").agg(F.count(F.lit(1)).alias("_n"))
     )
     upto = F.sum("_n").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0))
-    return inside.withColumn("_upto", upto).where("_upto >= _rank").groupBy(key).agg(F.min(value).alias(name))
+    return counts.withColumn("_upto", upto).where("_upto >= _rank").groupBy(key).agg(F.min(value).alias(name))

@@ -7,7 +7,9 @@ hash aggregate over a narrow projection of the journal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trackfold.functions import rules as R
@@ -258,10 +260,11 @@ FROM shipment_journal GROUP BY entityid
 """
 
 
-def status_versions(journal: DataFrame) -> DataFrame:
+def status_versions(journal: DataFrame, latest: Mapping[str, Column] | None = None) -> DataFrame:
     """Distinct journal versions in order, each with its number of copies and the ``next`` one's time and status.
 
-    A shipment with a very long history is ordered in time slices, by several tasks.
+    ``latest`` adds columns with the last known value of an expression.  A shipment
+    with a very long history is ordered in time slices, by several tasks.
     """
     rows = journal.select(
         F.col("entityid").alias("shipment_id"),
@@ -271,7 +274,7 @@ def status_versions(journal: DataFrame) -> DataFrame:
         F.col("data.current_address.id").alias("hub_id"),
     )
     order = ["valid_from", "status", "hub_type", "hub_id"]
-    return with_neighbours(rows, "shipment_id", order, ["valid_from", "status"], copies="copies")
+    return with_neighbours(rows, "shipment_id", order, ["valid_from", "status"], copies="copies", latest=latest)
 
 
 def shipment_status_history(spark: SparkSession, folder: str) -> DataFrame:

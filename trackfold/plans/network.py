@@ -84,23 +84,20 @@ def _stays(versions: DataFrame) -> DataFrame:
 def lost_shipment_search(spark: SparkSession, folder: str, share: str = "0.99") -> DataFrame:
     """Open shipments silent for longer than a ``share`` of all stays in their status, with last known hub and value."""
     t = Tables(spark, folder)
-    versions = status_versions(t.shipment_journal).withColumn("_state", F.lower("status"))
+    versions = status_versions(t.shipment_journal, {"_hub": F.col("hub_id")}).withColumn("_state", F.lower("status"))
     limits = exact_quantile(_stays(versions), "_state", "_lasted", share, "_limit").withColumnRenamed("_state", "_of")
     now = t.shipment_journal.agg(F.max(F.unix_micros("updatedat"))).first()[0]
-    hubs = versions.where("hub_id is not null").groupBy(F.col("shipment_id").alias("_at")).agg(
-        F.max(F.struct("position", "hub_id")).alias("_last")
-    )
     values = t.shipment_snapshot.select(F.col("entityid").alias("_id"), F.col("data.value.value").alias("shipment_value"))
     silent = F.lit(now) - F.unix_micros("valid_from")
     return (
         versions.where(F.col("next").isNull() & (R.pending_flag(F.col("status")) == 1))
-        .join(limits, F.col("_state").eqNullSafe(F.col("_of")))
+        .join(F.broadcast(limits), F.col("_state").eqNullSafe(F.col("_of")))
         .where(silent > F.col("_limit"))
-        .join(hubs, F.col("shipment_id") == F.col("_at"), "left")
         .join(values, F.col("shipment_id") == F.col("_id"), "left")
         .select(
             "shipment_id", "status", F.col("valid_from").alias("last_scan_at"), (silent / HOUR).alias("silent_hours"),
-            (F.col("_limit") / HOUR).alias("limit_hours"), F.col("_last.hub_id").alias("last_hub_id"), "shipment_value",
+            (F.col("_limit") / HOUR).alias("limit_hours"),
+            F.when(F.col("shipment_id").isNotNull(), F.col("_hub")).alias("last_hub_id"), "shipment_value",
         )
     )
 
