@@ -73,6 +73,13 @@ def test_lost_shipment_search_moves_each_journal_row_once(spark, sf001):
     assert not {"_state, _lasted", "entityid, updatedat"} & set(exchanges)
 
 
+def test_late_delivery_causes_move_each_journal_row_once(spark, sf001):
+    exchanges = _exchanges(network.late_delivery_causes(spark, sf001))
+    assert exchanges.count("shipment_id, _slice") == 1
+    # lengths of histories and worst steps, both one row per shipment
+    assert exchanges.count("shipment_id") == 2
+
+
 def test_day_range_audits_prune_partitions(spark, sf001):
     target = os.path.join(tempfile.mkdtemp(prefix="trackfold-plan-"), "events")
     written = write_event_feed(spark, table_path(sf001, "event_minor"), target)

late_delivery_causes: find the worst step without joining histories back

Symptom: Finding what made deliveries late exchanged all steps of all shipments again after they had been ordered.
Evidence: The plan joined every step with the late shipments and with the position of the first delivery; the journal itself was exchanged twice, because one of its readers filtered null ids.
Fix: Each version carries whether a delivery came before it, so both joins are gone and one worst step per shipment is exchanged. The last join is null-safe, so the journal's exchange is shared. The medians, one row per pair of statuses, are broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1142 -> 647 s, shuffle 4.48 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.65 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 776 -> 386 MB; at 6 GB of input CPU 3704 -> 2347 s, shuffle 26.90 -> 4.31 GB, spill 1.10 -> 0.00 GB, read 3.06 -> 3.89 GB, longest task 42 -> 17 s, peak JVM execution memory of a task 1680 -> 570 MB; with hot keys, at 1 GB of input CPU 975 -> 714 s, shuffle 4.49 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.64 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 873 -> 470 MB.

@@ -108,26 +108,23 @@ def late_delivery_causes(spark: SparkSession, folder: str) -> DataFrame:
     A step leads from one status to the next; its usual time is the median over all shipments.
     """
     t = Tables(spark, folder)
-    versions = status_versions(t.shipment_journal)
-    steps = _stays(versions).select(
-        "shipment_id", "position", "hub_id", "_lasted",
+    delivered = F.when(F.lower("status").isin("delivered", "delivery_update"), F.lit(True))
+    steps = _stays(status_versions(t.shipment_journal, {"_delivered": delivered})).select(
+        "shipment_id", "position", "hub_id", "_lasted", "_delivered",
         F.struct(F.lower("status").alias("before"), F.lower("next.status").alias("after")).alias("_step"),
     )
     usual = exact_quantile(steps, "_step", "_lasted", "0.5", "_usual").withColumnRenamed("_step", "_of")
     late = delivery_sla_breach(spark, folder).where("breached").select(F.col("shipment_id").alias("_late"), "delay_hours")
-    delivered = versions.where(F.lower("status").isin("delivered", "delivery_update")).groupBy(
-        F.col("shipment_id").alias("_id")
-    ).agg(F.min("position").alias("_delivered"))
     worst = (
-        steps.join(late, F.col("shipment_id") == F.col("_late"), "left_semi")
-        .join(delivered, (F.col("shipment_id") == F.col("_id")) & (F.col("position") < F.col("_delivered")))
-        .join(usual, F.col("_step").eqNullSafe(F.col("_of")))
+        steps.where("_delivered is null")
+        .join(F.broadcast(usual), F.col("_step").eqNullSafe(F.col("_of")))
         .groupBy("shipment_id").agg(F.max(F.struct(
             (F.col("_lasted") - F.col("_usual")).alias("over"), (-F.col("position")).alias("place"),
             "position", "_step", "hub_id", "_lasted", "_usual",
         )).alias("_w"))
     )
-    return late.join(worst, F.col("_late") == F.col("shipment_id"), "left").select(
+    # A plain equality would filter null ids out of the journal here, but not for the usual times, and exchange it twice.
+    return late.join(worst, F.col("_late").eqNullSafe(F.col("shipment_id")), "left").select(
         F.col("_late").alias("shipment_id"), "delay_hours", "_w.position",
         F.col("_w._step.before").alias("from_status"), F.col("_w._step.after").alias("to_status"), "_w.hub_id",
         (F.col("_w._lasted") / HOUR).alias("step_hours"), (F.col("_w._usual") / HOUR).alias("usual_hours"),
